@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses
+from crashlens.operators.sampling import sample_groups
+from crashlens.plans import analyses, approximate, as_asked, explore, profiles
+from crashlens.schemas import TABLE_FILES
+from crashlens.session import fresh_folder
 from crashlens.sources.catalog import CrashTables
 
 
@@ -123,3 +126,209 @@ def speeding_make_list(spark: SparkSession, folder: str) -> DataFrame:
     """The five makes as one text."""
     t = _tables(spark, folder)
     return analyses.speeding_make_list(t.clean("charges"), t.clean("persons"), t.clean("units"))
+
+
+# --- The questions as worded ------------------------------------------------------------
+
+def male_fatal_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes in which a male person was killed."""
+    return as_asked.male_fatal_crashes(_tables(spark, folder).raw("persons"))
+
+
+def female_crash_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes involving a female person, per real licence state."""
+    return as_asked.female_crash_states(_tables(spark, folder).raw("persons"))
+
+
+def casualty_make_band_as_asked(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes ranked 5th to 15th, missing counters as zero."""
+    return as_asked.casualty_make_band_as_asked(_tables(spark, folder).clean("units"))
+
+
+def body_style_ethnicity_unit_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ethnicity per body style, persons paired with their own unit."""
+    t = _tables(spark, folder)
+    return as_asked.body_style_ethnicity_unit_level(t.clean("persons"), t.clean("units"))
+
+
+def alcohol_car_crash_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """Five ZIPs with most crashes of passenger cars with alcohol as a factor."""
+    t = _tables(spark, folder)
+    return as_asked.alcohol_car_crash_zips(t.raw("units"), t.raw("persons"))
+
+
+def undamaged_property_insured_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes with a severely damaged insured unit and no real property damage."""
+    t = _tables(spark, folder)
+    return as_asked.undamaged_property_insured_crashes(t.raw("units"), t.raw("damages"))
+
+
+def speeding_makes_unit_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five makes for speeding charges joined to their own person and unit."""
+    t = _tables(spark, folder)
+    return as_asked.speeding_makes_unit_level(t.clean("charges"), t.clean("persons"), t.clean("units"))
+
+
+# --- Data-quality profiles ----------------------------------------------------------------
+
+def _raw_by_file(t: CrashTables, names: list[str] | None = None) -> dict[str, DataFrame]:
+    return {TABLE_FILES[n]: t.raw(n) for n in (names or list(TABLE_FILES))}
+
+
+def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows before and after removing exact repeats, per crash table."""
+    return profiles.dedup_audit_report(_raw_by_file(_tables(spark, folder)))
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit rows delivered more than once, with their number of copies."""
+    return profiles.duplicate_rows_report(_tables(spark, folder).raw("units"))
+
+
+def grain_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each table's grain columns identify its clean rows."""
+    t = _tables(spark, folder)
+    grains = profiles.default_grains()
+    by_file = _raw_by_file(t, ["units", "persons", "charges", "endorsements", "restrictions"])
+    return profiles.grain_key_report({name: (df, grains[name]) for name, df in by_file.items()})
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, 'NA' and blank counts per table and column, as delivered."""
+    return profiles.column_null_profile(_raw_by_file(_tables(spark, folder)))
+
+
+def units_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of every text column of clean units, with its row count."""
+    return profiles.units_value_frequencies(_tables(spark, folder).clean("units"))
+
+
+def alcohol_factor_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Contributing-factor texts mentioning alcohol, per factor column."""
+    return profiles.factor_values_mentioning(_tables(spark, folder).raw("units"), "ALCOHOL")
+
+
+def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of dependent tables whose crash has no unit rows."""
+    t = _tables(spark, folder)
+    dependents = _raw_by_file(t, ["persons", "charges", "damages", "endorsements", "restrictions"])
+    return profiles.orphan_rows_report(t.raw("units"), dependents)
+
+
+def units_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty clean unit rows for inspection."""
+    return profiles.preview(_tables(spark, folder).clean("units"), 20)
+
+
+def clean_units_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, typed units written as Parquet to a fresh folder under the work folder, read back."""
+    target = fresh_folder(spark, "clean_units")
+    profiles.clean_units_layer(_tables(spark, folder).raw("units")).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+# --- Further questions ---------------------------------------------------------------------
+
+def crash_casualty_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crash: units, persons, charges, deaths and injuries."""
+    t = _tables(spark, folder)
+    return explore.crash_casualty_summary(t.clean("units"), t.clean("persons"), t.clean("charges"))
+
+
+def charge_text_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges per normalised charge text."""
+    return explore.charge_text_counts(_tables(spark, folder).clean("charges"))
+
+
+def fatal_crash_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges in fatal crashes per normalised charge text."""
+    t = _tables(spark, folder)
+    return explore.fatal_crash_charges(t.clean("charges"), t.raw("units"), t.raw("persons"))
+
+
+def plate_state_charge_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Plate states ranked by charges filed for their vehicles."""
+    t = _tables(spark, folder)
+    return explore.plate_state_charge_ranking(t.clean("charges"), t.clean("units"))
+
+
+def speeding_driver_licence_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence types of persons charged with speeding."""
+    t = _tables(spark, folder)
+    return explore.speeding_driver_licence_types(t.raw("persons"), t.raw("charges"))
+
+
+def restraint_fatality_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of persons killed per restraint use."""
+    return explore.restraint_fatality_rates(_tables(spark, folder).clean("persons"))
+
+
+def motorcyclist_helmet_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Helmet use and deaths of persons on motorcycle-type units."""
+    t = _tables(spark, folder)
+    return explore.motorcyclist_helmet_outcomes(t.raw("persons"), t.raw("units"))
+
+
+def contributing_factor_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Contributing factors by the units listing them."""
+    return explore.contributing_factor_ranking(_tables(spark, folder).clean("units"))
+
+
+def unit_damage_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per highest damage level."""
+    return explore.unit_damage_levels(_tables(spark, folder).clean("units"))
+
+
+def death_hour_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per hour of day of death."""
+    return explore.death_hour_histogram(_tables(spark, folder).clean("persons"))
+
+
+def alcohol_positive_by_licence_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Alcohol test outcomes per licence state."""
+    return explore.alcohol_positive_by_licence_state(_tables(spark, folder).clean("persons"))
+
+
+def repeat_vins(spark: SparkSession, folder: str) -> DataFrame:
+    """VINs involved in more than one crash."""
+    return explore.repeat_vins(_tables(spark, folder).raw("units"))
+
+
+def licence_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per licence endorsement and restriction code."""
+    t = _tables(spark, folder)
+    return explore.licence_code_counts(t.raw("endorsements"), t.raw("restrictions"))
+
+
+def makes_without_speeding_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes never seen in a crash with a speeding charge."""
+    t = _tables(spark, folder)
+    return explore.makes_without_speeding_charges(t.raw("units"), t.raw("charges"))
+
+
+def police_motorcycle_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Ethnicities of person-unit pairs of police motorcycles."""
+    t = _tables(spark, folder)
+    return explore.police_motorcycle_ethnicity(t.clean("persons"), t.clean("units"))
+
+
+# --- Approximate answers and samples ---------------------------------------------------------
+
+def approx_crashes_by_plate_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct crashes per plate state."""
+    return approximate.approx_crashes_by_plate_state(_tables(spark, folder).raw("units"))
+
+
+def approx_person_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of person age."""
+    return approximate.approx_person_age_quantiles(_tables(spark, folder).clean("persons"))
+
+
+def approx_heavy_casualty_makes(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes carrying a large share of all casualties."""
+    return approximate.heavy_casualty_makes(_tables(spark, folder).clean("units"))
+
+
+def sampled_crash_units(spark: SparkSession, folder: str) -> DataFrame:
+    """All clean unit rows of a 1% sample of crashes (seed 42)."""
+    return sample_groups(_tables(spark, folder).clean("units"), "CRASH_ID", 0.01, 42)

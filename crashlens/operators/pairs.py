@@ -23,21 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def joined_row_counts(sides: list[tuple[DataFrame, list[str]]], on: list[str],
-                      name: str = "count") -> DataFrame:
+def joined_row_counts(sides: list[tuple], on: list[str], name: str = "count",
+                      keep: list[str] | tuple = ()) -> DataFrame:
     """Counts ``side_1 ⋈ side_2 ⋈ ...`` (inner, on ``on``) per the listed attributes.
 
-    ``sides`` pairs each input with the attributes it contributes to the
-    grouping. Returns one row per attribute combination that has at least one
-    joined row, with the count in column ``name`` (bigint).
+    Each entry of ``sides`` is ``(df, attributes)`` or ``(df, attributes, weight)``:
+    the input, the attributes it contributes to the grouping, and optionally a
+    column holding how many rows each input row stands for (the result of an
+    earlier ``joined_row_counts``). ``keep`` lists join keys to keep in the
+    grouping, for chaining a further join. Returns one row per combination that
+    has at least one joined row, with the count in column ``name`` (bigint).
     """
     if len(sides) < 2:
         raise ValueError("need at least two sides")
     grouped = []
-    attributes: list[str] = []
-    for i, (df, attrs) in enumerate(sides):
-        weight = f"_n{i}"
-        grouped.append(df.groupBy(*on, *attrs).agg(F.count(F.lit(1)).alias(weight)))
+    attributes: list[str] = list(keep)
+    for i, side in enumerate(sides):
+        df, attrs = side[0], list(side[1])
+        measure = F.sum(side[2]) if len(side) > 2 else F.count(F.lit(1))
+        grouped.append(df.groupBy(*on, *attrs).agg(measure.cast("bigint").alias(f"_n{i}")))
         attributes.extend(attrs)
     joined = reduce(lambda left, right: left.join(right, on, "inner"), grouped)
     product = reduce(mul, [F.col(f"_n{i}") for i in range(len(sides))])
