@@ -10,11 +10,13 @@ saves a full shuffle of every column.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.sampling import sample_groups
-from crashlens.plans import analyses, approximate, as_asked, explore, profiles
-from crashlens.schemas import TABLE_FILES
+from crashlens.plans import analyses, approximate, as_asked, deliveries, explore, profiles
+from crashlens.schemas import ARCHIVES_FILE, TABLE_FILES
 from crashlens.session import fresh_folder
 from crashlens.sources.catalog import CrashTables
 
@@ -332,3 +334,43 @@ def approx_heavy_casualty_makes(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_crash_units(spark: SparkSession, folder: str) -> DataFrame:
     """All clean unit rows of a 1% sample of crashes (seed 42)."""
     return sample_groups(_tables(spark, folder).clean("units"), "CRASH_ID", 0.01, 42)
+
+
+# --- Delivered archives ----------------------------------------------------------------------
+
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(folder, ARCHIVES_FILE + ".parquet"))
+
+
+def archive_units_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit rows of every well-formed line of every archive's units member."""
+    rows, _ = deliveries.archive_units_scan(_archives(spark, folder))
+    return rows
+
+
+def archive_persons_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows of every well-formed line of every archive's person member."""
+    rows, _ = deliveries.archive_persons_scan(_archives(spark, folder))
+    return rows
+
+
+def archive_member_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts per archive member: data lines, good rows, bad lines."""
+    return deliveries.archive_member_audit(_archives(spark, folder))
+
+
+def archive_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred type of each units column across all archives."""
+    return deliveries.archive_schema_inference(_archives(spark, folder))
+
+
+def archive_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Units table merged with every archive's unit rows, each distinct row once.
+
+    The merged table is kept in a fresh folder under the session's work
+    folder; running the merge again on it adds nothing.
+    """
+    target = fresh_folder(spark, "merged_units")
+    deliveries.merge_archives(spark, target, _archives(spark, folder),
+                              base=_tables(spark, folder).raw("units"))
+    return deliveries.merged_units(spark, target)
