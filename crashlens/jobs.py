@@ -19,6 +19,7 @@ from crashlens.plans import analyses, approximate, as_asked, deliveries, explore
 from crashlens.schemas import ARCHIVES_FILE, TABLE_FILES
 from crashlens.session import fresh_folder
 from crashlens.sources.catalog import CrashTables
+from crashlens.streaming import streams
 
 
 def _tables(spark: SparkSession, folder: str) -> CrashTables:
@@ -374,3 +375,36 @@ def archive_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     deliveries.merge_archives(spark, target, _archives(spark, folder),
                               base=_tables(spark, folder).raw("units"))
     return deliveries.merged_units(spark, target)
+
+
+# --- Streams -----------------------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = fresh_folder(spark, name)
+    return os.path.join(run, "result"), os.path.join(run, "checkpoint")
+
+
+def stream_units_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Units read as a stream, each distinct row kept once."""
+    result, checkpoint = _stream_folders(spark, "units_dedup_stream")
+    return streams.units_dedup_stream(spark, _tables(spark, folder).path("units"), result, checkpoint)
+
+
+def stream_make_casualties(spark: SparkSession, folder: str) -> DataFrame:
+    """Running casualty totals per make over a stream of units."""
+    result, checkpoint = _stream_folders(spark, "make_casualties_stream")
+    return streams.make_casualties_stream(spark, _tables(spark, folder).path("units"), result, checkpoint)
+
+
+def stream_female_licence_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Running female person counts per licence state over a stream of persons."""
+    result, checkpoint = _stream_folders(spark, "female_licence_states_stream")
+    return streams.female_licence_states_stream(
+        spark, _tables(spark, folder).path("persons"), result, checkpoint)
+
+
+def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives ingested as they arrive into the set of distinct delivered unit rows."""
+    target, checkpoint = _stream_folders(spark, "archive_ingest_stream")
+    return streams.archive_ingest_stream(
+        spark, os.path.join(folder, ARCHIVES_FILE + ".parquet"), target, checkpoint)
