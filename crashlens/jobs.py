@@ -15,9 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.sampling import sample_groups
-from crashlens.plans import analyses, approximate, as_asked, deliveries, explore, profiles
+from crashlens.plans import analyses, approximate, as_asked, deliveries, explore, profiles, report
 from crashlens.schemas import ARCHIVES_FILE, TABLE_FILES
 from crashlens.session import fresh_folder
+from crashlens.sources import sinks
 from crashlens.sources.catalog import CrashTables
 from crashlens.streaming import streams
 
@@ -408,3 +409,19 @@ def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _stream_folders(spark, "archive_ingest_stream")
     return streams.archive_ingest_stream(
         spark, os.path.join(folder, ARCHIVES_FILE + ".parquet"), target, checkpoint)
+
+
+# --- The crash report and result sinks ---------------------------------------------------------
+
+def crash_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight analyses stored as CSV under a fresh folder; one headline per analysis."""
+    out = fresh_folder(spark, "crash_report")
+    outputs = {name: os.path.join(out, name) for name in report.ANALYSIS_NAMES}
+    return report.run_report(spark, _tables(spark, folder), outputs, "csv",
+                             staging=os.path.join(out, "_clean"))
+
+
+def result_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysis 3's table written in every supported format and read back."""
+    counts = analyses.female_licence_states(_tables(spark, folder).clean("persons"))
+    return sinks.roundtrip(spark, counts, fresh_folder(spark, "sink_roundtrip"))
