@@ -425,3 +425,8 @@ def result_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Analysis 3's table written in every supported format and read back."""
     counts = analyses.female_licence_states(_tables(spark, folder).clean("persons"))
     return sinks.roundtrip(spark, counts, fresh_folder(spark, "sink_roundtrip"))
+
+
+def vin_crash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes linked through shared VINs, grouped into connected components."""
+    return explore.vin_crash_components(_tables(spark, folder).raw("units"))

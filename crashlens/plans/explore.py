@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import counter_or_zero, counter_value, damage_level, death_hour, normal_text
 from crashlens.operators import desc_then_key, joined_row_counts, number_rows
+from crashlens.operators.components import connected_components, star_edges
 from crashlens.plans.profiles import FACTOR_COLUMNS
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
@@ -158,3 +159,16 @@ def police_motorcycle_ethnicity(persons: DataFrame, units: DataFrame,
         [(units.where(F.col("VEH_BODY_STYL_ID") == body_style), []),
          (persons, ["PRSN_ETHNICITY_ID"])],
         on=["CRASH_ID"], name="pairs")
+
+
+def vin_crash_components(units: DataFrame, vin_length: int = 17) -> DataFrame:
+    """Crashes linked through shared VINs, grouped into connected components.
+
+    Each VIN links its crashes as a star around its smallest crash, so a VIN
+    seen in many crashes adds one edge per crash, never one per pair. Crashes
+    sharing no VIN are absent; ``component_id`` is the smallest crash of the
+    component.
+    """
+    vins = units.where(F.length("VIN") == vin_length)
+    components = connected_components(star_edges(vins, "VIN", "CRASH_ID"))
+    return components.select(F.col("node").alias("CRASH_ID"), F.col("component").alias("component_id"))
