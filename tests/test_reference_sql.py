@@ -1,0 +1,31 @@
+"""Every job that has reference SQL returns exactly what the SQL returns.
+
+The SQL runs in DuckDB over the same Parquet tables, with brute-force joins
+where the jobs count joined rows without producing them. Both the small
+scale and the odd tables (NULLs, repeated rows, repeated keys) are checked.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from crashlens import jobs
+from oracle import PLANS, assert_same, reference_sql
+
+NAMES = sorted(p.stem for p in PLANS.glob("*.sql"))
+
+
+def test_every_reference_has_a_job():
+    assert NAMES
+    missing = [n for n in NAMES if not hasattr(jobs, n)]
+    assert not missing
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_small_scale(spark, small, name):
+    assert_same(getattr(jobs, name)(spark, small), small, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_odd_tables(spark, odd, name):
+    assert_same(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
