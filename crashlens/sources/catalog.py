@@ -4,17 +4,31 @@ A catalog maps the six logical names (units, persons, charges, damages,
 endorsements, restrictions) to stored tables. ``raw`` gives a table as
 delivered; ``clean`` gives it with exact repeated rows removed (all columns
 compared, NULLs equal), which is what every analysis reads.
+
+Removing repeats needs every column, so no filter or column pruning can reach
+below it. The clean table of a delivered table is therefore computed once and
+kept as Parquet in the session's shared checkpoint folder, under a name made
+from the source's location and a signature of its files (count, total size,
+latest modification time, names). Every later analysis of the same delivery
+reads that clean layer, with its filters pushed into the scan and only the
+columns it needs read; a changed delivery gets a new signature and a new
+clean layer.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from crashlens.operators.dedup import dedup_rows
 from crashlens.schemas import TABLE_FILES
+from crashlens.session import work_dir
 from crashlens.sources.csv import load_csv
 
 
@@ -27,15 +41,20 @@ class CrashTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 paths: Mapping[str, str] | None = None, fmt: str = "parquet"):
+                 paths: Mapping[str, str] | None = None, fmt: str = "parquet",
+                 stage_clean: bool = True):
         if folder is None and paths is None:
             raise ValueError("give a folder or a mapping of table paths")
         self.spark = spark
         self.fmt = fmt
+        self.stage_clean = stage_clean
         suffix = {"parquet": ".parquet", "orc": ".orc", "json": ".json", "csv": ".csv"}[fmt]
         self.paths = dict(paths) if paths is not None else {
             name: os.path.join(folder, file + suffix) for name, file in TABLE_FILES.items()
         }
+        self._signatures: dict[str, str] | None = None
+        self._layers: dict[str, str] = {}
+        self._clean: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return self.paths[name]
@@ -47,8 +66,28 @@ class CrashTables:
         return self.spark.read.format(self.fmt).load(self.paths[name])
 
     def clean(self, name: str) -> DataFrame:
-        """The table with exact repeated rows removed (NULLs compare equal)."""
-        return dedup_rows(self.raw(name))
+        """The table with exact repeated rows removed (NULLs compare equal).
+
+        Staged once per delivery as Parquet (see the module notes) unless the
+        catalog was made with ``stage_clean=False``.
+        """
+        if not self.stage_clean:
+            return dedup_rows(self.raw(name))
+        if name not in self._clean:
+            if self._signatures is None:
+                self._signatures = source_signatures(self.spark, self.paths)
+                self._layers = published_layers(self.spark, self._prefixes())
+            prefix = self._prefixes()[name]
+            if prefix in self._layers:
+                self._clean[name] = self.spark.read.parquet(self._layers[prefix])
+            else:
+                self._clean[name] = staged_clean(self.spark, self.raw(name), self.paths[name],
+                                                 self._signatures.get(name))
+        return self._clean[name]
+
+    def _prefixes(self) -> dict[str, str]:
+        return {name: layer_prefix(self.spark, path, self._signatures[name])
+                for name, path in self.paths.items() if name in self._signatures}
 
     @property
     def names(self) -> list[str]:
@@ -64,3 +103,103 @@ def register_views(tables: CrashTables, clean: bool = True, prefix: str = "") ->
         df.createOrReplaceTempView(view)
         registered.append(view)
     return registered
+
+
+def _digest(path: str, row) -> str:
+    text = f"{path}|{row['n']}|{row['size']}|{row['latest']}|{row['names']}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
+
+
+def _file_summary() -> list:
+    return [
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+        F.max("modificationTime").cast("string").alias("latest"),
+        F.bit_xor(F.xxhash64("path")).cast("string").alias("names"),
+    ]
+
+
+def source_signature(spark: SparkSession, path: str) -> str:
+    """A digest of a stored table's files: count, total size, latest change and names.
+
+    Computed by a Spark job over file metadata only (contents are not read),
+    so it costs the same for one file or a million.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return _digest(path, files.agg(*_file_summary()).first())
+
+
+def source_signatures(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
+    """``source_signature`` of several stored tables in one Spark job and one aggregate row."""
+    try:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(list(paths.values())).select("path", "length", "modificationTime"))
+    except AnalysisException:
+        return {name: source_signature(spark, path) for name, path in paths.items()}
+    measures = []
+    for i, path in enumerate(paths.values()):
+        stem = path.rstrip("/")
+        mine = F.col("path").endswith(stem) | F.col("path").contains(stem + "/")
+        measures += [
+            F.count_if(mine).alias(f"n{i}"),
+            F.sum(F.when(mine, F.col("length"))).alias(f"size{i}"),
+            F.max(F.when(mine, F.col("modificationTime"))).cast("string").alias(f"latest{i}"),
+            F.bit_xor(F.when(mine, F.xxhash64("path"))).cast("string").alias(f"names{i}"),
+        ]
+    row = files.agg(*measures).first()
+    return {
+        name: _digest(path, {k: row[f"{k}{i}"] for k in ("n", "size", "latest", "names")})
+        for i, (name, path) in enumerate(paths.items()) if row[f"n{i}"]
+    }
+
+
+def layer_prefix(spark: SparkSession, source: str, signature: str) -> str:
+    """Folder-name prefix of the clean layers of ``source`` at one signature."""
+    name = os.path.basename(source.rstrip("/")).replace(".", "_")
+    return os.path.join(work_dir(spark), "clean_layer", f"{name}-{signature}")
+
+
+def published_layers(spark: SparkSession, prefixes: Mapping[str, str]) -> dict[str, str]:
+    """For each prefix with a completed clean layer, the folder of its first one (one Spark job)."""
+    if not prefixes:
+        return {}
+    base = os.path.dirname(next(iter(prefixes.values())))
+    names = ",".join(os.path.basename(p) for p in prefixes.values())
+    try:
+        markers = spark.read.text(f"{base}/{{{names}}}-*.published").collect()
+    except AnalysisException:
+        return {}
+    found: dict[str, str] = {}
+    for folder in sorted(r["value"] for r in markers):
+        prefix = folder.rsplit("-", 1)[0]
+        found.setdefault(prefix, folder)
+    return found
+
+
+def _published(spark: SparkSession, prefix: str) -> DataFrame | None:
+    """The first completed clean layer whose folder starts with ``prefix``, if any."""
+    try:
+        markers = spark.read.text(f"{prefix}-*.published").orderBy("value").limit(1).collect()
+    except AnalysisException:
+        return None
+    if not markers:
+        return None
+    return spark.read.parquet(markers[0]["value"])
+
+
+def staged_clean(spark: SparkSession, raw: DataFrame, source: str,
+                 signature: str | None = None) -> DataFrame:
+    """The clean table of ``raw`` (stored at ``source``), computed once per delivery and reused.
+
+    Each writer writes a complete folder of its own and then a small
+    ``.published`` marker naming it; Spark makes a write visible only when it
+    commits, so readers, which take the first marker, never see a
+    half-written layer, and concurrent writers never mix files.
+    """
+    prefix = layer_prefix(spark, source, signature or source_signature(spark, source))
+    existing = _published(spark, prefix)
+    if existing is not None:
+        return existing
+    folder = f"{prefix}-{uuid.uuid4().hex[:12]}"
+    dedup_rows(raw).write.mode("overwrite").parquet(folder)
+    spark.createDataFrame([(folder,)], "value string").write.mode("overwrite").text(f"{folder}.published")
+    return _published(spark, prefix) or spark.read.parquet(folder)

@@ -152,3 +152,22 @@ def test_preview_rows_are_distinct_clean_rows(spark, odd):
     assert preview.distinct().count() == 20
     assert preview.exceptAll(clean).isEmpty()
     assert preview.where(F.col("CRASH_ID").isNull()).count() == 0
+
+
+def test_clean_layer_follows_a_changed_delivery(spark, scratch):
+    import os
+    import time
+
+    path = os.path.join(scratch, "crash_damages.parquet")
+    rows = [(1, "NONE"), (1, "NONE"), (2, None)]
+    spark.createDataFrame(rows, "CRASH_ID bigint, DAMAGED_PROPERTY string").write.parquet(path)
+    tables = CrashTables(spark, paths={"damages": path})
+    assert tables.clean("damages").count() == 2
+    assert CrashTables(spark, paths={"damages": path}).clean("damages").count() == 2
+    time.sleep(1.1)
+    more = rows + [(3, "FENCE"), (3, "FENCE"), (4, "POLE")]
+    spark.createDataFrame(more, "CRASH_ID bigint, DAMAGED_PROPERTY string").write.mode("overwrite").parquet(path)
+    fresh = CrashTables(spark, paths={"damages": path})
+    assert fresh.clean("damages").count() == 4
+    unstaged = CrashTables(spark, paths={"damages": path}, stage_clean=False).clean("damages")
+    assert fresh.clean("damages").exceptAll(unstaged).isEmpty()
