@@ -181,7 +181,9 @@ def _raw_by_file(t: CrashTables, names: list[str] | None = None) -> dict[str, Da
 
 def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before and after removing exact repeats, per crash table."""
-    return profiles.dedup_audit_report(_raw_by_file(_tables(spark, folder)))
+    t = _tables(spark, folder)
+    return profiles.dedup_audit_report(
+        {TABLE_FILES[n]: (t.raw(n), t.clean(n)) for n in TABLE_FILES})
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +195,10 @@ def grain_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each table's grain columns identify its clean rows."""
     t = _tables(spark, folder)
     grains = profiles.default_grains()
-    by_file = _raw_by_file(t, ["units", "persons", "charges", "endorsements", "restrictions"])
-    return profiles.grain_key_report({name: (df, grains[name]) for name, df in by_file.items()})
+    return profiles.grain_key_report({
+        TABLE_FILES[n]: (t.clean(n), grains[TABLE_FILES[n]])
+        for n in ["units", "persons", "charges", "endorsements", "restrictions"]},
+        already_clean=True)
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,8 +421,7 @@ def crash_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """The eight analyses stored as CSV under a fresh folder; one headline per analysis."""
     out = fresh_folder(spark, "crash_report")
     outputs = {name: os.path.join(out, name) for name in report.ANALYSIS_NAMES}
-    return report.run_report(spark, _tables(spark, folder), outputs, "csv",
-                             staging=os.path.join(out, "_clean"))
+    return report.run_report(spark, _tables(spark, folder), outputs, "csv")
 
 
 def result_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

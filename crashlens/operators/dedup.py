@@ -36,9 +36,10 @@ def dedup_audit(df: DataFrame) -> DataFrame:
     )
 
 
-def key_check(df: DataFrame, keys: list[str]) -> DataFrame:
+def key_check(df: DataFrame, keys: list[str], already_clean: bool = False) -> DataFrame:
     """One row: clean_rows, repeated_keys (key values held by several clean rows), is_key."""
-    per_key = dedup_rows(df).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    clean = df if already_clean else dedup_rows(df)
+    per_key = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("clean_rows"),
         F.count_if(F.col("_rows") > 1).cast("bigint").alias("repeated_keys"),

@@ -23,10 +23,26 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def dedup_audit_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: raw_rows, clean_rows and repeated_rows. ``tables`` maps table names to raw tables."""
-    return _union([dedup_audit(df).select(F.lit(name).alias("table_name"), "*")
-                   for name, df in tables.items()])
+def dedup_audit_report(tables: dict[str, DataFrame | tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per table: raw_rows, clean_rows and repeated_rows.
+
+    ``tables`` maps table names to a raw table, or to ``(raw, clean)`` when the
+    clean table already exists; then both counts are plain row counts, which
+    Parquet answers from file footers.
+    """
+    reports = []
+    for name, entry in tables.items():
+        if isinstance(entry, tuple):
+            raw, clean = entry
+            clean_rows = clean.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+            counts = raw.agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows")).select(
+                "raw_rows", clean_rows.alias("clean_rows"))
+            report = counts.select("raw_rows", "clean_rows",
+                                   (F.col("raw_rows") - F.col("clean_rows")).alias("repeated_rows"))
+        else:
+            report = dedup_audit(entry)
+        reports.append(report.select(F.lit(name).alias("table_name"), "*"))
+    return _union(reports)
 
 
 def duplicate_rows_report(units: DataFrame) -> DataFrame:
@@ -34,13 +50,15 @@ def duplicate_rows_report(units: DataFrame) -> DataFrame:
     return duplicate_report(units, "copies").orderBy(F.desc("copies"))
 
 
-def grain_key_report(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+def grain_key_report(tables: dict[str, tuple[DataFrame, list[str]]],
+                     already_clean: bool = False) -> DataFrame:
     """Per table: whether its grain columns identify its clean rows.
 
-    ``tables`` maps a table name to ``(raw table, key columns)``.
+    ``tables`` maps a table name to ``(table, key columns)``; with
+    ``already_clean`` the tables are taken as clean and not deduplicated again.
     """
     return _union([
-        key_check(df, keys).select(F.lit(name).alias("table_name"),
+        key_check(df, keys, already_clean).select(F.lit(name).alias("table_name"),
                                    F.lit(",".join(keys)).alias("key_columns"),
                                    "clean_rows", "repeated_keys", "is_key")
         for name, (df, keys) in tables.items()

@@ -1,43 +1,38 @@
 """The crash report: the eight standard analyses run together, stored, and summarised.
 
-The six tables are read by name from a catalog and each is cleaned once.
-The clean tables are staged as Parquet under the session's work folder, which
-cuts their lineage: the eight analyses and their headlines read the staged
-files instead of each repeating the scan and the all-column shuffle of the
-raw tables, and a lost executor costs a re-read of files, not a recompute.
+The six tables are read by name from a catalog and each is cleaned once:
+the catalog stages every clean table as Parquet in the session's shared
+checkpoint folder, which cuts its lineage. The eight analyses and their
+headlines read the staged files instead of each repeating the scan and the
+all-column shuffle of the raw tables, and a lost executor costs a re-read of
+files, not a recompute.
 
 Each analysis's detail table is written to its own folder in the configured
-format, replacing earlier contents; the result of the run is one headline
-per analysis.
+format, replacing earlier contents. The eight writes are independent Spark
+jobs and are submitted together from a few driver threads, so small ones
+do not wait for large ones; the result of the run is one headline per
+analysis.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses
-from crashlens.session import fresh_folder
 from crashlens.sources.catalog import CrashTables
 from crashlens.sources.sinks import write_result
 
 ANALYSIS_NAMES = ["A1", "A2", "A3", "A4", "A5", "A6", "A7", "A8"]
 
 
-def stage_clean_tables(spark: SparkSession, tables: CrashTables,
-                       folder: str | None = None) -> dict[str, DataFrame]:
-    """Writes every table of ``tables`` with repeats removed as Parquet; returns the staged tables."""
-    folder = folder or fresh_folder(spark, "clean_tables")
-    staged = {}
-    for name in tables.names:
-        path = os.path.join(folder, name)
-        tables.clean(name).write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
-    return staged
+def clean_tables(tables: CrashTables) -> dict[str, DataFrame]:
+    """Every table of the catalog with repeats removed (staged once per delivery)."""
+    return {name: tables.clean(name) for name in tables.names}
 
 
 def report_tables(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -79,8 +74,8 @@ def report_headlines(clean: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[str, str],
-               fmt: str = "csv", staging: str | None = None) -> DataFrame:
-    """Cleans and stages the six tables, stores each analysis table, returns the headlines.
+               fmt: str = "csv", parallel_writes: int = 4) -> DataFrame:
+    """Cleans the six tables, stores each analysis table, returns the headlines.
 
     ``outputs`` maps A1..A8 to output folders; each is replaced by this run.
     The returned headlines read the staged clean tables, so they are
@@ -89,7 +84,11 @@ def run_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[str, s
     missing = [a for a in ANALYSIS_NAMES if a not in outputs]
     if missing:
         raise ValueError(f"no output folder for {missing}")
-    clean = stage_clean_tables(spark, tables, staging)
-    for name, detail in report_tables(clean).items():
-        write_result(detail, outputs[name], fmt)
+    clean = clean_tables(tables)
+    details = report_tables(clean)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        writes = [pool.submit(write_result, detail, outputs[name], fmt)
+                  for name, detail in details.items()]
+        for done in writes:
+            done.result()
     return report_headlines(clean)
