@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.sampling import sample_groups
-from crashlens.plans import analyses, approximate, as_asked, deliveries, explore, profiles, report
+from crashlens.plans import analyses, approximate, as_asked, deliveries, explore, models, profiles, report
 from crashlens.schemas import ARCHIVES_FILE, TABLE_FILES
 from crashlens.session import fresh_folder
 from crashlens.sources import sinks
@@ -433,3 +433,17 @@ def result_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def vin_crash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes linked through shared VINs, grouped into connected components."""
     return explore.vin_crash_components(_tables(spark, folder).raw("units"))
+
+
+# --- Models --------------------------------------------------------------------------------------
+
+def fatality_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Killed probability of every person from person and unit attributes."""
+    t = _tables(spark, folder)
+    return models.fatality_risk_model(t.clean("persons"), t.clean("units"))
+
+
+def injury_severity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted injury severity class of every person from crash attributes."""
+    t = _tables(spark, folder)
+    return models.injury_severity_model(t.clean("persons"), t.clean("units"))
