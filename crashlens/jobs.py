@@ -23,112 +23,112 @@ from crashlens.sources.catalog import CrashTables
 from crashlens.streaming import streams
 
 
-def _tables(spark: SparkSession, folder: str) -> CrashTables:
-    return CrashTables(spark, folder)
+def _tables(spark: SparkSession, folder: str, *names: str) -> CrashTables:
+    return CrashTables(spark, folder, names=names or None)
 
 
 # --- The eight standard analyses and their headlines ------------------------------------
 
 def male_fatalities(spark: SparkSession, folder: str) -> DataFrame:
     """Person rows of males killed in a crash."""
-    return analyses.male_fatalities(_tables(spark, folder).clean("persons"))
+    return analyses.male_fatalities(_tables(spark, folder, "persons").clean("persons"))
 
 
 def male_fatality_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of male persons killed."""
-    return analyses.male_fatality_count(_tables(spark, folder).clean("persons"))
+    return analyses.male_fatality_count(_tables(spark, folder, "persons").clean("persons"))
 
 
 def two_wheelers(spark: SparkSession, folder: str) -> DataFrame:
     """Unit rows of motorcycle body styles."""
-    return analyses.two_wheelers(_tables(spark, folder).clean("units"))
+    return analyses.two_wheelers(_tables(spark, folder, "units").clean("units"))
 
 
 def two_wheeler_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of motorcycle-type unit rows."""
-    return analyses.two_wheeler_count(_tables(spark, folder).clean("units"))
+    return analyses.two_wheeler_count(_tables(spark, folder, "units").clean("units"))
 
 
 def female_licence_states(spark: SparkSession, folder: str) -> DataFrame:
     """Female persons per driver licence state."""
-    return analyses.female_licence_states(_tables(spark, folder).clean("persons"))
+    return analyses.female_licence_states(_tables(spark, folder, "persons").clean("persons"))
 
 
 def top_female_licence_state(spark: SparkSession, folder: str) -> DataFrame:
     """The licence state with most female persons."""
-    return analyses.top_female_licence_state(_tables(spark, folder).clean("persons"))
+    return analyses.top_female_licence_state(_tables(spark, folder, "persons").clean("persons"))
 
 
 def casualty_make_band(spark: SparkSession, folder: str) -> DataFrame:
     """Makes ranked 5th to 14th by injuries plus deaths."""
-    return analyses.casualty_make_band(_tables(spark, folder).clean("units"))
+    return analyses.casualty_make_band(_tables(spark, folder, "units").clean("units"))
 
 
 def casualty_make_band_list(spark: SparkSession, folder: str) -> DataFrame:
     """The 5th to 14th makes as one text."""
-    return analyses.casualty_make_band_list(_tables(spark, folder).clean("units"))
+    return analyses.casualty_make_band_list(_tables(spark, folder, "units").clean("units"))
 
 
 def make_casualty_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every make numbered by injuries plus deaths."""
-    return analyses.make_casualty_ranking(_tables(spark, folder).clean("units"))
+    return analyses.make_casualty_ranking(_tables(spark, folder, "units").clean("units"))
 
 
 def top_ethnicity_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent ethnicity per body style over crash-level pairs."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return analyses.top_ethnicity_by_body_style(t.clean("persons"), t.clean("units"))
 
 
 def alcohol_zip_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Five driver ZIPs with most alcohol-related crash pairs."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return analyses.alcohol_zip_codes(t.clean("units"), t.clean("persons"))
 
 
 def alcohol_zip_list(spark: SparkSession, folder: str) -> DataFrame:
     """The five ZIPs as one text."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return analyses.alcohol_zip_list(t.clean("units"), t.clean("persons"))
 
 
 def insured_severe_no_property_damage(spark: SparkSession, folder: str) -> DataFrame:
     """Severely damaged insured units paired with no-damage property records."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "damages", "units")
     return analyses.insured_severe_no_property_damage(t.clean("units"), t.clean("damages"))
 
 
 def insured_severe_crash_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct crashes among analysis 7's pairs (existence only: raw tables suffice)."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "damages", "units")
     return analyses.insured_severe_crash_count(t.raw("units"), t.raw("damages"))
 
 
 def insured_severe_any_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Analysis 7's crash count accepting three insurance types."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "damages", "units")
     return analyses.insured_severe_any_policy(t.raw("units"), t.raw("damages"))
 
 
 def top_plate_states(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 most frequent non-numeric plate states."""
-    return analyses.top_plate_states(_tables(spark, folder).clean("units"))
+    return analyses.top_plate_states(_tables(spark, folder, "units").clean("units"))
 
 
 def top_vehicle_colours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent colour codes."""
-    return analyses.top_vehicle_colours(_tables(spark, folder).clean("units"))
+    return analyses.top_vehicle_colours(_tables(spark, folder, "units").clean("units"))
 
 
 def speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
     """Top five makes among speeding charges of licensed drivers."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "charges", "persons", "units")
     return analyses.speeding_makes(t.clean("charges"), t.clean("persons"), t.clean("units"))
 
 
 def speeding_make_list(spark: SparkSession, folder: str) -> DataFrame:
     """The five makes as one text."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "charges", "persons", "units")
     return analyses.speeding_make_list(t.clean("charges"), t.clean("persons"), t.clean("units"))
 
 
@@ -136,40 +136,40 @@ def speeding_make_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def male_fatal_crashes(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes in which a male person was killed."""
-    return as_asked.male_fatal_crashes(_tables(spark, folder).raw("persons"))
+    return as_asked.male_fatal_crashes(_tables(spark, folder, "persons").raw("persons"))
 
 
 def female_crash_states(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes involving a female person, per real licence state."""
-    return as_asked.female_crash_states(_tables(spark, folder).raw("persons"))
+    return as_asked.female_crash_states(_tables(spark, folder, "persons").raw("persons"))
 
 
 def casualty_make_band_as_asked(spark: SparkSession, folder: str) -> DataFrame:
     """Makes ranked 5th to 15th, missing counters as zero."""
-    return as_asked.casualty_make_band_as_asked(_tables(spark, folder).clean("units"))
+    return as_asked.casualty_make_band_as_asked(_tables(spark, folder, "units").clean("units"))
 
 
 def body_style_ethnicity_unit_level(spark: SparkSession, folder: str) -> DataFrame:
     """Top ethnicity per body style, persons paired with their own unit."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return as_asked.body_style_ethnicity_unit_level(t.clean("persons"), t.clean("units"))
 
 
 def alcohol_car_crash_zips(spark: SparkSession, folder: str) -> DataFrame:
     """Five ZIPs with most crashes of passenger cars with alcohol as a factor."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return as_asked.alcohol_car_crash_zips(t.raw("units"), t.raw("persons"))
 
 
 def undamaged_property_insured_crashes(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes with a severely damaged insured unit and no real property damage."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "damages", "units")
     return as_asked.undamaged_property_insured_crashes(t.raw("units"), t.raw("damages"))
 
 
 def speeding_makes_unit_level(spark: SparkSession, folder: str) -> DataFrame:
     """Top five makes for speeding charges joined to their own person and unit."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "charges", "persons", "units")
     return as_asked.speeding_makes_unit_level(t.clean("charges"), t.clean("persons"), t.clean("units"))
 
 
@@ -188,7 +188,7 @@ def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Unit rows delivered more than once, with their number of copies."""
-    return profiles.duplicate_rows_report(_tables(spark, folder).raw("units"))
+    return profiles.duplicate_rows_report(_tables(spark, folder, "units").raw("units"))
 
 
 def grain_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,12 +208,12 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def units_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Every value of every text column of clean units, with its row count."""
-    return profiles.units_value_frequencies(_tables(spark, folder).clean("units"))
+    return profiles.units_value_frequencies(_tables(spark, folder, "units").clean("units"))
 
 
 def alcohol_factor_values(spark: SparkSession, folder: str) -> DataFrame:
     """Contributing-factor texts mentioning alcohol, per factor column."""
-    return profiles.factor_values_mentioning(_tables(spark, folder).raw("units"), "ALCOHOL")
+    return profiles.factor_values_mentioning(_tables(spark, folder, "units").raw("units"), "ALCOHOL")
 
 
 def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,13 +225,13 @@ def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def units_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty clean unit rows for inspection."""
-    return profiles.preview(_tables(spark, folder).clean("units"), 20)
+    return profiles.preview(_tables(spark, folder, "units").clean("units"), 20)
 
 
 def clean_units_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, typed units written as Parquet to a fresh folder under the work folder, read back."""
     target = fresh_folder(spark, "clean_units")
-    profiles.clean_units_layer(_tables(spark, folder).raw("units")).write.mode("overwrite").parquet(target)
+    profiles.clean_units_layer(_tables(spark, folder, "units").raw("units")).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -239,84 +239,84 @@ def clean_units_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def crash_casualty_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per crash: units, persons, charges, deaths and injuries."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "charges", "persons", "units")
     return explore.crash_casualty_summary(t.clean("units"), t.clean("persons"), t.clean("charges"))
 
 
 def charge_text_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Charges per normalised charge text."""
-    return explore.charge_text_counts(_tables(spark, folder).clean("charges"))
+    return explore.charge_text_counts(_tables(spark, folder, "charges").clean("charges"))
 
 
 def fatal_crash_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Charges in fatal crashes per normalised charge text."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "charges", "persons", "units")
     return explore.fatal_crash_charges(t.clean("charges"), t.raw("units"), t.raw("persons"))
 
 
 def plate_state_charge_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Plate states ranked by charges filed for their vehicles."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "charges", "units")
     return explore.plate_state_charge_ranking(t.clean("charges"), t.clean("units"))
 
 
 def speeding_driver_licence_types(spark: SparkSession, folder: str) -> DataFrame:
     """Licence types of persons charged with speeding."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "charges", "persons")
     return explore.speeding_driver_licence_types(t.raw("persons"), t.raw("charges"))
 
 
 def restraint_fatality_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of persons killed per restraint use."""
-    return explore.restraint_fatality_rates(_tables(spark, folder).clean("persons"))
+    return explore.restraint_fatality_rates(_tables(spark, folder, "persons").clean("persons"))
 
 
 def motorcyclist_helmet_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Helmet use and deaths of persons on motorcycle-type units."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return explore.motorcyclist_helmet_outcomes(t.raw("persons"), t.raw("units"))
 
 
 def contributing_factor_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Contributing factors by the units listing them."""
-    return explore.contributing_factor_ranking(_tables(spark, folder).clean("units"))
+    return explore.contributing_factor_ranking(_tables(spark, folder, "units").clean("units"))
 
 
 def unit_damage_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Units per highest damage level."""
-    return explore.unit_damage_levels(_tables(spark, folder).clean("units"))
+    return explore.unit_damage_levels(_tables(spark, folder, "units").clean("units"))
 
 
 def death_hour_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Deaths per hour of day of death."""
-    return explore.death_hour_histogram(_tables(spark, folder).clean("persons"))
+    return explore.death_hour_histogram(_tables(spark, folder, "persons").clean("persons"))
 
 
 def alcohol_positive_by_licence_state(spark: SparkSession, folder: str) -> DataFrame:
     """Alcohol test outcomes per licence state."""
-    return explore.alcohol_positive_by_licence_state(_tables(spark, folder).clean("persons"))
+    return explore.alcohol_positive_by_licence_state(_tables(spark, folder, "persons").clean("persons"))
 
 
 def repeat_vins(spark: SparkSession, folder: str) -> DataFrame:
     """VINs involved in more than one crash."""
-    return explore.repeat_vins(_tables(spark, folder).raw("units"))
+    return explore.repeat_vins(_tables(spark, folder, "units").raw("units"))
 
 
 def licence_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Units per licence endorsement and restriction code."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "endorsements", "restrictions")
     return explore.licence_code_counts(t.raw("endorsements"), t.raw("restrictions"))
 
 
 def makes_without_speeding_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Makes never seen in a crash with a speeding charge."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "charges", "units")
     return explore.makes_without_speeding_charges(t.raw("units"), t.raw("charges"))
 
 
 def police_motorcycle_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
     """Ethnicities of person-unit pairs of police motorcycles."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return explore.police_motorcycle_ethnicity(t.clean("persons"), t.clean("units"))
 
 
@@ -324,22 +324,22 @@ def police_motorcycle_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_crashes_by_plate_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct crashes per plate state."""
-    return approximate.approx_crashes_by_plate_state(_tables(spark, folder).raw("units"))
+    return approximate.approx_crashes_by_plate_state(_tables(spark, folder, "units").raw("units"))
 
 
 def approx_person_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of person age."""
-    return approximate.approx_person_age_quantiles(_tables(spark, folder).clean("persons"))
+    return approximate.approx_person_age_quantiles(_tables(spark, folder, "persons").clean("persons"))
 
 
 def approx_heavy_casualty_makes(spark: SparkSession, folder: str) -> DataFrame:
     """Makes carrying a large share of all casualties."""
-    return approximate.heavy_casualty_makes(_tables(spark, folder).clean("units"))
+    return approximate.heavy_casualty_makes(_tables(spark, folder, "units").clean("units"))
 
 
 def sampled_crash_units(spark: SparkSession, folder: str) -> DataFrame:
     """All clean unit rows of a 1% sample of crashes (seed 42)."""
-    return sample_groups(_tables(spark, folder).clean("units"), "CRASH_ID", 0.01, 42)
+    return sample_groups(_tables(spark, folder, "units").clean("units"), "CRASH_ID", 0.01, 42)
 
 
 # --- Delivered archives ----------------------------------------------------------------------
@@ -378,7 +378,7 @@ def archive_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     target = fresh_folder(spark, "merged_units")
     deliveries.merge_archives(spark, target, _archives(spark, folder),
-                              base=_tables(spark, folder).raw("units"))
+                              base=_tables(spark, folder, "units").raw("units"))
     return deliveries.merged_units(spark, target)
 
 
@@ -392,20 +392,20 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_units_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Units read as a stream, each distinct row kept once."""
     result, checkpoint = _stream_folders(spark, "units_dedup_stream")
-    return streams.units_dedup_stream(spark, _tables(spark, folder).path("units"), result, checkpoint)
+    return streams.units_dedup_stream(spark, _tables(spark, folder, "units").path("units"), result, checkpoint)
 
 
 def stream_make_casualties(spark: SparkSession, folder: str) -> DataFrame:
     """Running casualty totals per make over a stream of units."""
     result, checkpoint = _stream_folders(spark, "make_casualties_stream")
-    return streams.make_casualties_stream(spark, _tables(spark, folder).path("units"), result, checkpoint)
+    return streams.make_casualties_stream(spark, _tables(spark, folder, "units").path("units"), result, checkpoint)
 
 
 def stream_female_licence_states(spark: SparkSession, folder: str) -> DataFrame:
     """Running female person counts per licence state over a stream of persons."""
     result, checkpoint = _stream_folders(spark, "female_licence_states_stream")
     return streams.female_licence_states_stream(
-        spark, _tables(spark, folder).path("persons"), result, checkpoint)
+        spark, _tables(spark, folder, "persons").path("persons"), result, checkpoint)
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,24 +426,24 @@ def crash_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def result_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Analysis 3's table written in every supported format and read back."""
-    counts = analyses.female_licence_states(_tables(spark, folder).clean("persons"))
+    counts = analyses.female_licence_states(_tables(spark, folder, "persons").clean("persons"))
     return sinks.roundtrip(spark, counts, fresh_folder(spark, "sink_roundtrip"))
 
 
 def vin_crash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes linked through shared VINs, grouped into connected components."""
-    return explore.vin_crash_components(_tables(spark, folder).raw("units"))
+    return explore.vin_crash_components(_tables(spark, folder, "units").raw("units"))
 
 
 # --- Models --------------------------------------------------------------------------------------
 
 def fatality_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Killed probability of every person from person and unit attributes."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return models.fatality_risk_model(t.clean("persons"), t.clean("units"))
 
 
 def injury_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted injury severity class of every person from crash attributes."""
-    t = _tables(spark, folder)
+    t = _tables(spark, folder, "persons", "units")
     return models.injury_severity_model(t.clean("persons"), t.clean("units"))

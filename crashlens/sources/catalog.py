@@ -38,11 +38,13 @@ class CrashTables:
     ``paths`` maps logical names to locations; by default each table is the
     Parquet file ``<folder>/<crash_xxx>.parquet``. ``fmt`` is the stored
     format: parquet, orc, json or csv (csv read with a header, text columns).
+    ``names`` limits the catalog to the tables a job reads, so only their
+    files are looked at.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
                  paths: Mapping[str, str] | None = None, fmt: str = "parquet",
-                 stage_clean: bool = True):
+                 stage_clean: bool = True, names: list[str] | tuple[str, ...] | None = None):
         if folder is None and paths is None:
             raise ValueError("give a folder or a mapping of table paths")
         self.spark = spark
@@ -52,6 +54,8 @@ class CrashTables:
         self.paths = dict(paths) if paths is not None else {
             name: os.path.join(folder, file + suffix) for name, file in TABLE_FILES.items()
         }
+        if names is not None:
+            self.paths = {name: self.paths[name] for name in names}
         self._signatures: dict[str, str] | None = None
         self._layers: dict[str, str] = {}
         self._clean: dict[str, DataFrame] = {}
