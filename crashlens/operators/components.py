@@ -4,13 +4,14 @@ Uses the alternating large-star / small-star rounds of Kiveris, Lattanzi,
 Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond" (SoCC 2014). Each round is one aggregation (the smallest neighbour
 of every node, combined on the map side) and one join of the edges with it.
-Rounds repeat until the edge set stops changing; the graph is then a set of
-stars, each centred on the smallest node of its component. The number of
-rounds grows with the logarithm of the component size, not with the data.
-
-Edges are checkpointed after every round (``DataFrame.checkpoint`` into the
-session's checkpoint folder), so the plan of a round never grows with the
-number of rounds and a lost executor costs a re-read, not a recompute.
+Rounds repeat until the graph is a set of stars, each centred on the
+smallest node of its component, which is the rounds' fixed point. The number
+of rounds grows with the logarithm of the component size, not with the data.
+
+The edges of every round are written as Parquet to the session's checkpoint
+folder and read back. Each round reads its input several times, so without
+that cut the plan would grow geometrically with the rounds; with it, every
+round plans the same small query and a lost executor costs a re-read.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.session import work_dir
+from crashlens.session import materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -43,8 +44,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(moved.unionByName(centre))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node is a centre (no smaller neighbour) or a leaf joined only to a centre."""
+    per_node = edges.groupBy("u").agg(F.count(F.lit(1)).alias("degree"), F.min("v").alias("low"))
+    centre = F.col("low") > F.col("u")
+    leaf = (F.col("degree") == 1) & (F.col("low") < F.col("u"))
+    strays = per_node.where(~centre & ~leaf).select("u")
+    centres = per_node.where(centre).select("u")
+    orphans = per_node.where(leaf).select(F.col("low").alias("u")).join(centres, "u", "left_anti")
+    return strays.unionByName(orphans).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -53,17 +61,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ``edges`` has columns ``u`` and ``v``; direction, repeats and self loops
     do not matter.
     """
-    spark = edges.sparkSession
-    work_dir(spark)
-    current = _undirected(edges.select("u", "v")).checkpoint()
-    for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint()
-        if _same(after, current):
-            current = after
-            break
-        current = after
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    current = materialize(_undirected(edges.select("u", "v")), "components")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        current = materialize(_small_star(_large_star(current)), "components")
+        rounds += 1
     return current.groupBy(F.col("u").alias("node")).agg(
         F.least(F.col("u"), F.min("v")).alias("component"))
 

@@ -68,3 +68,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     base = work_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}") if "://" not in base \
         else f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Writes ``df`` as Parquet to a fresh folder under the work folder and reads it back.
+
+    Cuts the lineage in one job (the rows are computed once and written), and
+    the files live in the shared checkpoint folder, so a lost executor costs a
+    re-read rather than a recompute.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
