@@ -6,6 +6,7 @@ from crashlens.operators.ranking import (
     desc_then_key,
     joined_values,
     number_rows,
+    number_within_groups,
     rank_band,
     top_k,
     top_per_group,
@@ -20,6 +21,7 @@ __all__ = [
     "joined_values",
     "key_check",
     "number_rows",
+    "number_within_groups",
     "rank_band",
     "top_k",
     "top_per_group",

@@ -40,6 +40,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def number_within_groups(df: DataFrame, groups: list[str], order: list[Column],
+                         name: str = "rank") -> DataFrame:
+    """Adds positions 1, 2, ... within each group under ``order`` (a total order breaks ties).
+
+    A window partitioned by ``groups``: rows move to their group's task once.
+    When only the first row per group is wanted, ``top_per_group`` is cheaper.
+    """
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(window).cast("int"))
+
+
 def top_per_group(df: DataFrame, group: str, value: str, measure: str) -> DataFrame:
     """Per ``group``, the ``value`` with the largest ``measure``; ties go to the smallest value.
 

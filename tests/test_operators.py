@@ -171,3 +171,14 @@ def test_clean_layer_follows_a_changed_delivery(spark, scratch):
     assert fresh.clean("damages").count() == 4
     unstaged = CrashTables(spark, paths={"damages": path}, stage_clean=False).clean("damages")
     assert fresh.clean("damages").exceptAll(unstaged).isEmpty()
+
+
+def test_numbering_within_groups_matches_the_group_winner(spark):
+    from crashlens.operators import number_within_groups
+
+    df = spark.createDataFrame([("g", "b", 3), ("g", "a", 3), ("g", "c", 1), ("h", "z", 2)],
+                               "g string, v string, n bigint")
+    numbered = number_within_groups(df, ["g"], desc_then_key("n", "v"))
+    firsts = sorted(tuple(r) for r in numbered.where("rank = 1").drop("rank").collect())
+    assert firsts == sorted(tuple(r) for r in top_per_group(df, "g", "v", "n").select("g", "v", "n").collect())
+    assert sorted(r["rank"] for r in numbered.where("g = 'g'").collect()) == [1, 2, 3]
