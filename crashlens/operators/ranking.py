@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import materialize
+
 
 def desc_then_key(measure: str, *keys: str) -> list[Column]:
     """Ordering: ``measure`` descending with NULL last, then ``keys`` ascending with NULL last."""
@@ -31,13 +33,27 @@ def rank_band(df: DataFrame, order: list[Column], first: int, last: int) -> Data
     return df.orderBy(*order).offset(first - 1).limit(last - first + 1)
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Adds consecutive positions 1, 2, ... under ``order``.
+def number_rows(df: DataFrame, order: list[Column], name: str = "rank",
+                parts: int | None = None) -> DataFrame:
+    """Adds consecutive positions 1, 2, ... under ``order`` (a total order), without one big task.
 
-    Meant for aggregated results over a categorical column (makes, states):
-    a global numbering runs in one task, so the input must already be small.
+    The rows are range-partitioned by ``order`` into ``parts`` ranges and
+    written once to the work folder, which fixes each row's range. Counting
+    rows per range gives at most ``parts`` rows, so their running offsets are
+    a bounded table that is broadcast; each row's position is its range's
+    offset plus its position inside the range. Runs one Spark job itself.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    spark = df.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(parts, *order)
+                         .withColumn("_range", F.spark_partition_id()), "numbering")
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn(name, (F.col("_offset") + inside).cast("int"))
+            .drop("_range", "_offset"))
 
 
 def number_within_groups(df: DataFrame, groups: list[str], order: list[Column],

@@ -182,3 +182,15 @@ def test_numbering_within_groups_matches_the_group_winner(spark):
     firsts = sorted(tuple(r) for r in numbered.where("rank = 1").drop("rank").collect())
     assert firsts == sorted(tuple(r) for r in top_per_group(df, "g", "v", "n").select("g", "v", "n").collect())
     assert sorted(r["rank"] for r in numbered.where("g = 'g'").collect()) == [1, 2, 3]
+
+
+def test_global_numbering_is_consecutive_across_ranges(spark):
+    from crashlens.operators import number_rows
+
+    rows = [(f"k{i:03d}", (i * 37) % 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v bigint").repartition(5)
+    order = desc_then_key("v", "k")
+    numbered = number_rows(df, order, parts=7).orderBy("rank").collect()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [(r["k"], r["v"]) for r in numbered] == expected
+    assert [r["rank"] for r in numbered] == list(range(1, 201))
