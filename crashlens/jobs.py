@@ -231,10 +231,24 @@ def units_preview(spark: SparkSession, folder: str) -> DataFrame:
 def clean_units_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, typed units written as Parquet to a fresh folder under the work folder, read back."""
     target = fresh_folder(spark, "clean_units")
-    profiles.clean_units_layer(_tables(spark, folder, "units").raw("units")).write.mode("overwrite").parquet(target)
+    clean = _tables(spark, folder, "units").clean("units")
+    profiles.clean_units_layer(clean, already_clean=True).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
+def clean_persons_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, typed persons written as Parquet to a fresh folder under the work folder, read back."""
+    target = fresh_folder(spark, "clean_persons")
+    clean = _tables(spark, folder, "persons").clean("persons")
+    profiles.clean_persons_layer(clean, already_clean=True).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def persons_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of every text column of clean persons, with its row count."""
+    return profiles.persons_value_frequencies(_tables(spark, folder, "persons").clean("persons"))
+
+
 # --- Further questions ---------------------------------------------------------------------
 
 def crash_casualty_summary(spark: SparkSession, folder: str) -> DataFrame:

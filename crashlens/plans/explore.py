@@ -147,9 +147,11 @@ def makes_without_speeding_charges(units: DataFrame, charges: DataFrame) -> Data
     A set difference (``EXCEPT DISTINCT``), so NULL compares equal to NULL.
     """
     speeding = charges.where(F.col("CHARGE").contains("SPEED")).select("CRASH_ID").distinct()
-    makes = units.select("VEH_MAKE_ID")
-    speeding_makes = units.join(speeding, "CRASH_ID", "left_semi").select("VEH_MAKE_ID")
-    return makes.subtract(speeding_makes)
+    # Distinct (crash, make) pairs first: a crash with very many units becomes
+    # one row per make, combined on the map side, before the join on CRASH_ID.
+    crash_makes = units.select("CRASH_ID", "VEH_MAKE_ID").distinct()
+    speeding_makes = crash_makes.join(speeding, "CRASH_ID", "left_semi").select("VEH_MAKE_ID")
+    return units.select("VEH_MAKE_ID").subtract(speeding_makes)
 
 
 def police_motorcycle_ethnicity(persons: DataFrame, units: DataFrame,

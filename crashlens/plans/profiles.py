@@ -16,7 +16,12 @@ from pyspark.sql import types as T
 
 from crashlens.functions import counter_value
 from crashlens.operators import dedup_audit, dedup_rows, duplicate_report, key_check
-from crashlens.schemas import GRAIN_KEYS, TABLE_FILES, UNIT_COLUMNS, UNIT_COUNTER_COLUMNS
+from crashlens.schemas import (
+    GRAIN_KEYS,
+    PERSON_COLUMNS,
+    TABLE_FILES,
+    UNIT_COLUMNS,
+)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -137,19 +142,34 @@ def orphan_rows_report(units: DataFrame, dependents: dict[str, DataFrame]) -> Da
     return _union(reports)
 
 
-def clean_units_layer(units: DataFrame) -> DataFrame:
-    """Clean units with the seven counters typed as bigint (unreadable counters NULL).
+def typed_layer(df: DataFrame, columns: list[str], already_clean: bool = False) -> DataFrame:
+    """Repeats removed, then every column ending in _CNT read as a whole number (else NULL).
 
     Repeats are removed before typing, so rows that differ only as 'NA'
-    versus NULL in a counter stay two rows.
+    versus NULL in a counter stay two rows. ``already_clean`` skips the
+    removal for a table that is clean already.
     """
-    clean = dedup_rows(units)
+    clean = df if already_clean else dedup_rows(df)
     return clean.select(*[
-        counter_value(c).alias(c) if c in UNIT_COUNTER_COLUMNS else F.col(c)
-        for c in UNIT_COLUMNS
+        counter_value(c).alias(c) if c.endswith("_CNT") else F.col(c) for c in columns
     ])
 
 
+def clean_units_layer(units: DataFrame, already_clean: bool = False) -> DataFrame:
+    """Clean units with the seven counters typed as bigint (unreadable counters NULL)."""
+    return typed_layer(units, UNIT_COLUMNS, already_clean)
+
+
+def clean_persons_layer(persons: DataFrame, already_clean: bool = False) -> DataFrame:
+    """Clean persons with their seven counters typed as bigint (unreadable counters NULL)."""
+    return typed_layer(persons, PERSON_COLUMNS, already_clean)
+
+
+def persons_value_frequencies(persons: DataFrame) -> DataFrame:
+    """Value frequencies of the 29 text columns of clean persons."""
+    return value_frequencies(persons, PERSON_COLUMNS[3:])
+
+
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """Any ``n`` rows (all of them when there are fewer)."""
     return df.limit(n)
