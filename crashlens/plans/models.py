@@ -115,7 +115,7 @@ def fatality_risk_model(persons: DataFrame, units: DataFrame, train_fraction: fl
         "weight", F.when(F.col("killed") == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
     model = Pipeline(stages=_feature_stages() + [
         LogisticRegression(featuresCol="features", labelCol="killed", weightCol="weight",
-                           maxIter=100, regParam=0.001, elasticNetParam=0.0),
+                           maxIter=40, tol=1e-4, regParam=0.001, elasticNetParam=0.0),
     ]).fit(weighted)
     scored = model.transform(examples).select(
         *PERSON_KEY, "killed", "in_training",
@@ -146,7 +146,7 @@ def injury_severity_model(persons: DataFrame, units: DataFrame, train_fraction:
     labels = StringIndexer(inputCol="severity", outputCol="label").fit(training)
     model = Pipeline(stages=_feature_stages() + [
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=100, regParam=0.001),
+                           maxIter=40, tol=1e-4, regParam=0.001),
         IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels.labels),
     ]).fit(labels.transform(training))
     scored = model.transform(examples)
