@@ -30,6 +30,10 @@ def build_session(master: str = "local[*]", app_name: str = "crashlens",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Streaming dedup keeps every distinct row seen; RocksDB keeps that
+        # state off the JVM heap and checkpoints it incrementally.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
