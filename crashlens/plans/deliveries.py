@@ -11,6 +11,15 @@ A batch writes its rows and quarantine first and its ``applied`` record last;
 readers only see batches that have a record. A batch that stopped part-way
 has no record, so its rows are ignored and the next run, which takes the same
 batch number, overwrites them. Rows are only ever appended.
+
+Every stored row carries two 64-bit fingerprints of its 37 columns (two
+differently seeded hashes, each also covering which columns are NULL). A new
+batch compares its rows with the table in two steps: rows whose fingerprints
+the table does not hold are new for certain, found by scanning only the two
+fingerprint columns of the table; only the few rows whose fingerprints match
+are compared column by column with the stored rows of the same fingerprints.
+So the table is never shuffled on all its columns, and the result stays exact
+however the hashes collide.
 """
 
 from __future__ import annotations
@@ -20,6 +29,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from crashlens.operators import dedup_rows
@@ -73,9 +83,10 @@ def archive_schema_inference(archives: DataFrame) -> DataFrame:
 
 # --- Incremental merge -----------------------------------------------------------------------
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -89,14 +100,50 @@ def _committed_batches(spark: SparkSession, target: str, before: int | None) ->
     return applied
 
 
-def merged_units(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
-    """The committed rows of a merged units table (37 columns), optionally of batches before ``before``."""
+FINGERPRINTS = ["_fp_a", "_fp_b"]
+
+# Layout of the stored rows: the 37 unit columns, the two fingerprints and the batch folder.
+STORED_SCHEMA = T.StructType(
+    UNIT_SCHEMA.fields
+    + [T.StructField(f, T.LongType(), True) for f in FINGERPRINTS]
+    + [T.StructField("batch", T.IntegerType(), True)])
+
+
+def _with_fingerprints(df: DataFrame) -> DataFrame:
+    columns = [F.col(c) for c in UNIT_COLUMNS]
+    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return df.select(*UNIT_COLUMNS,
+                     F.xxhash64(nulls, *columns).alias("_fp_a"),
+                     F.xxhash64(F.lit("second"), nulls, *columns).alias("_fp_b"))
+
+
+def _committed_rows(spark: SparkSession, target: str, before: int | None) -> DataFrame | None:
     applied = _committed_batches(spark, target, before)
-    rows = _read_or_none(spark, os.path.join(target, "rows"))
+    rows = _read_or_none(spark, os.path.join(target, "rows"), STORED_SCHEMA)
     if applied is None or rows is None:
-        return spark.createDataFrame([], UNIT_SCHEMA)
+        return None
     batches = applied.select("batch").distinct()
-    return rows.join(F.broadcast(batches), "batch", "left_semi").select(*UNIT_COLUMNS)
+    return rows.join(F.broadcast(batches), "batch", "left_semi")
+
+
+def merged_units(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The committed rows of a merged units table (37 columns), optionally of batches before ``before``."""
+    rows = _committed_rows(spark, target, before)
+    if rows is None:
+        return spark.createDataFrame([], UNIT_SCHEMA)
+    return rows.select(*UNIT_COLUMNS)
+
+
+def _not_yet_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``fresh`` (distinct, with fingerprints) equal to no row of ``stored``."""
+    layout = [*UNIT_COLUMNS, *FINGERPRINTS]
+    fresh_prints = fresh.select(*FINGERPRINTS).distinct()
+    hits = stored.select(*FINGERPRINTS).join(fresh_prints, FINGERPRINTS, "left_semi").distinct()
+    surely_new = fresh.join(hits, FINGERPRINTS, "left_anti").select(*layout)
+    maybe_stored = fresh.join(hits, FINGERPRINTS, "left_semi").select(*layout)
+    same_prints = stored.join(hits, FINGERPRINTS, "left_semi").select(*layout)
+    colliding_but_new = maybe_stored.subtract(same_prints)
+    return surely_new.unionByName(colliding_but_new)
 
 
 def next_batch(spark: SparkSession, target: str) -> int:
@@ -131,9 +178,10 @@ def merge_archives(spark: SparkSession, target: str, archives: DataFrame,
     candidates = member_rows(lines, UNITS_MEMBER, UNIT_COLUMNS).select(*UNIT_COLUMNS)
     if base is not None:
         candidates = candidates.unionByName(base.select(*UNIT_COLUMNS))
-    fresh = dedup_rows(candidates)
-    if committed is not None:
-        fresh = fresh.subtract(merged_units(spark, target, before=b))
+    fresh = _with_fingerprints(dedup_rows(candidates))
+    stored = _committed_rows(spark, target, b)
+    if stored is not None:
+        fresh = _not_yet_stored(fresh, stored)
 
     fresh.write.mode("overwrite").parquet(os.path.join(target, "rows", f"batch={b}"))
     (quarantined_lines(lines, UNITS_MEMBER).write.mode("overwrite")

@@ -101,7 +101,7 @@ def test_merge_is_idempotent_and_resumes(spark, archives, scratch, small):
     # A run that stops after writing rows but before its record is invisible,
     # and the next run takes its batch number and replaces its rows.
     stray = os.path.join(target, "rows", f"batch={deliveries.next_batch(spark, target)}")
-    expected.limit(5).write.parquet(stray)
+    deliveries._with_fingerprints(expected.limit(5)).write.parquet(stray)
     assert deliveries.merged_units(spark, target).count() == expected.count()
     deliveries.merge_archives(spark, target, archives, base=base)
     again = deliveries.merged_units(spark, target)
@@ -118,3 +118,16 @@ def test_archive_jobs_on_delivered_tables(spark, odd):
     assert jobs.archive_persons_scan(spark, odd).columns == [
         "archive_name", "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_GNDR_ID", "DEATH_CNT",
         "DRVR_LIC_STATE_ID", "DRVR_ZIP"]
+
+
+def test_fingerprint_matches_are_verified_column_by_column(spark, small):
+    from pyspark.sql import functions as F
+
+    fresh = deliveries._with_fingerprints(CrashTables(spark, small).clean("units").limit(30))
+    # Stored rows that share every fingerprint with the fresh rows but differ in
+    # one column, as if the hashes had collided.
+    colliding = fresh.withColumn("VEH_MAKE_ID", F.concat(F.coalesce("VEH_MAKE_ID", F.lit("")), F.lit("~")))
+    assert deliveries._not_yet_stored(fresh, colliding).count() == 30
+    assert deliveries._not_yet_stored(fresh, fresh).count() == 0
+    half = fresh.orderBy("CRASH_ID", "UNIT_NBR").limit(10)
+    assert deliveries._not_yet_stored(fresh, half).count() == 20
