@@ -16,7 +16,7 @@ TABLES = [
 PLANS = Path(__file__).resolve().parent.parent / "crashlens" / "plans"
 
 
-def reference_sql(name: str) -> str:
+def answer_sql(name: str) -> str:
     return (PLANS / f"{name}.sql").read_text()
 
 
