@@ -1,4 +1,7 @@
-"""Small hand-built crash tables for tests: full-width rows with only the named columns set."""
+"""Small hand-built crash tables for tests: full-width rows with only the named columns set.
+
+Every row built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
