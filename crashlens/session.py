@@ -30,6 +30,9 @@ def build_session(master: str = "local[*]", app_name: str = "crashlens",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Archives reach the ZIP decoder as Arrow batches; bound them by bytes,
+        # not only by rows, since one row can hold a large archive.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         # Streaming dedup keeps every distinct row seen; RocksDB keeps that
         # state off the JVM heap and checkpoints it incrementally.
         .config("spark.sql.streaming.stateStore.providerClass",
