@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from crashlens.operators.dedup import dedup_rows
-from crashlens.schemas import TABLE_FILES
+from crashlens.schemas import TABLE_COLUMNS, TABLE_FILES, text_schema
 from crashlens.session import work_dir
 from crashlens.sources.csv import load_csv
 
@@ -66,7 +66,9 @@ class CrashTables:
     def raw(self, name: str) -> DataFrame:
         """The table as delivered, repeats included."""
         if self.fmt == "csv":
-            return load_csv(self.spark, self.paths[name])
+            columns = TABLE_COLUMNS.get(name)
+            schema = text_schema(columns) if columns is not None else None
+            return load_csv(self.spark, self.paths[name], schema)
         return self.spark.read.format(self.fmt).load(self.paths[name])
 
     def clean(self, name: str) -> DataFrame:

@@ -24,14 +24,16 @@ _READ_OPTIONS = {
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Reads a CSV file or folder with a header.
+    """Reads a CSV file or folder with a header, one record per line.
 
     Without a schema every column is text. With one, columns are read by the
-    declared types (identifiers as bigint, say), which skips the header scan.
+    declared types (identifiers as bigint, say) and every file's header must
+    name the declared columns in order, so a file with other columns fails
+    instead of being read into the wrong ones.
     """
     reader = spark.read.options(**_READ_OPTIONS)
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)
 
 

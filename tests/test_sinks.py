@@ -49,3 +49,23 @@ def test_plain_csv_extract_keeps_text(spark, scratch):
         f.write('CRASH_ID,VEH_MAKE_ID,VEH_TRANSP_DEST\n1,FORD ,"LOT 5, MAIN ST"\n2,NA,\n')
     rows = [tuple(r) for r in load_csv(spark, path).orderBy("CRASH_ID").collect()]
     assert rows == [("1", "FORD ", "LOT 5, MAIN ST"), ("2", "NA", None)]
+
+
+def test_csv_catalog_gives_the_parquet_answers(spark, odd, scratch):
+    from crashlens.plans import analyses
+    from crashlens.schemas import TABLE_FILES
+    from crashlens.sources.catalog import CrashTables
+
+    parquet = CrashTables(spark, odd)
+    paths = {}
+    for name in TABLE_FILES:
+        paths[name] = os.path.join(scratch, f"{name}_csv")
+        write_result(parquet.raw(name), paths[name], "csv")
+    delivered = CrashTables(spark, paths=paths, fmt="csv")
+    assert delivered.raw("units").schema == parquet.raw("units").schema
+    for build in (lambda t: analyses.casualty_make_band(t.clean("units")),
+                  lambda t: analyses.speeding_makes(t.clean("charges"), t.clean("persons"), t.clean("units")),
+                  lambda t: analyses.female_licence_states(t.clean("persons"))):
+        a, b = build(parquet), build(delivered)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert delivered.clean("units").count() == parquet.clean("units").count()
