@@ -10,8 +10,9 @@ files, not a recompute.
 Each analysis's detail table is written to its own folder in the configured
 format, replacing earlier contents. The eight writes are independent Spark
 jobs and are submitted together from a few driver threads, so small ones
-do not wait for large ones; the result of the run is one headline per
-analysis.
+do not wait for large ones. The headline of each analysis is then computed
+from its stored table, which is small, rather than by running the analysis
+again; so headlines and stored tables always agree.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators import desc_then_key, joined_values, top_k
 from crashlens.plans import analyses
 from crashlens.sources.catalog import CrashTables
-from crashlens.sources.sinks import write_result
+from crashlens.sources.sinks import read_result, write_result
 
 ANALYSIS_NAMES = ["A1", "A2", "A3", "A4", "A5", "A6", "A7", "A8"]
 
@@ -50,27 +52,31 @@ def report_tables(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def report_headlines(clean: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per analysis: ``analysis`` and its headline ``answer`` as text."""
-    u, p, c, d = clean["units"], clean["persons"], clean["charges"], clean["damages"]
-
+def stored_headlines(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per analysis: its headline computed from its stored detail table."""
     def answer(name: str, df: DataFrame, column: str) -> DataFrame:
         return df.select(F.lit(name).alias("analysis"), F.col(column).cast("string").alias("answer"))
 
-    # A global aggregate always gives one row: the top state, or NULL when
-    # the NULL group wins or there is no female person at all.
-    a3 = analyses.top_female_licence_state(p).agg(F.first("DRVR_LIC_STATE_ID").alias("state"))
-    rows = [
-        answer("A1", analyses.male_fatality_count(p), "persons"),
-        answer("A2", analyses.two_wheeler_count(u), "units"),
-        answer("A3", a3, "state"),
-        answer("A4", analyses.casualty_make_band_list(u), "makes"),
-        answer("A5", u.sparkSession.createDataFrame([(None,)], "answer string"), "answer"),
-        answer("A6", analyses.alcohol_zip_list(u, p), "zips"),
-        answer("A7", analyses.insured_severe_crash_count(u, d), "crashes"),
-        answer("A8", analyses.speeding_make_list(c, p, u), "makes"),
+    def rows(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n"))
+
+    a1, a2, a3, a4 = stored["A1"], stored["A2"], stored["A3"], stored["A4"]
+    a6, a7, a8 = stored["A6"], stored["A7"], stored["A8"]
+    top_state = top_k(a3, desc_then_key("count", "DRVR_LIC_STATE_ID"), 1).agg(
+        F.first("DRVR_LIC_STATE_ID").alias("state"))
+    parts = [
+        answer("A1", rows(a1), "n"),
+        answer("A2", rows(a2), "n"),
+        answer("A3", top_state, "state"),
+        answer("A4", joined_values(a4, "VEH_MAKE_ID", desc_then_key("TOT_CASUALTIES", "VEH_MAKE_ID"),
+                                   ", ", "makes"), "makes"),
+        answer("A5", a1.sparkSession.createDataFrame([(None,)], "answer string"), "answer"),
+        answer("A6", joined_values(a6, "DRVR_ZIP", desc_then_key("count", "DRVR_ZIP"), ",", "zips"), "zips"),
+        answer("A7", a7.agg(F.count_distinct("CRASH_ID").alias("n")), "n"),
+        answer("A8", joined_values(a8, "VEH_MAKE_ID", desc_then_key("count", "VEH_MAKE_ID"),
+                                   ", ", "makes"), "makes"),
     ]
-    return reduce(lambda a, b: a.unionByName(b), rows)
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def run_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[str, str],
@@ -78,8 +84,8 @@ def run_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[str, s
     """Cleans the six tables, stores each analysis table, returns the headlines.
 
     ``outputs`` maps A1..A8 to output folders; each is replaced by this run.
-    The returned headlines read the staged clean tables, so they are
-    consistent with the stored tables and cheap to compute again.
+    The returned headlines are computed from the stored tables, read back
+    with their declared schemas.
     """
     missing = [a for a in ANALYSIS_NAMES if a not in outputs]
     if missing:
@@ -91,4 +97,6 @@ def run_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[str, s
                   for name, detail in details.items()]
         for done in writes:
             done.result()
-    return report_headlines(clean)
+    stored = {name: read_result(spark, outputs[name], fmt, detail.schema)
+              for name, detail in details.items()}
+    return stored_headlines(stored)
