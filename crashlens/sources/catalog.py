@@ -140,7 +140,14 @@ def source_signatures(spark: SparkSession, paths: Mapping[str, str]) -> dict[str
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                  .load(list(paths.values())).select("path", "length", "modificationTime"))
     except AnalysisException:
-        return {name: source_signature(spark, path) for name, path in paths.items()}
+        # Some table is missing: sign the others one by one.
+        signatures = {}
+        for name, path in paths.items():
+            try:
+                signatures[name] = source_signature(spark, path)
+            except AnalysisException:
+                continue
+        return signatures
     measures = []
     for i, path in enumerate(paths.values()):
         stem = path.rstrip("/")
@@ -161,17 +168,16 @@ def source_signatures(spark: SparkSession, paths: Mapping[str, str]) -> dict[str
 def layer_prefix(spark: SparkSession, source: str, signature: str) -> str:
     """Folder-name prefix of the clean layers of ``source`` at one signature."""
     name = os.path.basename(source.rstrip("/")).replace(".", "_")
-    return os.path.join(work_dir(spark), "clean_layer", f"{name}-{signature}")
+    return os.path.join(work_dir(spark), "clean_layer", name, signature)
 
 
 def published_layers(spark: SparkSession, prefixes: Mapping[str, str]) -> dict[str, str]:
     """For each prefix with a completed clean layer, the folder of its first one (one Spark job)."""
     if not prefixes:
         return {}
-    base = os.path.dirname(next(iter(prefixes.values())))
-    names = ",".join(os.path.basename(p) for p in prefixes.values())
+    patterns = ",".join(f"{p}-*.published" for p in prefixes.values())
     try:
-        markers = spark.read.text(f"{base}/{{{names}}}-*.published").collect()
+        markers = spark.read.text(f"{{{patterns}}}").collect()
     except AnalysisException:
         return {}
     found: dict[str, str] = {}

@@ -194,3 +194,12 @@ def test_global_numbering_is_consecutive_across_ranges(spark):
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert [(r["k"], r["v"]) for r in numbered] == expected
     assert [r["rank"] for r in numbered] == list(range(1, 201))
+
+
+def test_catalog_with_a_missing_table_still_cleans_the_others(spark, small, scratch):
+    import os
+
+    paths = {"units": os.path.join(small, "crash_units.parquet"),
+             "persons": os.path.join(scratch, "not_delivered.parquet")}
+    tables = CrashTables(spark, paths=paths)
+    assert tables.clean("units").count() == CrashTables(spark, small, stage_clean=False).clean("units").count()
