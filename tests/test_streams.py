@@ -68,3 +68,22 @@ def test_archive_ingest_stream_equals_batch_merge(spark, odd, scratch):
     merged = deliveries.merged_units(spark, batch_target)
     assert streamed.count() == merged.count() == again.count()
     assert _same(streamed, merged)
+
+
+def test_running_totals_resume_after_a_stop(spark, small, scratch):
+    tables = CrashTables(spark, small)
+    staged = os.path.join(scratch, "staged")
+    files = _split(spark, tables.path("units"), staged, 4)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    for f in files[:1]:
+        shutil.copy(f, source)
+    result, checkpoint = os.path.join(scratch, "totals"), os.path.join(scratch, "ckpt")
+    make_casualties_stream(spark, source, result, checkpoint, files_per_batch=1)
+    for f in files[1:]:
+        shutil.copy(f, source)
+    totals = make_casualties_stream(spark, source, result, checkpoint, files_per_batch=1)
+    assert _same(totals, make_casualties(tables.clean("units"), missing_as_zero=True))
+    # Running again with nothing new keeps the same totals.
+    again = make_casualties_stream(spark, source, result, checkpoint, files_per_batch=1)
+    assert _same(again, totals)
