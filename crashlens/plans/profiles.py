@@ -32,21 +32,21 @@ def dedup_audit_report(tables: dict[str, DataFrame | tuple[DataFrame, DataFrame]
     """Per table: raw_rows, clean_rows and repeated_rows.
 
     ``tables`` maps table names to a raw table, or to ``(raw, clean)`` when the
-    clean table already exists; then both counts are plain row counts, which
-    Parquet answers from file footers.
+    clean table already exists; then both counts are plain row counts (Parquet
+    answers them from file footers), gathered for all tables in one union
+    each and matched by table name.
     """
-    reports = []
-    for name, entry in tables.items():
-        if isinstance(entry, tuple):
-            raw, clean = entry
-            clean_rows = clean.agg(F.count(F.lit(1)).cast("bigint")).scalar()
-            counts = raw.agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows")).select(
-                "raw_rows", clean_rows.alias("clean_rows"))
-            report = counts.select("raw_rows", "clean_rows",
-                                   (F.col("raw_rows") - F.col("clean_rows")).alias("repeated_rows"))
-        else:
-            report = dedup_audit(entry)
-        reports.append(report.select(F.lit(name).alias("table_name"), "*"))
+    staged = {name: entry for name, entry in tables.items() if isinstance(entry, tuple)}
+    reports = [dedup_audit(entry).select(F.lit(name).alias("table_name"), "*")
+               for name, entry in tables.items() if not isinstance(entry, tuple)]
+    if staged:
+        def counts(pick: int, column: str) -> DataFrame:
+            return _union([pair[pick].agg(F.count(F.lit(1)).cast("bigint").alias(column))
+                           .select(F.lit(name).alias("table_name"), column)
+                           for name, pair in staged.items()])
+        both = counts(0, "raw_rows").join(counts(1, "clean_rows"), "table_name")
+        reports.append(both.select("table_name", "raw_rows", "clean_rows",
+                                   (F.col("raw_rows") - F.col("clean_rows")).alias("repeated_rows")))
     return _union(reports)
 
 
