@@ -175,9 +175,14 @@ def published_layers(spark: SparkSession, prefixes: Mapping[str, str]) -> dict[s
     """For each prefix with a completed clean layer, the folder of its first one (one Spark job)."""
     if not prefixes:
         return {}
-    patterns = ",".join(f"{p}-*.published" for p in prefixes.values())
+    # Braces may only group names within one path component, so the folder
+    # and signature parts are grouped separately; the few combinations that
+    # name no real layer simply match nothing.
+    base = os.path.dirname(os.path.dirname(next(iter(prefixes.values()))))
+    folders = ",".join(sorted({os.path.basename(os.path.dirname(p)) for p in prefixes.values()}))
+    signatures = ",".join(sorted({os.path.basename(p) for p in prefixes.values()}))
     try:
-        markers = spark.read.text(f"{{{patterns}}}").collect()
+        markers = spark.read.text(f"{base}/{{{folders}}}/{{{signatures}}}-*.published").collect()
     except AnalysisException:
         return {}
     found: dict[str, str] = {}
