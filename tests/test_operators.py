@@ -203,3 +203,15 @@ def test_catalog_with_a_missing_table_still_cleans_the_others(spark, small, scra
              "persons": os.path.join(scratch, "not_delivered.parquet")}
     tables = CrashTables(spark, paths=paths)
     assert tables.clean("units").count() == CrashTables(spark, small, stage_clean=False).clean("units").count()
+
+
+def test_published_layers_are_found_in_one_lookup(spark, small):
+    from crashlens.sources.catalog import layer_prefix, published_layers, source_signatures
+
+    tables = CrashTables(spark, small, names=["units", "damages"])
+    tables.clean("units")
+    tables.clean("damages")
+    signatures = source_signatures(spark, tables.paths)
+    prefixes = {n: layer_prefix(spark, p, signatures[n]) for n, p in tables.paths.items()}
+    found = published_layers(spark, prefixes)
+    assert set(found) == set(prefixes.values())
