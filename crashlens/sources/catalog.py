@@ -18,6 +18,7 @@ clean layer.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Mapping
@@ -81,8 +82,7 @@ class CrashTables:
             return dedup_rows(self.raw(name))
         if name not in self._clean:
             if self._signatures is None:
-                self._signatures = source_signatures(self.spark, self.paths)
-                self._layers = published_layers(self.spark, self._prefixes())
+                self._signatures, self._layers = signatures_and_layers(self.spark, self.paths)
             prefix = self._prefixes()[name]
             if prefix in self._layers:
                 self._clean[name] = self.spark.read.parquet(self._layers[prefix])
@@ -165,10 +165,61 @@ def source_signatures(spark: SparkSession, paths: Mapping[str, str]) -> dict[str
     }
 
 
+def layer_folder(spark: SparkSession, source: str) -> str:
+    """The folder holding every clean layer of one source location."""
+    name = os.path.basename(source.rstrip("/")).replace(".", "_")
+    place = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return os.path.join(work_dir(spark), "clean_layer", f"{name}-{place}")
+
+
 def layer_prefix(spark: SparkSession, source: str, signature: str) -> str:
     """Folder-name prefix of the clean layers of ``source`` at one signature."""
-    name = os.path.basename(source.rstrip("/")).replace(".", "_")
-    return os.path.join(work_dir(spark), "clean_layer", name, signature)
+    return os.path.join(layer_folder(spark, source), signature)
+
+
+def signatures_and_layers(spark: SparkSession,
+                          paths: Mapping[str, str]) -> tuple[dict[str, str], dict[str, str]]:
+    """``source_signatures`` and the published clean layers of the sources, in one Spark job.
+
+    Each source's layers live in a folder named from its location, so their
+    markers are known before the signatures are; the file summary and the
+    markers are read as one union and matched here.
+    """
+    try:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(list(paths.values())).select("path", "length", "modificationTime"))
+    except AnalysisException:
+        signatures = source_signatures(spark, paths)
+        prefixes = {n: layer_prefix(spark, paths[n], sig) for n, sig in signatures.items()}
+        return signatures, published_layers(spark, prefixes)
+    measures = []
+    for i, path in enumerate(paths.values()):
+        stem = path.rstrip("/")
+        mine = F.col("path").endswith(stem) | F.col("path").contains(stem + "/")
+        measures += [
+            F.count_if(mine).cast("string").alias(f"n{i}"),
+            F.sum(F.when(mine, F.col("length"))).cast("string").alias(f"size{i}"),
+            F.max(F.when(mine, F.col("modificationTime"))).cast("string").alias(f"latest{i}"),
+            F.bit_xor(F.when(mine, F.xxhash64("path"))).cast("string").alias(f"names{i}"),
+        ]
+    summary = files.agg(*measures).select(F.lit("files").alias("kind"), F.to_json(F.struct("*")).alias("value"))
+    folders = [layer_folder(spark, p) for p in paths.values()]
+    base = os.path.dirname(folders[0])
+    names = ",".join(sorted({os.path.basename(f) for f in folders}))
+    try:
+        markers = spark.read.text(f"{base}/{{{names}}}/*.published").select(F.lit("marker").alias("kind"), "value")
+        rows = summary.unionByName(markers).collect()
+    except AnalysisException:
+        rows = summary.collect()
+    row = json.loads(next(r["value"] for r in rows if r["kind"] == "files"))
+    signatures = {
+        name: _digest(path, {k: row.get(f"{k}{i}") for k in ("n", "size", "latest", "names")})
+        for i, (name, path) in enumerate(paths.items()) if row.get(f"n{i}") not in (None, "0")
+    }
+    layers: dict[str, str] = {}
+    for folder in sorted(r["value"] for r in rows if r["kind"] == "marker"):
+        layers.setdefault(folder.rsplit("-", 1)[0], folder)
+    return signatures, layers
 
 
 def published_layers(spark: SparkSession, prefixes: Mapping[str, str]) -> dict[str, str]:
