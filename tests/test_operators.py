@@ -215,3 +215,13 @@ def test_published_layers_are_found_in_one_lookup(spark, small):
     prefixes = {n: layer_prefix(spark, p, signatures[n]) for n, p in tables.paths.items()}
     found = published_layers(spark, prefixes)
     assert set(found) == set(prefixes.values())
+
+
+def test_catalog_tables_are_queryable_by_name(spark, small):
+    from crashlens.sources.catalog import register_views
+
+    tables = CrashTables(spark, small, names=["units", "damages"])
+    views = register_views(tables, clean=True, prefix="clean_")
+    assert views == ["clean_units", "clean_damages"]
+    count = spark.sql("SELECT count(*) AS n FROM clean_units").first()["n"]
+    assert count == tables.clean("units").count()
