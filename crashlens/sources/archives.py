@@ -190,29 +190,34 @@ _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+_TYPE_NAMES = ["string", "int", "bigint", "double", "string"]
+
+
 def infer_column_types(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per column, the narrowest of int, bigint, double and string that holds every non-empty value.
 
-    One aggregation over all rows: per column it counts the non-empty values
-    that do not fit each type. Numbers must not carry surrounding spaces.
+    Each value gets the rank of the narrowest type that holds it (0 empty,
+    1 int, 2 bigint, 3 double, 4 string); a column's type is its largest rank,
+    since every int is also a bigint and every bigint a decimal number. The
+    values are unpivoted to (column, value) so one small expression ranks
+    them all, and the maximum per column is combined on the map side.
+    Numbers must not carry surrounding spaces.
     """
-    measures = []
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        present = v.isNotNull() & (v != "")
-        is_int = v.rlike(_INT)
-        measures += [
-            F.count_if(present).alias(f"_n{i}"),
-            F.count_if(present & ~(is_int & v.try_cast("int").isNotNull())).alias(f"_i{i}"),
-            F.count_if(present & ~(is_int & v.try_cast("bigint").isNotNull())).alias(f"_l{i}"),
-            F.count_if(present & ~(v.rlike(_DECIMAL) & v.try_cast("double").isNotNull())).alias(f"_d{i}"),
-        ]
-    entries = []
-    for i, c in enumerate(columns):
-        kind = (F.when(F.col(f"_n{i}") == 0, "string")
-                .when(F.col(f"_i{i}") == 0, "int")
-                .when(F.col(f"_l{i}") == 0, "bigint")
-                .when(F.col(f"_d{i}") == 0, "double")
-                .otherwise("string"))
-        entries.append(F.struct(F.lit(c).alias("column_name"), kind.alias("inferred_type")))
-    return rows.agg(*measures).select(F.inline(F.array(*entries)))
+    values = rows.select(*columns).unpivot([], columns, "column_name", "value")
+    v = F.col("value")
+    whole = v.rlike(_INT)
+    rank = (F.when(v.isNull() | (v == ""), 0)
+            .when(whole & v.try_cast("int").isNotNull(), 1)
+            .when(whole & v.try_cast("bigint").isNotNull(), 2)
+            .when(v.rlike(_DECIMAL) & v.try_cast("double").isNotNull(), 3)
+            .otherwise(4))
+    widest = values.groupBy("column_name").agg(F.max(rank).alias("_rank"))
+    # Every column gets a row, also when no line held a value for it; the
+    # column list is as long as the header, so it is broadcast.
+    listed = rows.sparkSession.createDataFrame(
+        [(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
+    names = F.array(*[F.lit(n) for n in _TYPE_NAMES])
+    return (F.broadcast(listed).join(widest, "column_name", "left")
+            .orderBy("_pos")
+            .select("column_name",
+                    F.element_at(names, F.coalesce(F.col("_rank"), F.lit(0)) + 1).alias("inferred_type")))

@@ -131,3 +131,11 @@ def test_fingerprint_matches_are_verified_column_by_column(spark, small):
     assert deliveries._not_yet_stored(fresh, fresh).count() == 0
     half = fresh.orderBy("CRASH_ID", "UNIT_NBR").limit(10)
     assert deliveries._not_yet_stored(fresh, half).count() == 20
+
+
+def test_schema_inference_without_good_lines_lists_every_column_as_text(spark, archives):
+    from crashlens.sources.archives import infer_column_types
+
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in UNIT_COLUMNS))
+    types = [tuple(r) for r in infer_column_types(empty, UNIT_COLUMNS).collect()]
+    assert types == [(c, "string") for c in UNIT_COLUMNS]
