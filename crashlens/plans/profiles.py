@@ -78,26 +78,28 @@ def default_grains() -> dict[str, list[str]]:
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULL rows, 'NA' rows and blank (empty or white-space) rows.
 
-    One aggregation per table. Non-text columns have 'NA' and blank counts 0.
+    Each table's values are unpivoted to (column, value) and counted per
+    column in one aggregation, combined on the map side; one small expression
+    serves every column. Non-text columns have 'NA' and blank counts 0.
     """
     profiles = []
     for name, df in tables.items():
-        measures = [F.count(F.lit(1)).cast("bigint").alias("_rows")]
-        entries = []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(field.name)
-            measures.append(F.count_if(c.isNull()).cast("bigint").alias(f"_null{i}"))
-            if isinstance(field.dataType, T.StringType):
-                measures.append(F.count_if(c == "NA").cast("bigint").alias(f"_na{i}"))
-                measures.append(F.count_if(c.rlike(r"^\s*$")).cast("bigint").alias(f"_blank{i}"))
-                na, blank = F.col(f"_na{i}"), F.col(f"_blank{i}")
-            else:
-                na = blank = F.lit(0).cast("bigint")
-            entries.append(F.struct(
-                F.lit(field.name).alias("column_name"), F.col("_rows").alias("rows"),
-                F.col(f"_null{i}").alias("null_rows"), na.alias("na_rows"), blank.alias("blank_rows")))
-        profiles.append(df.agg(*measures)
-                        .select(F.lit(name).alias("table_name"), F.inline(F.array(*entries))))
+        text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        values = df.select(*[F.col(f.name).cast("string") for f in df.schema.fields]).unpivot(
+            [], df.columns, "column_name", "value")
+        v, is_text = F.col("value"), F.col("column_name").isin(text)
+        counts = values.groupBy("column_name").agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.count_if(v.isNull()).cast("bigint").alias("null_rows"),
+            F.count_if(is_text & (v == "NA")).cast("bigint").alias("na_rows"),
+            F.count_if(is_text & v.rlike(r"^\s*$")).cast("bigint").alias("blank_rows"))
+        # Every column gets a row, also for an empty table; the list is as long as the schema.
+        listed = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        zero = F.lit(0).cast("bigint")
+        profiles.append(
+            F.broadcast(listed).join(counts, "column_name", "left").select(
+                F.lit(name).alias("table_name"), "column_name",
+                *[F.coalesce(c, zero).alias(c) for c in ["rows", "null_rows", "na_rows", "blank_rows"]]))
     return _union(profiles)
 
 

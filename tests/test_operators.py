@@ -225,3 +225,11 @@ def test_catalog_tables_are_queryable_by_name(spark, small):
     assert views == ["clean_units", "clean_damages"]
     count = spark.sql("SELECT count(*) AS n FROM clean_units").first()["n"]
     assert count == tables.clean("units").count()
+
+
+def test_null_profile_lists_columns_of_an_empty_table(spark):
+    from crashlens.plans.profiles import column_null_profile
+
+    empty = spark.createDataFrame([], "CRASH_ID bigint, CHARGE string")
+    rows = sorted(tuple(r) for r in column_null_profile({"crash_charges": empty}).collect())
+    assert rows == [("crash_charges", "CHARGE", 0, 0, 0, 0), ("crash_charges", "CRASH_ID", 0, 0, 0, 0)]
