@@ -138,8 +138,7 @@ def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFra
         [(kept_units, ["VEH_BODY_STYL_ID"]), (kept_persons, ["PRSN_ETHNICITY_ID"])],
         on=["CRASH_ID"], name="count")
     best = top_per_group(pairs, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count")
-    return (best.orderBy(F.desc("count"), F.asc("VEH_BODY_STYL_ID"))
-            .select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"))
+    return best.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
 
 
 # --- Analysis 6: ZIP codes of alcohol-related crash pairs ------------------------------

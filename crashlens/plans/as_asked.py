@@ -63,8 +63,7 @@ def body_style_ethnicity_unit_level(persons: DataFrame, units: DataFrame) -> Dat
     pairs = joined_row_counts(
         [(kept_units, ["VEH_BODY_STYL_ID"]), (kept_persons, ["PRSN_ETHNICITY_ID"])],
         on=UNIT_KEY, name="count")
-    return (top_per_group(pairs, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count")
-            .orderBy(F.desc("count"), F.asc("VEH_BODY_STYL_ID")))
+    return top_per_group(pairs, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count")
 
 
 ALL_FACTORS = ["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID"]
