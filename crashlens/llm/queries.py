@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.exact_dedup import group_equal_texts
+from crashlens.llm.line_frequency import judge_documents
+from crashlens.llm.mixing import mix_sources
+from crashlens.llm.packing import pack_documents
 from crashlens.llm.secrets import find_secrets
 from crashlens.llm.sharding import shard_documents
 
@@ -39,3 +44,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_documents(_documents(spark, folder), shards=24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return judge_documents(_documents(spark, folder))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a weighted mix of the sources."""
+    return mix_sources(_documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "repeats")
+
+
+def word_tokenizer() -> str:
+    """The tokenizer that packs documents, in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens."""
+    return pack_documents(_documents(spark, folder), word_tokenizer(), capacity=2048)
