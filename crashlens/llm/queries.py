@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.chat import rotate_perspectives
 from crashlens.llm.exact_dedup import group_equal_texts
+from crashlens.llm.language import fit_dictionaries, identify_language
 from crashlens.llm.line_frequency import judge_documents
 from crashlens.llm.mixing import mix_sources
+from crashlens.llm.ngram_join import near_duplicates
 from crashlens.llm.packing import pack_documents
 from crashlens.llm.secrets import find_secrets
 from crashlens.llm.sharding import shard_documents
@@ -19,6 +22,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the strong kinds, their digest and all places found."""
     found = find_secrets(_documents(spark, folder))
@@ -64,3 +72,20 @@ def word_tokenizer() -> str:
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens."""
     return pack_documents(_documents(spark, folder), word_tokenizer(), capacity=2048)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them."""
+    docs, held_out = _documents(spark, folder), _held_out(5, 0)
+    found = identify_language(docs, fit_dictionaries(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training examples, one from each speaker's view."""
+    return rotate_perspectives(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word n-grams, 80% or more in common."""
+    return near_duplicates(_documents(spark, folder), words=5, percent=80)
