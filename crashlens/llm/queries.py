@@ -11,6 +11,7 @@ from crashlens.llm.chat import rotate_perspectives
 from crashlens.llm.exact_dedup import group_equal_texts
 from crashlens.llm.language import fit_dictionaries, identify_language
 from crashlens.llm.line_frequency import judge_documents
+from crashlens.llm.maxent import score_texts
 from crashlens.llm.mixing import mix_sources
 from crashlens.llm.ngram_join import near_duplicates
 from crashlens.llm.packing import pack_documents
@@ -89,3 +90,10 @@ def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates: five-word n-grams, 80% or more in common."""
     return near_duplicates(_documents(spark, folder), words=5, percent=80)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model of six sevenths of them."""
+    docs, held_out = _documents(spark, folder), _held_out(7, 2)
+    found = score_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
