@@ -7,13 +7,14 @@ links make classes. The join finds every link without comparing all pairs:
   are in the corpus, two similar sets must share one among the first few. Only
   those are joined. Rarity comes from a sketch of fixed size over all
   documents; its errors only change the order, which stays the same for all.
-* Length and positional filters drop documents that can't reach the threshold
-  with any other document that has the n-gram.
-* What is left are short lists of documents that share a rare n-gram. Many
-  lists have the same members and are looked at once. Inside a list a suffix
-  filter compares how sets spread over ranges of hashes before a pair is
-  verified on the whole sets; pairs that are linked already through others are
-  skipped, so a large group of near copies costs about one comparison each.
+* Length and positional filters drop pairs that can't reach the threshold given
+  their sizes and where in the prefix the shared n-gram stands.
+* A suffix filter compares how the sets spread over ranges of hashes, a few
+  bytes each. Only pairs that pass are verified, once, on the whole sets.
+* N-grams shared by more than ``FEW`` documents give lists instead of pairs.
+  Lists with the same members are looked at once, and pairs in them that are
+  linked already through others are skipped, so a large group of near copies
+  costs about one comparison each.
 
 Equal sets are one set from the start. Lists longer than ``BLOCK`` are compared
 block by block, so no task holds more than two blocks of sets.
@@ -40,6 +41,8 @@ WIDTH = 6  # bytes of a hash
 SKETCH = 1 << 20
 SKETCH_PARTS = 16
 BLOCK = 4096
+FEW = 16
+SPREAD = 128
 FILTER_BITS = 1 << 24
 BITMAP = 1 << 15
 ENTRIES_PER_BUCKET = 500_000
@@ -77,12 +80,17 @@ def least_overlap(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """How many hashes lie in each of equal ranges. Large counts are cut, which can only bring two sets nearer."""
+    return np.minimum(np.bincount((hashes >> np.uint64(41)).astype(np.int64), minlength=SPREAD), 255).astype(np.uint8)
+
+
 def _read_sets(words: int):
     """Sets of documents; texts of one set send it once per task. Then the task's counts for the sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = np.zeros(SKETCH, np.uint32), set()
         for batch in batches:
-            sizes, keys, sets = [], [], []
+            sizes, keys, sets, spreads = [], [], [], []
             for text in batch.column("text"):
                 own = shingles(text.as_py() or "", words)
                 data = _pack(own)
@@ -94,15 +102,18 @@ def _read_sets(words: int):
                 sizes.append(len(own))
                 keys.append(key if len(own) else None)
                 sets.append(data if new else None)
+                spreads.append(_spread(own).tobytes() if new else None)
             none = pa.nulls(len(sizes), pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                                              pa.array(sets, pa.binary()), none], ["id", "size", "key", "data", "part"])
+                                              pa.array(sets, pa.binary()), pa.array(spreads, pa.binary()), none],
+                                             ["id", "size", "key", "data", "spread", "part"])
             kind = batch.column("id").type
         if seen:
             parts = [x.tobytes() for x in np.split(counts, SKETCH_PARTS)]
             none = pa.nulls(SKETCH_PARTS, pa.int64())
             yield pa.RecordBatch.from_arrays([pa.nulls(SKETCH_PARTS, kind), none, none, pa.array(parts, pa.binary()),
-                                              pa.array(range(SKETCH_PARTS), pa.int32())], ["id", "size", "key", "data", "part"])
+                                              pa.nulls(SKETCH_PARTS, pa.binary()), pa.array(range(SKETCH_PARTS), pa.int32())],
+                                             ["id", "size", "key", "data", "spread", "part"])
     return run
 
 
@@ -149,32 +160,48 @@ def _prefixes(shared, buckets: int, percent: int):
     return run
 
 
-def _partners(own: np.ndarray, percent: int) -> np.ndarray:
-    """Which entries of one n-gram can be similar to another one by length and position."""
-    size, rest = own["size"].astype(np.int64), own["size"] - own["at"]
-    if len(own) > 64:
-        return np.ones(len(own), bool)
-    a, b = size[:, None], size[None, :]
-    fits = (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (
-        np.minimum(rest[:, None], rest[None, :]) >= least_overlap(a, b, percent))
-    np.fill_diagonal(fits, False)
-    return fits.any(1)
+def _fit(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of entries of one n-gram can be similar by length and position."""
+    x, y = a["size"].astype(np.int64), b["size"].astype(np.int64)
+    return (100 * np.minimum(x, y) >= percent * np.maximum(x, y)) & (
+        np.minimum(x - a["at"], y - b["at"]) >= least_overlap(x, y, percent))
 
 
 def _lists(percent: int):
-    """Members of every n-gram that two or more sets have in their prefix; each list of members once."""
+    """Candidates: pairs of sets that share an n-gram of their prefixes, and all members where it is shared by many."""
     def run(group: pa.Table) -> pa.Table:
         entries = np.concatenate([np.frombuffer(x.as_buffer(), ENTRY) for x in group.column("entries")])
         entries = entries[np.lexsort((entries["key"], entries["hash"]))]
-        new = np.r_[True, (entries["hash"][1:] != entries["hash"][:-1]) | (entries["key"][1:] != entries["key"][:-1])]
-        entries = entries[new]  # equal sets of several tasks
+        other = entries["hash"][1:] != entries["hash"][:-1]
+        entries = entries[np.r_[True, other | (entries["key"][1:] != entries["key"][:-1])]]  # equal sets of several tasks
         starts = np.flatnonzero(np.r_[True, entries["hash"][1:] != entries["hash"][:-1]])
-        ends, found = np.r_[starts[1:], len(entries)], {}
-        for start, end in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist(), strict=True):
-            members = entries["key"][start:end][_partners(entries[start:end], percent)]
-            if len(members):
-                found[xxhash.xxh3_64_intdigest(members.tobytes()) - (1 << 63)] = members
-        return pa.table({"list": pa.array(found, pa.int64()), "members": pa.array(found.values(), pa.list_(pa.int64()))})
+        counts = np.diff(np.r_[starts, len(entries)])
+        pairs, lists = [], {}
+        for count in np.unique(counts[counts > 1]).tolist():
+            first = starts[counts == count]
+            if count <= FEW:
+                for i, j in zip(*np.triu_indices(count, 1), strict=True):
+                    a, b = entries[first + i], entries[first + j]
+                    fit = _fit(a, b, percent)
+                    pairs.append(np.stack([a["key"][fit], b["key"][fit]], 1))
+            else:
+                members = (entries["key"][at:at + count] for at in first)
+                lists.update((x.tobytes(), x) for x in members)
+        found = [*(np.unique(np.concatenate(pairs), axis=0) if pairs else []), *lists.values()]
+        names = [xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63) for x in found]
+        return pa.table({"list": pa.array(names, pa.int64()), "members": pa.array(found, pa.list_(pa.int64()))})
+    return run
+
+
+def _similar_spread(percent: int):
+    """Keeps pairs whose sets spread alike: the suffix filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, SPREAD).astype(np.int16)
+                    for x in ("spread_a", "spread_b"))
+            x, y = batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy()
+            near = np.abs(a - b).sum(1) <= x + y - 2 * least_overlap(x, y, percent)
+            yield batch.select(["list", "members"]).filter(pa.array(near))
     return run
 
 
@@ -199,7 +226,7 @@ def link_sets(keys: list[int], sets: list[np.ndarray], percent: int) -> list[tup
     order = sorted(range(len(sets)), key=lambda k: (len(sets[k]), keys[k]))
     keys, sets = [keys[k] for k in order], [sets[k] for k in order]
     size, group, links = np.array([len(x) for x in sets]), np.arange(len(sets)), []
-    spread = np.stack([np.bincount((x >> np.uint64(44)).astype(np.int64), minlength=16) for x in sets])
+    spread = np.stack([_spread(x) for x in sets]).astype(np.int16)
     for k in range(1, len(sets)):
         first = np.searchsorted(100 * size[:k], percent * size[k])
         need = least_overlap(size[first:k], size[k], percent)
@@ -227,7 +254,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """One row per document: the id, ``n_shingles`` and ``component_id``, the smallest id its links reach."""
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     rows = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _read_sets(words), f"id {kind}, size long, key long, data binary, part int"), "near-duplicates")
+        _read_sets(words), f"id {kind}, size long, key long, data binary, spread binary, part int"), "near-duplicates")
     shared = spark.sparkContext.broadcast(_sketch(rows))
     sets = rows.where("part is null and data is not null").select("key", "data")
     total = rows.agg(F.sum(F.when(F.col("part").isNull() & F.col("data").isNotNull(), F.col("size")))).first()[0] or 0
@@ -235,8 +262,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     lists = materialize(sets.mapInArrow(_prefixes(shared, buckets, percent), "bucket long, entries binary").groupBy("bucket")
                         .applyInArrow(_lists(percent), "list long, members array<long>"), "near-duplicates")
+    lists = lists.dropDuplicates(["list"])
+    spreads = rows.where("spread is not null").select("key", "size", "spread").dropDuplicates(["key"])
+    pairs = lists.where(F.size("members") == 2).select("list", "members", F.col("members")[0].alias("a"), F.col("members")[1].alias("b"))
+    for side in "ab":
+        pairs = pairs.join(spreads.select(F.col("key").alias(side), F.col("size").alias(f"size_{side}"),
+                                          F.col("spread").alias(f"spread_{side}")), side)
+    near = pairs.mapInArrow(_similar_spread(percent), "list long, members array<long>")
     members = materialize(
-        lists.dropDuplicates(["list"]).select("list", F.size("members").alias("all"), F.posexplode("members").alias("at", "key"))
+        near.unionAll(lists.where(F.size("members") > 2)).select("list", F.size("members").alias("all"), F.posexplode("members").alias("at", "key"))
         .withColumn("block", F.floor(F.col("at") / BLOCK))
         # A list of several blocks is compared two blocks at a time.
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("all") - 1) / BLOCK))))
