@@ -10,14 +10,14 @@ links make classes. The join finds every link without comparing all pairs:
 * Length and positional filters drop pairs that can't reach the threshold given
   their sizes and where in the prefix the shared n-gram stands.
 * A suffix filter compares how the sets spread over ranges of hashes, a few
-  bytes each. Only pairs that pass are verified, once, on the whole sets.
-* N-grams shared by more than ``FEW`` documents give lists instead of pairs.
-  Lists with the same members are looked at once, and pairs in them that are
-  linked already through others are skipped, so a large group of near copies
-  costs about one comparison each.
+  bytes each. N-grams shared by more than ``FEW`` documents give lists instead
+  of pairs, which the filter turns into as few pairs as connect the same sets.
+* Sets that such candidates connect are brought together once and their pairs
+  verified. Pairs that are linked already through others are skipped, so a
+  large group of near copies costs about one comparison each.
 
-Equal sets are one set from the start. Lists longer than ``BLOCK`` are compared
-block by block, so no task holds more than two blocks of sets.
+Equal sets are one set from the start. Groups larger than ``BLOCK`` are
+compared block by block, so no task holds more than about two blocks of sets.
 
 Sets are of 48-bit hashes, enough to tell the n-grams of two documents apart.
 A missing or empty text has an empty set and is linked with nothing. A text
@@ -198,10 +198,10 @@ def _similar_spread(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, SPREAD).astype(np.int16)
-                    for x in ("spread_a", "spread_b"))
-            x, y = batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy()
+                    for x in ("spread_u", "spread_v"))
+            x, y = batch.column("size_u").to_numpy(), batch.column("size_v").to_numpy()
             near = np.abs(a - b).sum(1) <= x + y - 2 * least_overlap(x, y, percent)
-            yield batch.select(["list", "members"]).filter(pa.array(near))
+            yield batch.select(["u", "v"]).filter(pa.array(near))
     return run
 
 
@@ -221,34 +221,58 @@ def _involved(members: DataFrame, spark):
     return run
 
 
-def link_sets(keys: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which similar pairs connect; pairs connected already are not compared."""
-    order = sorted(range(len(sets)), key=lambda k: (len(sets[k]), keys[k]))
-    keys, sets = [keys[k] for k in order], [sets[k] for k in order]
-    size, group, links = np.array([len(x) for x in sets]), np.arange(len(sets)), []
-    spread = np.stack([_spread(x) for x in sets]).astype(np.int16)
-    for k in range(1, len(sets)):
-        first = np.searchsorted(100 * size[:k], percent * size[k])
+def connect(keys: list[int], size: np.ndarray, spread: np.ndarray, percent: int, same=None) -> list[tuple[int, int]]:
+    """Links that connect all sets which similar pairs connect; pairs connected already are not compared.
+
+    ``same(k, other)`` counts the n-grams that two sets share; without it, sets that may be similar count as such.
+    """
+    order = np.lexsort((keys, size))
+    size, spread, group, links = size[order], spread[order].astype(np.int16), np.arange(len(keys)), []
+    for k in range(1, len(keys)):
+        first = int(np.searchsorted(100 * size[:k], percent * size[k]))
         need = least_overlap(size[first:k], size[k], percent)
-        apart = np.abs(spread[first:k] - spread[k]).sum(1)
-        for other in (first + np.flatnonzero(apart <= size[first:k] + size[k] - 2 * need))[::-1]:
-            if group[other] != group[k]:
-                at = np.searchsorted(sets[k], sets[other])
-                both = np.count_nonzero(sets[k][np.minimum(at, size[k] - 1)] == sets[other])
-                if both >= need[other - first]:
-                    links.append((keys[k], keys[other]))
-                    group[group == group[k]] = group[other]
+        near = np.abs(spread[first:k] - spread[k]).sum(1) <= size[first:k] + size[k] - 2 * need
+        for other in (first + np.flatnonzero(near & (group[first:k] != group[k])))[::-1]:
+            if group[other] != group[k] and (not same or same(order[k], order[other]) >= need[other - first]):
+                links.append((keys[order[k]], keys[order[other]]))
+                group[group == group[k]] = group[other]
     return links
 
 
+def link_sets(keys: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """``connect`` on whole sets."""
+    def same(k: int, other: int) -> int:
+        at = np.searchsorted(sets[k], sets[other])
+        return np.count_nonzero(sets[k][np.minimum(at, len(sets[k]) - 1)] == sets[other])
+
+    return connect(keys, np.array([len(x) for x in sets]), np.stack([_spread(x) for x in sets]), percent, same)
+
+
+def _pairs(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"u": pa.array([x[0] for x in links], pa.int64()), "v": pa.array([x[1] for x in links], pa.int64())})
+
+
+def _candidates(percent: int):
+    def run(group: pa.Table) -> pa.Table:
+        spread = np.frombuffer(b"".join(group.column("spread").to_pylist()), np.uint8).reshape(-1, SPREAD)
+        return _pairs(connect(group.column("key").to_pylist(), group.column("size").to_numpy(), spread, percent))
+    return run
+
+
 def _links(percent: int):
     def run(group: pa.Table) -> pa.Table:
-        sets = [_unpack(x.as_buffer()) for x in group.column("data")]
-        links = link_sets(group.column("key").to_pylist(), sets, percent)
-        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+        return _pairs(link_sets(group.column("key").to_pylist(), [_unpack(x.as_buffer()) for x in group.column("data")], percent))
     return run
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Rows of ``group``, ``all`` (its size) and ``key``, once for every two blocks of the group to compare."""
+    blocks = F.ceil(F.col("all") / BLOCK)
+    return (members.withColumn("block", F.pmod(F.xxhash64("key"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: the id, ``n_shingles`` and ``component_id``, the smallest id its links reach."""
@@ -263,25 +287,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     lists = materialize(sets.mapInArrow(_prefixes(shared, buckets, percent), "bucket long, entries binary").groupBy("bucket")
                         .applyInArrow(_lists(percent), "list long, members array<long>"), "near-duplicates")
     lists = lists.dropDuplicates(["list"])
-    spreads = rows.where("spread is not null").select("key", "size", "spread").dropDuplicates(["key"])
-    pairs = lists.where(F.size("members") == 2).select("list", "members", F.col("members")[0].alias("a"), F.col("members")[1].alias("b"))
-    for side in "ab":
+    spreads = materialize(rows.where("spread is not null").select("key", "size", "spread").dropDuplicates(["key"]), "near-duplicates")
+    pairs = lists.where(F.size("members") == 2).select(F.col("members")[0].alias("u"), F.col("members")[1].alias("v"))
+    for side in "uv":
         pairs = pairs.join(spreads.select(F.col("key").alias(side), F.col("size").alias(f"size_{side}"),
                                           F.col("spread").alias(f"spread_{side}")), side)
-    near = pairs.mapInArrow(_similar_spread(percent), "list long, members array<long>")
-    members = materialize(
-        near.unionAll(lists.where(F.size("members") > 2)).select("list", F.size("members").alias("all"), F.posexplode("members").alias("at", "key"))
-        .withColumn("block", F.floor(F.col("at") / BLOCK))
-        # A list of several blocks is compared two blocks at a time.
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("all") - 1) / BLOCK))))
-        .select("list", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key"), "near-duplicates")
-    whole = sets.mapInArrow(_involved(members, spark), "key long, data binary").dropDuplicates(["key"])
-    links = members.join(whole, "key").groupBy("list", "low", "high").applyInArrow(_links(percent), "a long, b long").distinct()
+    many = _blocks(lists.where(F.size("members") > 2).select(
+        F.col("list").alias("group"), F.size("members").alias("all"), F.explode("members").alias("key")))
+    candidates = pairs.mapInArrow(_similar_spread(percent), "u long, v long").unionAll(
+        many.join(spreads, "key").groupBy("group", "low", "high").applyInArrow(_candidates(percent), "u long, v long"))
+
+    near = materialize(connected_components(candidates).select(F.col("component").alias("group"), F.col("node").alias("key")), "near-duplicates")
+    sizes = near.groupBy("group").agg(F.count(F.lit(1)).alias("all"))
+    whole = sets.mapInArrow(_involved(near, spark), "key long, data binary").dropDuplicates(["key"])
+    links = (_blocks(near.join(sizes, "group")).join(whole, "key").groupBy("group", "low", "high")
+             .applyInArrow(_links(percent), "u long, v long"))
 
     documents = rows.where("part is null").select("id", "size", "key")
-    first = materialize(documents.where("key is not null").groupBy("key").agg(F.min("id").alias("first")), "near-duplicates")
-    edges = links.join(first.select(F.col("key").alias("a"), F.col("first").alias("u")), "a").join(
-        first.select(F.col("key").alias("b"), F.col("first").alias("v")), "b").select("u", "v").where("u is not null and v is not null")
+    first = materialize(documents.where("key is not null").groupBy("key").agg(F.min("id").alias("first")).where("first is not null"), "near-duplicates")
+    edges = links.join(first.select(F.col("key").alias("u"), F.col("first").alias("a")), "u").join(
+        first.select(F.col("key").alias("v"), F.col("first").alias("b")), "v").select(F.col("a").alias("u"), F.col("b").alias("v"))
     classes = connected_components(edges)
     named = first.join(classes, first["first"] == classes["node"], "left").select(
         "key", F.coalesce("component", "first").alias("component"))
