@@ -29,7 +29,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest node of its neighbourhood."""
-    smallest = edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    # Stored first: a join with an aggregate on the same key can't be split where a node has very many edges.
+    smallest = materialize(edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "components")
     moved = (edges.where(F.col("v") > F.col("u")).join(smallest, "u")
              .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return _undirected(moved)
@@ -38,7 +39,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("v") < F.col("u"))
-    smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = materialize(smaller.groupBy("u").agg(F.min("v").alias("m")), "components")
     moved = smaller.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = smallest.select("u", F.col("m").alias("v"))
     return _undirected(moved.unionByName(centre))
@@ -55,19 +56,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return strays.unionByName(orphans).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: columns ``node`` and ``component`` (its smallest node).
 
     ``edges`` has columns ``u`` and ``v``; direction, repeats and self loops
     do not matter.
     """
     current = materialize(_undirected(edges.select("u", "v")), "components")
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-        current = materialize(_small_star(_large_star(current)), "components")
-        rounds += 1
+        current = materialize(_small_star(materialize(_large_star(current), "components")), "components")
     return current.groupBy(F.col("u").alias("node")).agg(
         F.least(F.col("u"), F.min("v")).alias("component"))
 
@@ -78,7 +75,7 @@ def star_edges(df: DataFrame, group: str, node: str) -> DataFrame:
     Groups with a single distinct node contribute no edge.
     """
     members = df.select(group, node).where(F.col(group).isNotNull()).distinct()
-    centres = members.groupBy(group).agg(F.min(node).alias("_centre"))
+    centres = materialize(members.groupBy(group).agg(F.min(node).alias("_centre")), "components")
     return (members.join(centres, group)
             .where(F.col(node) != F.col("_centre"))
             .select(F.col(node).alias("u"), F.col("_centre").alias("v")))
