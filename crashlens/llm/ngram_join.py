@@ -85,11 +85,16 @@ def _spread(hashes: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount((hashes >> np.uint64(41)).astype(np.int64), minlength=SPREAD), 255).astype(np.uint8)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that what a task makes of one stays small."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def _read_sets(words: int):
     """Sets of documents; texts of one set send it once per task. Then the task's counts for the sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = np.zeros(SKETCH, np.uint32), set()
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, keys, sets, spreads = [], [], [], []
             for text in batch.column("text"):
                 own = shingles(text.as_py() or "", words)
@@ -140,7 +145,7 @@ def _prefixes(shared, buckets: int, percent: int):
     """The first n-grams of every set, rare first, packed by bucket of their hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = shared.value
-        for batch in batches:
+        for batch in _slices(batches, 2000):
             found = []
             for key, data in zip(batch.column("key").to_pylist(), batch.column("data"), strict=True):
                 own = _unpack(data.as_buffer())
