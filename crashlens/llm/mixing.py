@@ -55,9 +55,9 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
         return counts.copy()
     taken = np.floor(counts * (budget / total) + random.random(len(sizes))).astype(np.int64).clip(0, counts)
     order, rest, room = random.permutation(len(sizes)), budget - int(sizes @ taken), 2 * int(sizes.max())
-    for k in order:  # back below the budget, then near enough to it
-        if rest < 0 and sizes[k]:
-            n = min(taken[k], -(rest // sizes[k]))
+    for k in order:  # back below the budget with room to choose, then near enough to it
+        if rest < room // 2 and sizes[k]:
+            n = min(taken[k], -((rest - room // 2) // sizes[k]))
             taken[k], rest = taken[k] - n, rest + n * sizes[k]
     for k in order:
         if rest > room and sizes[k]:
