@@ -45,6 +45,9 @@ NUMERIC = ["age", "model_year", "damage_level"]
 # Severity texts that say nothing about the outcome; such persons are scored, not learned from.
 UNKNOWN_SEVERITY = ["NA", "UNKNOWN"]
 
+#: Far above what the fits need, so that convergence ends them.
+MAX_ITERATIONS = 1000
+
 
 def _category(c: str):
     return F.coalesce(normal_text(c), F.lit("MISSING"))
@@ -98,25 +101,18 @@ def _split(examples: DataFrame, train_fraction: float, seed: int) -> DataFrame:
 
 def fatality_risk_model(persons: DataFrame, units: DataFrame, train_fraction: float = 0.8,
                         seed: int = 42) -> DataFrame:
-    """Killed probability of every person, from a class-weighted logistic regression.
+    """Killed probability of every person, from a logistic regression.
 
-    Deaths are rare, so killed examples are weighted by the ratio of survivors
-    to deaths in the training crashes. Returns the person key, the observed
+    Examples are not weighted, so that the mean score matches the share of persons killed. Returns the person key, the observed
     ``killed`` flag, whether the person's crash was used for training, and
     ``killed_probability``.
     """
     examples = _split(_with_filled_numbers(person_examples(persons, units)), train_fraction, seed)
     examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
     training = examples.where("in_training")
-    counts = training.agg(F.sum("killed").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    positives = max(int(counts["pos"] or 0), 1)
-    ratio = max((int(counts["n"] or 0) - positives) / positives, 1.0)
-    weighted = training.withColumn(
-        "weight", F.when(F.col("killed") == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
     model = Pipeline(stages=_feature_stages() + [
-        LogisticRegression(featuresCol="features", labelCol="killed", weightCol="weight",
-                           maxIter=40, tol=1e-4, regParam=0.001, elasticNetParam=0.0),
-    ]).fit(weighted)
+        LogisticRegression(featuresCol="features", labelCol="killed", maxIter=MAX_ITERATIONS, regParam=0.001, elasticNetParam=0.0),
+    ]).fit(training)
     scored = model.transform(examples).select(
         *PERSON_KEY, "killed", "in_training",
         vector_to_array("probability")[1].alias("killed_probability"))
@@ -146,7 +142,7 @@ def injury_severity_model(persons: DataFrame, units: DataFrame, train_fraction:
     labels = StringIndexer(inputCol="severity", outputCol="label").fit(training)
     model = Pipeline(stages=_feature_stages() + [
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=40, tol=1e-4, regParam=0.001),
+                           maxIter=MAX_ITERATIONS, regParam=0.001),
         IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels.labels),
     ]).fit(labels.transform(training))
     scored = model.transform(examples)
