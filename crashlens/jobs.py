@@ -362,15 +362,19 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, ARCHIVES_FILE + ".parquet"))
 
 
-def archive_units_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Unit rows of every well-formed line of every archive's units member."""
-    rows, _ = deliveries.archive_units_scan(_archives(spark, folder))
+def archive_units_scan(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Unit rows of every well-formed line of every archive's units member.
+
+    Malformed lines are kept in ``<store>/quarantined=true``; ``store`` is a
+    new folder, by default one under the session's work folder.
+    """
+    rows, _ = deliveries.archive_units_scan(_archives(spark, folder), store or fresh_folder(spark, "units_scan"))
     return rows
 
 
-def archive_persons_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Person rows of every well-formed line of every archive's person member."""
-    rows, _ = deliveries.archive_persons_scan(_archives(spark, folder))
+def archive_persons_scan(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Person rows of every well-formed line of every archive's person member, stored as units are."""
+    rows, _ = deliveries.archive_persons_scan(_archives(spark, folder), store or fresh_folder(spark, "persons_scan"))
     return rows
 
 
@@ -379,6 +383,11 @@ def archive_member_audit(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.archive_member_audit(_archives(spark, folder))
 
 
+def archive_delivery_history(spark: SparkSession, folder: str) -> DataFrame:
+    """New and already delivered unit rows of each archive, in order of arrival."""
+    return deliveries.archive_delivery_history(_archives(spark, folder))
+
+
 def archive_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Inferred type of each units column across all archives."""
     return deliveries.archive_schema_inference(_archives(spark, folder))

@@ -1,4 +1,4 @@
-"""Jobs over delivered extract archives: scanning, auditing, schema inference and merging.
+"""Jobs over delivered extract archives: scanning, auditing, schema inference, history and merging.
 
 Merging keeps a units table that holds every distinct unit row ever delivered
 exactly once. The table lives in one folder:
@@ -7,32 +7,30 @@ exactly once. The table lives in one folder:
     <target>/quarantine/batch=<b>/  malformed lines met by batch b
     <target>/applied/batch=<b>/     the sources batch b applied (the commit record)
 
-A batch writes its rows and quarantine first and its ``applied`` record last;
-readers only see batches that have a record. A batch that stopped part-way
-has no record, so its rows are ignored and the next run, which takes the same
-batch number, overwrites them. Rows are only ever appended.
-
-Every stored row carries two 64-bit fingerprints of its 37 columns (two
-differently seeded hashes, each also covering which columns are NULL). A new
-batch compares its rows with the table in two steps: rows whose fingerprints
-the table does not hold are new for certain, found by scanning only the two
-fingerprint columns of the table; only the few rows whose fingerprints match
-are compared column by column with the stored rows of the same fingerprints.
-So the table is never shuffled on all its columns, and the result stays exact
-however the hashes collide.
+A batch writes its rows and quarantine first and its ``applied`` record, a
+single file, last; readers only see batches that have a record. Every batch has
+a name of its own, so no run ever touches what another one wrote, whether that
+one finished or not. A batch applied again finds its archives recorded and adds
+nothing.
+
+Every stored row carries the SHA-256 digest of its 37 columns. A new batch
+looks up its rows by digest, so of the stored table only that column is read
+and shuffled, however many rows are delivered again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from crashlens.operators import dedup_rows
+from crashlens.operators.ranking import number_rows
 from crashlens.schemas import (
     ARCHIVE_PERSON_COLUMNS,
     PERSONS_MEMBER,
@@ -56,23 +54,68 @@ def units_lines(archives: DataFrame) -> DataFrame:
     return archive_lines(archives, members=[UNITS_MEMBER], layouts={UNITS_MEMBER: UNIT_COLUMNS})
 
 
-def archive_units_scan(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, quarantine): every well-formed units line as a typed unit row, and the rest."""
+def persons_lines(archives: DataFrame) -> DataFrame:
+    """Line rows of the person member of every archive, laid out as its seven columns."""
+    return archive_lines(archives, members=[PERSONS_MEMBER],
+                         layouts={PERSONS_MEMBER: ARCHIVE_PERSON_COLUMNS})
+
+
+def store_lines(lines: DataFrame, store: str) -> DataFrame:
+    """Writes decoded lines to the new folder ``store`` and reads them back.
+
+    The archives are opened once, for rows and quarantine alike. What gave no
+    row lies apart, in ``<store>/quarantined=true``.
+    """
+    lines.withColumn("quarantined", F.col("problem").isNotNull()).write.partitionBy("quarantined").parquet(store)
+    schema = T.StructType(lines.schema.fields + [T.StructField("quarantined", T.BooleanType())])
+    return lines.sparkSession.read.schema(schema).parquet(store)
+
+
+def archive_units_scan(archives: DataFrame, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine): every well-formed units line as a typed unit row, and the rest.
+
+    With ``store``, a new folder, both are kept there (see ``store_lines``).
+    """
     lines = units_lines(archives)
+    if store is not None:
+        lines = store_lines(lines, store)
     return member_rows(lines, UNITS_MEMBER, UNIT_COLUMNS), quarantined_lines(lines, UNITS_MEMBER)
 
 
-def archive_persons_scan(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, quarantine) for the person member of every archive."""
-    lines = archive_lines(archives, members=[PERSONS_MEMBER],
-                          layouts={PERSONS_MEMBER: ARCHIVE_PERSON_COLUMNS})
+def archive_persons_scan(archives: DataFrame, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) for the person member of every archive, as ``archive_units_scan`` gives them."""
+    lines = persons_lines(archives)
+    if store is not None:
+        lines = store_lines(lines, store)
     return (member_rows(lines, PERSONS_MEMBER, ARCHIVE_PERSON_COLUMNS),
             quarantined_lines(lines, PERSONS_MEMBER))
 
 
 def archive_member_audit(archives: DataFrame) -> DataFrame:
     """Per archive and CSV member: header fields, data lines, good rows and bad lines."""
-    return member_audit(archive_lines(archives))
+    return member_audit(archives)
+
+
+def archive_delivery_history(archives: DataFrame) -> DataFrame:
+    """Per archive, in order of arrival: distinct unit rows, how many were new and how many had come before.
+
+    A row is new in the first archive that holds it. Only its digest moves; a
+    row's window holds each archive once at most.
+    """
+    rows = member_rows(units_lines(archives), UNITS_MEMBER, UNIT_COLUMNS)
+    arrivals = archives.select("archive_name", "received_at")
+    held = (_with_digest(rows, "archive_name").select("archive_name", DIGEST).distinct()
+            .join(arrivals, "archive_name"))
+    arrival = F.struct("received_at", "archive_name")
+    first = F.min(arrival).over(Window.partitionBy(DIGEST))
+    counts = (held.select("archive_name", (first == arrival).alias("is_new"))
+              .groupBy("archive_name").agg(F.count(F.lit(1)).alias("unit_rows"),
+                                           F.count_if("is_new").alias("new_rows")))
+    ordered = number_rows(arrivals, [F.asc("received_at"), F.asc("archive_name")], name="position")
+    unit_rows, new_rows = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("unit_rows", "new_rows"))
+    return ordered.join(counts, "archive_name", "left").select(
+        "archive_name", "position", unit_rows.alias("unit_rows"), new_rows.alias("new_rows"),
+        (unit_rows - new_rows).alias("repeated_rows"))
 
 
 def archive_schema_inference(archives: DataFrame) -> DataFrame:
@@ -83,7 +126,7 @@ def archive_schema_inference(archives: DataFrame) -> DataFrame:
 
 # --- Incremental merge -----------------------------------------------------------------------
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
         return reader.parquet(path)
@@ -91,85 +134,61 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         return None
 
 
-def _committed_batches(spark: SparkSession, target: str, before: int | None) -> DataFrame | None:
-    applied = _read_or_none(spark, os.path.join(target, "applied"))
-    if applied is None:
-        return None
-    if before is not None:
-        applied = applied.where(F.col("batch") < before)
-    return applied
-
+DIGEST = "row_digest"
 
-FINGERPRINTS = ["_fp_a", "_fp_b"]
-
-# Layout of the stored rows: the 37 unit columns, the two fingerprints and the batch folder.
+# Layout of the stored rows: the 37 unit columns, their digest and the batch folder.
 STORED_SCHEMA = T.StructType(
-    UNIT_SCHEMA.fields
-    + [T.StructField(f, T.LongType(), True) for f in FINGERPRINTS]
-    + [T.StructField("batch", T.IntegerType(), True)])
+    UNIT_SCHEMA.fields + [T.StructField(DIGEST, T.BinaryType()), T.StructField("batch", T.StringType())])
+APPLIED_SCHEMA = "source string, received_at timestamp, batch string"
+
 
+def _with_digest(rows: DataFrame, *others: str) -> DataFrame:
+    """The unit columns (and ``others``) with a digest that two rows share only if all 37 columns agree.
 
-def _with_fingerprints(df: DataFrame) -> DataFrame:
-    columns = [F.col(c) for c in UNIT_COLUMNS]
-    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
-    return df.select(*UNIT_COLUMNS,
-                     F.xxhash64(nulls, *columns).alias("_fp_a"),
-                     F.xxhash64(F.lit("second"), nulls, *columns).alias("_fp_b"))
+    The JSON text that is hashed names each column and leaves out NULLs, so
+    no two different rows have the same text.
+    """
+    text = F.to_json(F.struct(*UNIT_COLUMNS))
+    return rows.select(*others, *UNIT_COLUMNS, F.unhex(F.sha2(text, 256)).alias(DIGEST))
 
 
-def _committed_rows(spark: SparkSession, target: str, before: int | None) -> DataFrame | None:
-    applied = _committed_batches(spark, target, before)
-    rows = _read_or_none(spark, os.path.join(target, "rows"), STORED_SCHEMA)
-    if applied is None or rows is None:
+def _committed(spark: SparkSession, target: str, part: str,
+               schema: T.StructType | None = None) -> DataFrame | None:
+    """One part of a merged table (rows or quarantine), committed batches only."""
+    applied = _read_or_none(spark, os.path.join(target, "applied"), APPLIED_SCHEMA)
+    stored = _read_or_none(spark, os.path.join(target, part), schema)
+    if applied is None or stored is None:
         return None
-    batches = applied.select("batch").distinct()
-    return rows.join(F.broadcast(batches), "batch", "left_semi")
+    return stored.join(applied.select("batch").distinct(), "batch", "left_semi")
 
 
-def merged_units(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
-    """The committed rows of a merged units table (37 columns), optionally of batches before ``before``."""
-    rows = _committed_rows(spark, target, before)
+def merged_units(spark: SparkSession, target: str) -> DataFrame:
+    """The committed rows of a merged units table (37 columns)."""
+    rows = _committed(spark, target, "rows", STORED_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], UNIT_SCHEMA)
     return rows.select(*UNIT_COLUMNS)
 
 
 def _not_yet_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``fresh`` (distinct, with fingerprints) equal to no row of ``stored``."""
-    layout = [*UNIT_COLUMNS, *FINGERPRINTS]
-    fresh_prints = fresh.select(*FINGERPRINTS).distinct()
-    hits = stored.select(*FINGERPRINTS).join(fresh_prints, FINGERPRINTS, "left_semi").distinct()
-    surely_new = fresh.join(hits, FINGERPRINTS, "left_anti").select(*layout)
-    maybe_stored = fresh.join(hits, FINGERPRINTS, "left_semi").select(*layout)
-    same_prints = stored.join(hits, FINGERPRINTS, "left_semi").select(*layout)
-    colliding_but_new = maybe_stored.subtract(same_prints)
-    return surely_new.unionByName(colliding_but_new)
-
-
-def next_batch(spark: SparkSession, target: str) -> int:
-    """One more than the largest committed batch number (0 for a new table)."""
-    applied = _read_or_none(spark, os.path.join(target, "applied"))
-    if applied is None:
-        return 0
-    last = applied.agg(F.max("batch")).first()[0]
-    return 0 if last is None else int(last) + 1
+    """Rows of ``fresh`` (with digests) equal to no row of ``stored``."""
+    return fresh.join(stored.select(DIGEST), DIGEST, "left_anti")
 
 
 def merge_archives(spark: SparkSession, target: str, archives: DataFrame,
-                   base: DataFrame | None = None, batch: int | None = None) -> int:
+                   base: DataFrame | None = None) -> str:
     """Adds the distinct unit rows of ``base`` and of the not-yet-applied ``archives`` to ``target``.
 
     Archives already recorded as applied are skipped, rows already present
-    are skipped, and the batch is committed by writing its ``applied``
-    record last. Returns the batch number written. Passing an explicit
-    ``batch`` (as a stream does for its micro-batch) makes a retried batch
-    rewrite the same folders instead of adding a new batch.
+    are skipped, and the batch is committed by writing its ``applied`` record
+    last. Returns the name of the batch written. One merge at a time may write
+    to a table.
     """
-    b = next_batch(spark, target) if batch is None else batch
-    committed = _committed_batches(spark, target, b)
+    batch = f"b-{uuid.uuid4().hex}"
+    applied = _read_or_none(spark, os.path.join(target, "applied"), APPLIED_SCHEMA)
     pending = archives.select("archive_name", "received_at", "archive_bytes")
-    if committed is not None:
-        pending = pending.join(committed.select(F.col("source").alias("archive_name")),
+    if applied is not None:
+        pending = pending.join(applied.select(F.col("source").alias("archive_name")),
                                "archive_name", "left_anti")
 
     # Decoded once, used for the rows and for the quarantine; recomputed from
@@ -178,29 +197,25 @@ def merge_archives(spark: SparkSession, target: str, archives: DataFrame,
     candidates = member_rows(lines, UNITS_MEMBER, UNIT_COLUMNS).select(*UNIT_COLUMNS)
     if base is not None:
         candidates = candidates.unionByName(base.select(*UNIT_COLUMNS))
-    fresh = _with_fingerprints(dedup_rows(candidates))
-    stored = _committed_rows(spark, target, b)
+    fresh = _with_digest(dedup_rows(candidates))
+    stored = _committed(spark, target, "rows", STORED_SCHEMA)
     if stored is not None:
         fresh = _not_yet_stored(fresh, stored)
 
-    fresh.write.mode("overwrite").parquet(os.path.join(target, "rows", f"batch={b}"))
-    (quarantined_lines(lines, UNITS_MEMBER).write.mode("overwrite")
-     .parquet(os.path.join(target, "quarantine", f"batch={b}")))
+    fresh.write.parquet(os.path.join(target, "rows", f"batch={batch}"))
+    quarantined_lines(lines, UNITS_MEMBER).write.parquet(os.path.join(target, "quarantine", f"batch={batch}"))
 
     record = pending.select(F.col("archive_name").alias("source"), "received_at")
     if base is not None:
         base_record = spark.createDataFrame([(BASE_SOURCE,)], "source string").select(
             "source", F.lit(None).cast("timestamp").alias("received_at"))
         record = base_record.unionByName(record)
-    record.write.mode("overwrite").parquet(os.path.join(target, "applied", f"batch={b}"))
+    # One file, so that the record appears as a whole or not at all.
+    record.repartition(1).write.parquet(os.path.join(target, "applied", f"batch={batch}"))
     lines.unpersist()
-    return b
+    return batch
 
 
 def quarantine_of(spark: SparkSession, target: str) -> DataFrame | None:
     """Malformed lines met by committed batches of a merged table."""
-    rows = _read_or_none(spark, os.path.join(target, "quarantine"))
-    applied = _committed_batches(spark, target, None)
-    if rows is None or applied is None:
-        return None
-    return rows.join(F.broadcast(applied.select("batch").distinct()), "batch", "left_semi")
+    return _committed(spark, target, "quarantine")

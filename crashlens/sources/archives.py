@@ -6,21 +6,30 @@ partition, splits each CSV member into physical lines (LF or CRLF) and splits
 each line into fields under CSV quoting rules. It emits one row per line, in
 bounded Arrow batches, with the line's field count, the header's field count,
 and the values arranged by header name into the layout the caller asked for.
-Every later step (validation, quarantine, typing, audits, dedup, merge) is a
-Spark operation on those rows.
+Every later step (validation, quarantine, typing, dedup, merge) is a Spark
+operation on those rows. An audit needs no texts, so its lines are counted in
+the decoder and only one row per member leaves it.
 
 An archive is not splittable and its bytes are one value, so parallelism comes
-from having many archives; each one is streamed member by member, line by
-line, and nothing is written to local disk.
+from having many archives: they are dealt over the session's shuffle partitions
+before they are opened, however few row groups they were stored in. Each one is
+streamed member by member, line by line, and nothing is written to local disk.
+
+What cannot be read never ends a job. A damaged archive, or the rest of a
+member whose data breaks off, becomes one line row whose ``problem`` says why;
+the lines read before the break are kept.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import lzma
 import sys
 import zipfile
-from collections.abc import Iterator, Mapping
+import zlib
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,7 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_SCHEMA = (
     "archive_name string, received_at timestamp, member_name string, line_number bigint, "
-    "is_header boolean, header_fields int, field_count int, line string, values array<string>"
+    "is_header boolean, header_fields int, field_count int, line string, values array<string>, "
+    "problem string"
 )
 
 _ARROW_SCHEMA = pa.schema([
@@ -46,86 +56,169 @@ _ARROW_SCHEMA = pa.schema([
     ("field_count", pa.int32()),
     ("line", pa.string()),
     ("values", pa.list_(pa.string())),
+    ("problem", pa.string()),
+])
+
+COUNT_SCHEMA = ("archive_name string, member_name string, header_fields int, data_lines bigint, "
+                "good_rows bigint, bad_lines bigint")
+
+_ARROW_COUNTS = pa.schema([
+    ("archive_name", pa.string()),
+    ("member_name", pa.string()),
+    ("header_fields", pa.int32()),
+    ("data_lines", pa.int64()),
+    ("good_rows", pa.int64()),
+    ("bad_lines", pa.int64()),
 ])
 
 BATCH_LINES = 8192
+BATCH_CHARACTERS = 32 * 1024 * 1024
 
+WRONG_FIELD_COUNT = "wrong field count"
 
-def _split(line: str) -> list[str]:
-    return next(csv.reader((line,), strict=False), [])
+#: What the standard library raises on damaged, encrypted or unsupported archives.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError,
+              NotImplementedError, RuntimeError, ValueError)
+
+
+class Line(NamedTuple):
+    """One physical line of a member; ``fields`` is None where nothing could be read."""
+
+    member: str | None
+    number: int | None
+    header: list[str] | None
+    fields: list[str] | None
+    text: str | None
+    problem: str | None = None
+
+    @property
+    def is_header(self) -> bool:
+        return self.fields is not None and self.fields is self.header
 
 
-def _member_lines(data: io.BufferedIOBase) -> Iterator[tuple[int, str]]:
-    """Physical lines of a member, numbered from 1, without their LF or CRLF."""
-    for number, raw in enumerate(data, start=1):
-        if raw.endswith(b"\n"):
-            raw = raw[:-1]
-        if raw.endswith(b"\r"):
-            raw = raw[:-1]
-        yield number, raw.decode("utf-8", errors="replace")
+def _split(line: str) -> list[str]:
+    """The fields of one line; a carriage return inside it is text like any other."""
+    if "\r" not in line:
+        return next(csv.reader((line,), strict=False), [])
+    # The reader takes a carriage return for a line end, so a character that
+    # the line does not hold stands in for it meanwhile.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in line)
+    return [field.replace(stand_in, "\r") for field in _split(line.replace("\r", stand_in))]
+
+
+def _member_lines(member: str, data: io.BufferedIOBase) -> Iterator[Line]:
+    """The header and the non-empty data lines of a member, numbered from 1 as stored."""
+    header: list[str] | None = None
+    number = 0
+    try:
+        for number, raw in enumerate(data, start=1):
+            text = raw.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8", errors="replace")
+            if header is None:
+                text = text.removeprefix("\ufeff")
+                header = _split(text)
+                yield Line(member, number, header, header, text)
+            elif text:
+                fields = _split(text)
+                problem = None if len(fields) == len(header) else WRONG_FIELD_COUNT
+                yield Line(member, number, header, fields, text, problem)
+    except UNREADABLE as error:
+        yield Line(member, number + 1, header, None, None, f"unreadable from here on: {error}")
+    else:
+        if header is None:
+            header = []
+            yield Line(member, 1, header, header, "")
+
+
+def _lines(payload: bytes, members: frozenset | None) -> Iterator[Line]:
+    """The lines of every wanted CSV member of one archive."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(payload or b""))
+    except UNREADABLE as error:
+        yield Line(None, None, None, None, None, f"unreadable archive: {error}")
+        return
+    with archive:
+        for info in archive.infolist():
+            member = info.filename
+            if info.is_dir() or not member.lower().endswith(".csv"):
+                continue
+            if members is not None and member not in members:
+                continue
+            try:
+                data = archive.open(info)
+            except UNREADABLE as error:
+                yield Line(member, 1, None, None, None, f"unreadable member: {error}")
+                continue
+            with data:
+                yield from _member_lines(member, data)
+
+
+def _archives_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    # The reader's own limit of 131,072 characters a field would end the job.
+    csv.field_size_limit(sys.maxsize)
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(batch.column(c)[i].as_py() for c in ("archive_name", "received_at", "archive_bytes"))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], members: frozenset | None,
             layouts: Mapping[str, list[str]]) -> Iterator[pa.RecordBatch]:
-    out: dict[str, list] = {name: [] for name in _ARROW_SCHEMA.names}
+    rows: list[tuple] = []
+    characters = 0
 
     def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
-        for column in out.values():
-            column.clear()
-        return batch
-
-    def emit(name, received, member, number, is_header, header_n, count, line, values):
-        out["archive_name"].append(name)
-        out["received_at"].append(received)
-        out["member_name"].append(member)
-        out["line_number"].append(number)
-        out["is_header"].append(is_header)
-        out["header_fields"].append(header_n)
-        out["field_count"].append(count)
-        out["line"].append(line)
-        out["values"].append(values)
-
-    for batch in batches:
-        names = batch.column("archive_name").to_pylist()
-        received = batch.column("received_at").to_pylist()
-        payloads = batch.column("archive_bytes")
-        for i, name in enumerate(names):
-            payload = payloads[i].as_py()
-            with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-                for info in archive.infolist():
-                    member = info.filename
-                    if info.is_dir() or not member.lower().endswith(".csv"):
-                        continue
-                    if members is not None and member not in members:
-                        continue
-                    layout = layouts.get(member)
-                    header: list[str] = []
-                    position: list[int | None] = []
-                    with archive.open(info) as data:
-                        for number, line in _member_lines(data):
-                            if number == 1:
-                                header = _split(line)
-                                index = {h: k for k, h in enumerate(header)}
-                                position = [index.get(c) for c in layout] if layout else []
-                                emit(name, received[i], member, number, True, len(header),
-                                     len(header), line, None)
-                                continue
-                            if line == "":
-                                continue
-                            fields = _split(line)
-                            values = None
-                            if layout is not None and len(fields) == len(header):
-                                values = [None if p is None or fields[p] == "" else fields[p]
-                                          for p in position]
-                            emit(name, received[i], member, number, False, len(header),
-                                 len(fields), line, values)
-                            if len(out["line"]) >= BATCH_LINES:
-                                yield flush()
-    if out["line"]:
+        columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), _ARROW_SCHEMA)]
+        rows.clear()
+        return pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
+
+    for name, received, payload in _archives_of(batches):
+        position: list[int | None] = []
+        for line in _lines(payload, members):
+            layout = layouts.get(line.member)
+            values = None
+            if line.is_header:
+                index = {h: k for k, h in enumerate(line.header)}
+                position = [index.get(c) for c in layout or []]
+            elif layout is not None and line.problem is None:
+                values = [None if p is None or line.fields[p] == "" else line.fields[p] for p in position]
+            rows.append((name, received, line.member, line.number, line.is_header,
+                         None if line.header is None else len(line.header),
+                         None if line.fields is None else len(line.fields),
+                         line.text, values, line.problem))
+            characters += len(line.text or "")
+            if len(rows) >= BATCH_LINES or characters >= BATCH_CHARACTERS:
+                yield flush()
+                characters = 0
+    if rows:
         yield flush()
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, _, payload in _archives_of(batches):
+        counts: dict[str | None, list] = {}
+        for line in _lines(payload, None):
+            count = counts.setdefault(line.member, [None, 0, 0])
+            if line.is_header:
+                count[0] = len(line.header)
+            elif line.fields is not None:
+                count[1] += 1
+                count[2] += line.problem is None
+        yield pa.RecordBatch.from_pylist([
+            {"archive_name": name, "member_name": member, "header_fields": header, "data_lines": data,
+             "good_rows": good, "bad_lines": data - good}
+            for member, (header, data, good) in counts.items()], schema=_ARROW_COUNTS)
+
+
+def _decoded(archives: DataFrame, decoder: Callable, schema: str) -> DataFrame:
+    """Deals the archives over the session's shuffle partitions and decodes them there.
+
+    Only the compressed bytes move. The number is given, so adaptive execution
+    does not put the archives back together by their small compressed size.
+    """
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (archives.select("archive_name", "received_at", "archive_bytes")
+            .repartition(tasks, "archive_name").mapInArrow(decoder, schema))
+
+
 def archive_lines(archives: DataFrame, members: list[str] | None = None,
                   layouts: Mapping[str, list[str]] | None = None) -> DataFrame:
     """One row per line of every CSV member of every archive.
@@ -135,8 +228,10 @@ def archive_lines(archives: DataFrame, members: list[str] | None = None,
     ``layouts`` maps a member name to the column names its ``values`` should
     follow; values are matched to the header by name, empty fields become
     NULL, and a column missing from the header is NULL. Lines whose field
-    count differs from the header's get NULL ``values``. Empty lines are
-    skipped; line numbers count physical lines from 1 (the header).
+    count differs from the header's get NULL ``values`` and a ``problem``.
+    Empty lines are skipped; line numbers count physical lines from 1 (the
+    header). An empty member gives one header row without fields. An archive
+    that cannot be opened gives one row with a NULL member and a ``problem``.
     """
     wanted = frozenset(members) if members is not None else None
     plan = dict(layouts or {})
@@ -144,7 +239,7 @@ def archive_lines(archives: DataFrame, members: list[str] | None = None,
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _decode(batches, wanted, plan)
 
-    return archives.select("archive_name", "received_at", "archive_bytes").mapInArrow(decode, LINE_SCHEMA)
+    return _decoded(archives, decode, LINE_SCHEMA)
 
 
 def member_rows(lines: DataFrame, member: str, columns: list[str],
@@ -154,8 +249,7 @@ def member_rows(lines: DataFrame, member: str, columns: list[str],
     Identifier columns are read as whole numbers (bigint); all others stay text.
     ``lines`` must come from ``archive_lines`` with ``columns`` as the member's layout.
     """
-    good = lines.where((F.col("member_name") == member) & ~F.col("is_header")
-                       & (F.col("field_count") == F.col("header_fields")))
+    good = lines.where((F.col("member_name") == member) & ~F.col("is_header") & F.col("problem").isNull())
     projected = []
     for i, c in enumerate(columns):
         value = F.col("values")[i]
@@ -164,26 +258,25 @@ def member_rows(lines: DataFrame, member: str, columns: list[str],
 
 
 def quarantined_lines(lines: DataFrame, member: str | None = None) -> DataFrame:
-    """Data lines whose field count differs from the header's, with archive and line number."""
-    bad = lines.where(~F.col("is_header") & (F.col("field_count") != F.col("header_fields")))
+    """Everything that gave no row, with archive, line number and reason.
+
+    That is data lines whose field count differs from the header's, broken
+    members, and archives that could not be opened (whatever ``member`` is asked for).
+    """
+    bad = lines.where(F.col("problem").isNotNull())
     if member is not None:
-        bad = bad.where(F.col("member_name") == member)
+        bad = bad.where((F.col("member_name") == member) | F.col("member_name").isNull())
     return bad.select("archive_name", "member_name", "line_number", "field_count",
-                      "header_fields", "line")
+                      "header_fields", "line", "problem")
 
 
-def member_audit(lines: DataFrame) -> DataFrame:
-    """Per archive member: header fields, data lines, well-formed rows and malformed lines.
+def member_audit(archives: DataFrame) -> DataFrame:
+    """Per CSV member of every archive: header fields, data lines, well-formed rows and malformed lines.
 
-    A plain aggregation over the line rows, combined on the map side, so one
-    huge member is no harder than many small ones.
+    An empty member has 0 header fields. An archive that cannot be opened has
+    one row whose member and header fields are NULL.
     """
-    data = ~F.col("is_header")
-    return (lines.groupBy("archive_name", "member_name").agg(
-        F.max("header_fields").cast("int").alias("header_fields"),
-        F.count_if(data).cast("bigint").alias("data_lines"),
-        F.count_if(data & (F.col("field_count") == F.col("header_fields"))).cast("bigint").alias("good_rows"))
-        .withColumn("bad_lines", F.col("data_lines") - F.col("good_rows")))
+    return _decoded(archives, _count, COUNT_SCHEMA)
 
 
 _INT = r"^[+-]?[0-9]+$"

@@ -11,9 +11,10 @@ folder, and writes to a sink that is safe to replay:
   rows are dropped against state, and every micro-batch replaces the result
   folder with the complete current totals, so a replayed batch rewrites the
   same answer.
-* ``archive_ingest_stream`` applies each micro-batch of archives with the
-  batch-numbered merge of ``crashlens.plans.deliveries``, using the stream's
-  batch id, so a replayed micro-batch rewrites its own batch folder.
+* ``archive_ingest_stream`` applies each micro-batch of archives with the merge
+  of ``crashlens.plans.deliveries``, which records the archives it applied, so a
+  replayed micro-batch adds nothing and a new checkpoint may go on with a table
+  that others have filled.
 
 Every job takes explicit source, result and checkpoint locations. With the
 same checkpoint, running again continues where the last run stopped.
@@ -38,12 +39,13 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 
 
-def _file_stream(spark: SparkSession, source: str, schema: T.StructType,
-                 files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_as_glob(source))
+#: Files taken up by one micro-batch, so that a stop loses the work of one batch at most.
+FILES_PER_BATCH = 1000
+
+
+def _file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(_as_glob(source)))
 
 
 def _as_glob(source: str) -> str:
@@ -66,7 +68,7 @@ def _run(query) -> None:
 
 
 def units_dedup_stream(spark: SparkSession, source: str, result: str, checkpoint: str,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streams unit rows from ``source`` and appends each distinct row once to ``result``.
 
     Runs until the source is drained, then returns the result table.
@@ -89,7 +91,7 @@ def _complete_totals(spark: SparkSession, totals: DataFrame, result: str, checkp
 
 
 def make_casualties_stream(spark: SparkSession, source: str, result: str, checkpoint: str,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running injuries-plus-deaths totals per make over distinct unit rows.
 
     A missing or unreadable counter counts 0; NULL and 'NA' makes are left out.
@@ -104,7 +106,7 @@ def make_casualties_stream(spark: SparkSession, source: str, result: str, checkp
 
 
 def female_licence_states_stream(spark: SparkSession, source: str, result: str, checkpoint: str,
-                                 files_per_batch: int | None = None,
+                                 files_per_batch: int = FILES_PER_BATCH,
                                  gender: str = "FEMALE") -> DataFrame:
     """Running count of distinct person rows of ``gender`` per licence state (NULL a state)."""
     stream = _file_stream(spark, source, PERSON_SCHEMA, files_per_batch)
@@ -115,7 +117,7 @@ def female_licence_states_stream(spark: SparkSession, source: str, result: str,
 
 
 def archive_ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Applies archives as they arrive to the merged units table at ``target``.
 
     Returns the committed distinct unit rows; malformed lines are kept in the
@@ -124,7 +126,7 @@ def archive_ingest_stream(spark: SparkSession, source: str, target: str, checkpo
     stream = _file_stream(spark, source, ARCHIVE_SCHEMA, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        deliveries.merge_archives(spark, target, batch, base=None, batch=batch_id)
+        deliveries.merge_archives(spark, target, batch)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

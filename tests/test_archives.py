@@ -9,6 +9,8 @@ import os
 import zipfile
 
 import pytest
+from builders import units
+from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens.plans import deliveries
@@ -98,10 +100,9 @@ def test_merge_is_idempotent_and_resumes(spark, archives, scratch, small):
     expected = base.unionByName(rows.drop("archive_name")).distinct()
     assert merged.count() == expected.count()
     assert merged.exceptAll(expected).isEmpty() and expected.exceptAll(merged).isEmpty()
-    # A run that stops after writing rows but before its record is invisible,
-    # and the next run takes its batch number and replaces its rows.
-    stray = os.path.join(target, "rows", f"batch={deliveries.next_batch(spark, target)}")
-    deliveries._with_fingerprints(expected.limit(5)).write.parquet(stray)
+    # A run that stops after writing rows but before its record is invisible.
+    stray = os.path.join(target, "rows", "batch=b-stopped")
+    deliveries._with_digest(expected.limit(5)).write.parquet(stray)
     assert deliveries.merged_units(spark, target).count() == expected.count()
     deliveries.merge_archives(spark, target, archives, base=base)
     again = deliveries.merged_units(spark, target)
@@ -120,19 +121,91 @@ def test_archive_jobs_on_delivered_tables(spark, odd):
         "DRVR_LIC_STATE_ID", "DRVR_ZIP"]
 
 
-def test_fingerprint_matches_are_verified_column_by_column(spark, small):
-    from pyspark.sql import functions as F
-
-    fresh = deliveries._with_fingerprints(CrashTables(spark, small).clean("units").limit(30))
-    # Stored rows that share every fingerprint with the fresh rows but differ in
-    # one column, as if the hashes had collided.
-    colliding = fresh.withColumn("VEH_MAKE_ID", F.concat(F.coalesce("VEH_MAKE_ID", F.lit("")), F.lit("~")))
-    assert deliveries._not_yet_stored(fresh, colliding).count() == 30
+def test_only_rows_equal_in_every_column_count_as_stored(spark, small):
+    fresh = deliveries._with_digest(CrashTables(spark, small).clean("units").limit(30))
+    assert fresh.select(deliveries.DIGEST).distinct().count() == 30
+    changed = fresh.withColumn("VEH_MAKE_ID", F.concat(F.coalesce("VEH_MAKE_ID", F.lit("")), F.lit("~")))
+    assert deliveries._not_yet_stored(fresh, deliveries._with_digest(changed)).count() == 30
     assert deliveries._not_yet_stored(fresh, fresh).count() == 0
     half = fresh.orderBy("CRASH_ID", "UNIT_NBR").limit(10)
     assert deliveries._not_yet_stored(fresh, half).count() == 20
 
 
+def test_digest_tells_null_from_empty_and_columns_apart(spark):
+    rows = units(spark, [{"CRASH_ID": 1, "UNIT_NBR": 1, **more} for more in (
+        {}, {"VIN": ""}, {"VIN": "A"}, {"VEH_MOD_YEAR": "A"}, {"VIN": 'A","VEH_MOD_YEAR":"A'},
+        {"VIN": "A", "VEH_MOD_YEAR": "A"})])
+    assert deliveries._with_digest(rows).select(deliveries.DIGEST).distinct().count() == 6
+
+
+def test_merge_reads_only_digests_of_the_stored_table(spark, archives, scratch):
+    target = os.path.join(scratch, "merged")
+    deliveries.merge_archives(spark, target, archives)
+    stored = deliveries._committed(spark, target, "rows", deliveries.STORED_SCHEMA)
+    fresh = deliveries._with_digest(deliveries.archive_units_scan(archives)[0])
+    plan = deliveries._not_yet_stored(fresh, stored)._jdf.queryExecution().executedPlan().toString()
+    scans = [part.split("\n")[0] for part in plan.split("FileScan parquet ")[1:]]
+    assert [s for s in scans if deliveries.DIGEST in s]
+    assert not [s for s in scans if "VIN" in s]
+
+
+def _delivery(spark, payloads):
+    rows = [(name, dt.datetime(2026, 1, 1 + i), data) for i, (name, data) in enumerate(payloads.items())]
+    return spark.createDataFrame(rows, "archive_name string, received_at timestamp, archive_bytes binary")
+
+
+def _units_csv(*rows):
+    return "\n".join([",".join(UNIT_COLUMNS)] + [_unit_line(r, UNIT_COLUMNS) for r in rows])
+
+
+def test_odd_and_damaged_archives_are_read_as_far_as_possible(spark, scratch):
+    # Made-up deliveries: a long field, a lone carriage return, a byte-order
+    # mark, an empty member, bytes that are no archive, and a broken member.
+    good = {"CRASH_ID": "1", "UNIT_NBR": "1"}
+    member = _zip({UNITS_MEMBER: _units_csv(*[{**good, "UNIT_NBR": str(n), "VIN": f"V{n * 7919}"} for n in range(2000)])})
+    broken = bytearray(member)
+    broken[len(member) // 2] ^= 0xFF
+    folder = os.path.join(scratch, "delivered")
+    _delivery(spark, {
+        "long.zip": _zip({UNITS_MEMBER: _units_csv({**good, "VEH_TRANSP_DEST": "x" * 200_000})}),
+        "return.zip": _zip({UNITS_MEMBER: _units_csv(good).replace("1,1,,", "1,1,A\rB,", 1)}),
+        "mark.zip": _zip({UNITS_MEMBER: "\ufeff" + _units_csv(good)}),
+        "empty.zip": _zip({UNITS_MEMBER: ""}),
+        "no.zip": b"not an archive",
+        "broken.zip": bytes(broken),
+    }).write.parquet(os.path.join(folder, "extract_archives.parquet"))
+
+    store = os.path.join(scratch, "scan")
+    rows = {r["archive_name"]: r for r in jobs.archive_units_scan(spark, folder, store).collect()}
+    assert len(rows["long.zip"]["VEH_TRANSP_DEST"]) == 200_000
+    assert rows["return.zip"]["UNIT_DESC_ID"] == "A\rB"
+    assert rows["mark.zip"]["CRASH_ID"] == 1
+    kept = {r["archive_name"]: r["problem"] for r in spark.read.parquet(f"{store}/quarantined=true").collect()}
+    assert set(kept) == {"no.zip", "broken.zip"} and "unreadable" in kept["no.zip"]
+
+    audit = {r["archive_name"]: tuple(r)[1:] for r in jobs.archive_member_audit(spark, folder).collect()}
+    assert audit["empty.zip"] == (UNITS_MEMBER, 0, 0, 0, 0)
+    assert audit["no.zip"] == (None, None, 0, 0, 0)
+    assert audit["mark.zip"] == (UNITS_MEMBER, 37, 1, 1, 0)
+
+
+def test_archives_of_one_row_group_are_opened_in_many_tasks(spark, data_dir):
+    archives = spark.read.parquet(os.path.join(data_dir, "sf0.1", "extract_archives.parquet"))
+    tasks = deliveries.archive_member_audit(archives).select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 1
+
+
+def test_delivery_history_counts_each_row_once_as_new(spark):
+    # Made-up deliveries; c.zip brings a row of a.zip again after b.zip did not.
+    a, b, c = ({"CRASH_ID": str(n), "UNIT_NBR": "1"} for n in (1, 2, 3))
+    archives = _delivery(spark, {
+        "b.zip": _zip({UNITS_MEMBER: _units_csv(a, a, b)}), "a.zip": _zip({UNITS_MEMBER: _units_csv(c)}),
+        "none.zip": _zip({"Data/other.csv": "X"}), "c.zip": _zip({UNITS_MEMBER: _units_csv(a, c)})})
+    history = deliveries.archive_delivery_history(archives)
+    assert sorted((tuple(r) for r in history.collect()), key=lambda r: r[1]) == [
+        ("b.zip", 1, 2, 2, 0), ("a.zip", 2, 1, 1, 0), ("none.zip", 3, 0, 0, 0), ("c.zip", 4, 2, 0, 2)]
+
+
 def test_schema_inference_without_good_lines_lists_every_column_as_text(spark, archives):
     from crashlens.sources.archives import infer_column_types
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from crashlens.plans import deliveries
 from crashlens.plans.analyses import female_licence_states, make_casualties
 from crashlens.sources.catalog import CrashTables
@@ -87,3 +89,16 @@ def test_running_totals_resume_after_a_stop(spark, small, scratch):
     # Running again with nothing new keeps the same totals.
     again = make_casualties_stream(spark, source, result, checkpoint, files_per_batch=1)
     assert _same(again, totals)
+
+
+def test_ingest_with_a_new_checkpoint_keeps_stored_rows(spark, odd, scratch):
+    archives = spark.read.parquet(os.path.join(odd, "extract_archives.parquet"))
+    names = sorted(r[0] for r in archives.select("archive_name").collect())
+    target, source = os.path.join(scratch, "t"), os.path.join(scratch, "later")
+    deliveries.merge_archives(spark, target, archives.where(F.col("archive_name") == names[0]))
+    archives.where(F.col("archive_name") != names[0]).write.parquet(source)
+    expected = deliveries.archive_units_scan(archives)[0].drop("archive_name").distinct()
+    for checkpoint in ("first", "second"):
+        streamed = archive_ingest_stream(spark, source, target, os.path.join(scratch, checkpoint))
+        assert streamed.count() == expected.count()
+        assert _same(streamed, expected)
