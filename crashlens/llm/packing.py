@@ -22,7 +22,9 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,13 +35,18 @@ from pyspark.sql import functions as F
 
 from crashlens.session import materialize
 
-MAX_CACHED_WORDS = 300_000
+#: Words kept by a worker, in each of two generations (about 70 MB each).
+MAX_CACHED_WORDS = 500_000
+#: Texts are tokenised together up to so many characters, since each call to the tokenizer has a cost of its own.
+TOGETHER = 1_000_000
 
 
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join text across white space.
 
-    Each different word is tokenised once and its ids are kept, up to a bounded number of words.
+    Each different word is tokenised once and its ids are kept. When a
+    generation of words is full, the one before it is forgotten, but for the
+    words that came up again, so frequent words stay.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,16 +54,39 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit numbers."""
-        words = text.encode().split()
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.words) > MAX_CACHED_WORDS:
-            self.words.clear()
-        if new := [w for w in {*words} if w not in self.words]:
-            coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.words.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, coded, strict=True))
-        return b"".join(map(self.words.__getitem__, words))
+            self.words, self.older = {}, self.words
+        split = [text.encode().split() for text in texts]
+        missing = set().union(*split).difference(self.words)
+        again = missing & self.older.keys()
+        self.words.update((w, self.older[w]) for w in again)
+        new = list(missing - again)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.words.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, coded, strict=True))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that its words are kept between them."""
+    return WordTokenizer(path)
+
+
+def _together(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about ``TOGETHER`` characters; a longer text ends its list."""
+    held, characters = [], 0
+    for text in texts:
+        held.append(text)
+        characters += len(text)
+        if characters >= TOGETHER:
+            yield held
+            held, characters = [], 0
+    if held:
+        yield held
 
 
 class Plan:
@@ -146,12 +176,13 @@ class Plan:
 
 def _pieces(path: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(path), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = _worker_tokenizer(path), np.array([end_id], "<u4").tobytes()
         numbered, task = [0] * (capacity + 1), TaskContext.get().partitionId()
         for batch in batches:
             docs, rows = [], []
-            for doc, text in enumerate(batch.column("text")):
-                ids = tokenizer.ids(text.as_py() or "") + end
+            texts = _together(text.as_py() or "" for text in batch.column("text"))
+            for doc, ids in enumerate(chain.from_iterable(map(tokenizer.ids, texts))):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     docs.append(doc)
