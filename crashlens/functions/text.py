@@ -55,6 +55,6 @@ def level_number_above(c: str | Column, level: int) -> Column:
 
 def death_hour(c: str | Column) -> Column:
     """Hour (0-23) of an 'H:MM', 'HH:MM' or 'HH:MM:SS' time, else NULL (int)."""
-    hour = F.regexp_extract(_col(c), r"^([0-9]{1,2}):[0-9]{2}(:[0-9]{2})?$", 1)
+    hour = F.regexp_extract(_col(c), r"^(?![0-9]:[0-9]{2}:)([0-9]{1,2}):[0-9]{2}(:[0-9]{2})?$", 1)
     value = F.when(hour != "", hour.cast("int"))
     return F.when(value <= 23, value)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators.sampling import sample_groups
 from crashlens.plans import analyses, approximate, as_asked, deliveries, explore, models, profiles, report
 from crashlens.schemas import ARCHIVES_FILE, TABLE_FILES
-from crashlens.session import fresh_folder
+from crashlens.session import fresh_folder, materialize
 from crashlens.sources import sinks
 from crashlens.sources.catalog import CrashTables
 from crashlens.streaming import streams
@@ -334,6 +334,24 @@ def police_motorcycle_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
     return explore.police_motorcycle_ethnicity(t.clean("persons"), t.clean("units"))
 
 
+def body_style_ethnicity_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Ethnicities ranked within each body style."""
+    t = _tables(spark, folder, "persons", "units")
+    return analyses.body_style_ethnicity_ranking(t.clean("persons"), t.clean("units"))
+
+
+def factor_pair_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Contributing factors that share crashes more or less often than by chance."""
+    return explore.factor_pair_associations(_tables(spark, folder, "units").raw("units"))
+
+
+def unit_case_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per unit joined from all six tables, stored as Parquet under the work folder and read back."""
+    t = _tables(spark, folder)
+    names = ["units", "persons", "charges", "damages", "endorsements", "restrictions"]
+    return materialize(explore.unit_case_layer(*map(t.clean, names)), "unit_cases")
+
+
 # --- Approximate answers and samples ---------------------------------------------------------
 
 def approx_crashes_by_plate_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from crashlens.operators import (
     joined_row_counts,
     joined_values,
     number_rows,
+    number_within_groups,
     rank_band,
     top_k,
     top_per_group,
@@ -127,16 +128,30 @@ def _body_style_ethnicity_sides(persons: DataFrame, units: DataFrame):
     return kept_persons, kept_units
 
 
+def _body_style_ethnicity_pairs(persons: DataFrame, units: DataFrame) -> DataFrame:
+    kept_persons, kept_units = _body_style_ethnicity_sides(persons, units)
+    return joined_row_counts(
+        [(kept_units, ["VEH_BODY_STYL_ID"]), (kept_persons, ["PRSN_ETHNICITY_ID"])],
+        on=["CRASH_ID"], name="count")
+
+
+def body_style_ethnicity_ranking(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Ethnicities ranked within each body style by person-unit pairs of the same crash.
+
+    The winners are those of ``top_ethnicity_by_body_style``.
+    """
+    ranked = number_within_groups(_body_style_ethnicity_pairs(persons, units), ["VEH_BODY_STYL_ID"],
+                                  desc_then_key("count", "PRSN_ETHNICITY_ID"), name="row_number")
+    return ranked.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count", "row_number")
+
+
 def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Per body style, the ethnicity with most person-unit pairs of the same crash.
 
     Every person is paired with every unit of their crash. Ties go to the
     smallest ethnicity text.
     """
-    kept_persons, kept_units = _body_style_ethnicity_sides(persons, units)
-    pairs = joined_row_counts(
-        [(kept_units, ["VEH_BODY_STYL_ID"]), (kept_persons, ["PRSN_ETHNICITY_ID"])],
-        on=["CRASH_ID"], name="count")
+    pairs = _body_style_ethnicity_pairs(persons, units)
     best = top_per_group(pairs, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count")
     return best.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
 

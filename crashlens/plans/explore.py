@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions import counter_or_zero, counter_value, damage_level, death_hour, normal_text
+from crashlens.functions import counter_or_zero, counter_value, damage_level, death_hour, normal_text, not_in_values
 from crashlens.operators import desc_then_key, joined_row_counts, number_rows
 from crashlens.operators.components import connected_components, star_edges
 from crashlens.plans.profiles import FACTOR_COLUMNS
+from crashlens.session import materialize
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
@@ -174,3 +175,55 @@ def vin_crash_components(units: DataFrame, vin_length: int = 17) -> DataFrame:
     vins = units.where(F.length("VIN") == vin_length)
     components = connected_components(star_edges(vins, "VIN", "CRASH_ID"))
     return components.select(F.col("node").alias("CRASH_ID"), F.col("component").alias("component_id"))
+
+
+def factor_pair_associations(units: DataFrame) -> DataFrame:
+    """Pairs of contributing factors of the same crash, with their crashes and lift.
+
+    A lift of 1 is what chance would give. Factors are made distinct per crash
+    before they are paired, so a crash with very many units counts like any other.
+    """
+    listed = units.select("CRASH_ID", F.explode(F.array(*FACTOR_COLUMNS)).alias("factor"))
+    factors = listed.where(not_in_values("factor", ["NA", "NONE"])).distinct()
+    a, b = (factors.withColumnRenamed("factor", name) for name in ("factor_a", "factor_b"))
+    pairs = (a.join(b, "CRASH_ID").where(F.col("factor_a") < F.col("factor_b"))
+             .groupBy("factor_a", "factor_b").agg(_count("crashes")))
+    alone = factors.groupBy("factor").agg(_count("n"))
+    n_a, n_b = (alone.select(F.col("factor").alias(f"factor_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    total = units.agg(F.count_distinct("CRASH_ID").cast("double")).scalar()
+    return pairs.join(n_a, "factor_a").join(n_b, "factor_b").select(
+        "factor_a", "factor_b", "crashes",
+        (F.col("crashes") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+
+
+def unit_case_layer(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame,
+                    endorsements: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """One row per unit with its attributes, persons, charges, licence codes and the crash's damage rows.
+
+    Every table is reduced to one row per unit before it is joined, so no join
+    multiplies rows. Damages belong to a crash; their counts are stored first,
+    so that a crash with very many units can be split over tasks in that join.
+    """
+    attributes = [c for c in units.columns if c not in UNIT_KEY]
+    killed = F.when(F.col("PRSN_INJRY_SEV_ID") == "KILLED", F.col("PRSN_NBR"))
+    per_person = persons.groupBy(*UNIT_KEY, "PRSN_NBR").agg(F.max(killed.isNotNull().cast("int")).alias("dead"))
+    sides = [
+        per_person.groupBy(*UNIT_KEY).agg(_count("persons"), F.sum("dead").alias("killed")),
+        charges.groupBy(*UNIT_KEY).agg(_count("charges")),
+        endorsements.groupBy(*UNIT_KEY).agg(F.array_sort(F.collect_set("DRVR_LIC_ENDORS_ID")).alias("endorsements")),
+        restrictions.groupBy(*UNIT_KEY).agg(F.array_sort(F.collect_set("DRVR_LIC_RESTRIC_ID")).alias("restrictions")),
+    ]
+    layer = units.groupBy(*UNIT_KEY).agg(*[F.min(c).alias(c) for c in attributes])
+    for side in sides:
+        layer = layer.join(side, UNIT_KEY, "left")
+    per_crash = materialize(damages.groupBy("CRASH_ID").agg(_count("damage_rows")), "damage_rows")
+    layer = layer.join(per_crash, "CRASH_ID", "left")
+
+    def count(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+    def codes(c: str):
+        return F.coalesce(F.col(c), F.array().cast("array<string>")).alias(c)
+
+    return layer.select(*UNIT_KEY, *attributes, count("persons"), count("killed"), count("charges"),
+                        codes("endorsements"), codes("restrictions"), count("damage_rows"))

@@ -18,10 +18,11 @@ clean layer.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
+import re
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,63 +112,41 @@ def register_views(tables: CrashTables, clean: bool = True, prefix: str = "") ->
     return registered
 
 
-def _digest(path: str, row) -> str:
-    text = f"{path}|{row['n']}|{row['size']}|{row['latest']}|{row['names']}"
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
-
-
-def _file_summary() -> list:
-    return [
-        F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
-        F.max("modificationTime").cast("string").alias("latest"),
-        F.bit_xor(F.xxhash64("path")).cast("string").alias("names"),
-    ]
+def _file_summary(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame | None:
+    """One row per stored table that exists: ``name`` and a text summing up its files.
 
+    The text holds their count, total size, latest change and names, taken
+    from file metadata only. Every table is listed by a read of its own, so
+    any path that Spark accepts will do: a URI, a glob, a folder or a relative path.
+    """
+    tables = []
+    for name, path in paths.items():
+        try:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        except AnalysisException:
+            continue
+        tables.append(files.select(F.lit(name).alias("name"), "path", "length", "modificationTime"))
+    if not tables:
+        return None
+    summary = F.to_json(F.struct(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"), F.max("modificationTime").alias("latest"),
+        F.bit_xor(F.xxhash64("path")).alias("names")))
+    return reduce(DataFrame.unionByName, tables).groupBy("name").agg(summary.alias("value"))
 
-def source_signature(spark: SparkSession, path: str) -> str:
-    """A digest of a stored table's files: count, total size, latest change and names.
 
-    Computed by a Spark job over file metadata only (contents are not read),
-    so it costs the same for one file or a million.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return _digest(path, files.agg(*_file_summary()).first())
+def _digest(path: str, summary: str) -> str:
+    return hashlib.sha1(f"{path}|{summary}".encode("utf-8")).hexdigest()[:20]
 
 
 def source_signatures(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
-    """``source_signature`` of several stored tables in one Spark job and one aggregate row."""
-    try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(list(paths.values())).select("path", "length", "modificationTime"))
-    except AnalysisException:
-        # Some table is missing: sign the others one by one.
-        signatures = {}
-        for name, path in paths.items():
-            try:
-                signatures[name] = source_signature(spark, path)
-            except AnalysisException:
-                continue
-        return signatures
-    measures = []
-    for i, path in enumerate(paths.values()):
-        stem = path.rstrip("/")
-        mine = F.col("path").endswith(stem) | F.col("path").contains(stem + "/")
-        measures += [
-            F.count_if(mine).alias(f"n{i}"),
-            F.sum(F.when(mine, F.col("length"))).alias(f"size{i}"),
-            F.max(F.when(mine, F.col("modificationTime"))).cast("string").alias(f"latest{i}"),
-            F.bit_xor(F.when(mine, F.xxhash64("path"))).cast("string").alias(f"names{i}"),
-        ]
-    row = files.agg(*measures).first()
-    return {
-        name: _digest(path, {k: row[f"{k}{i}"] for k in ("n", "size", "latest", "names")})
-        for i, (name, path) in enumerate(paths.items()) if row[f"n{i}"]
-    }
+    """Per stored table that exists, a digest of its files: count, total size, latest change and names."""
+    summary = _file_summary(spark, paths)
+    return {} if summary is None else {r["name"]: _digest(paths[r["name"]], r["value"]) for r in summary.collect()}
 
 
 def layer_folder(spark: SparkSession, source: str) -> str:
     """The folder holding every clean layer of one source location."""
-    name = os.path.basename(source.rstrip("/")).replace(".", "_")
+    name = re.sub(r"\W", "_", os.path.basename(source.rstrip("/")))
     place = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return os.path.join(work_dir(spark), "clean_layer", f"{name}-{place}")
 
@@ -185,39 +164,20 @@ def signatures_and_layers(spark: SparkSession,
     markers are known before the signatures are; the file summary and the
     markers are read as one union and matched here.
     """
-    try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(list(paths.values())).select("path", "length", "modificationTime"))
-    except AnalysisException:
-        signatures = source_signatures(spark, paths)
-        prefixes = {n: layer_prefix(spark, paths[n], sig) for n, sig in signatures.items()}
-        return signatures, published_layers(spark, prefixes)
-    measures = []
-    for i, path in enumerate(paths.values()):
-        stem = path.rstrip("/")
-        mine = F.col("path").endswith(stem) | F.col("path").contains(stem + "/")
-        measures += [
-            F.count_if(mine).cast("string").alias(f"n{i}"),
-            F.sum(F.when(mine, F.col("length"))).cast("string").alias(f"size{i}"),
-            F.max(F.when(mine, F.col("modificationTime"))).cast("string").alias(f"latest{i}"),
-            F.bit_xor(F.when(mine, F.xxhash64("path"))).cast("string").alias(f"names{i}"),
-        ]
-    summary = files.agg(*measures).select(F.lit("files").alias("kind"), F.to_json(F.struct("*")).alias("value"))
+    summary = _file_summary(spark, paths)
+    if summary is None:
+        return {}, {}
     folders = [layer_folder(spark, p) for p in paths.values()]
     base = os.path.dirname(folders[0])
     names = ",".join(sorted({os.path.basename(f) for f in folders}))
     try:
-        markers = spark.read.text(f"{base}/{{{names}}}/*.published").select(F.lit("marker").alias("kind"), "value")
-        rows = summary.unionByName(markers).collect()
+        markers = spark.read.text(f"{base}/{{{names}}}/*.published")
+        rows = summary.unionByName(markers.select(F.lit(None).cast("string").alias("name"), "value")).collect()
     except AnalysisException:
         rows = summary.collect()
-    row = json.loads(next(r["value"] for r in rows if r["kind"] == "files"))
-    signatures = {
-        name: _digest(path, {k: row.get(f"{k}{i}") for k in ("n", "size", "latest", "names")})
-        for i, (name, path) in enumerate(paths.items()) if row.get(f"n{i}") not in (None, "0")
-    }
+    signatures = {r["name"]: _digest(paths[r["name"]], r["value"]) for r in rows if r["name"] is not None}
     layers: dict[str, str] = {}
-    for folder in sorted(r["value"] for r in rows if r["kind"] == "marker"):
+    for folder in sorted(r["value"] for r in rows if r["name"] is None):
         layers.setdefault(folder.rsplit("-", 1)[0], folder)
     return signatures, layers
 
@@ -263,7 +223,7 @@ def staged_clean(spark: SparkSession, raw: DataFrame, source: str,
     commits, so readers, which take the first marker, never see a
     half-written layer, and concurrent writers never mix files.
     """
-    prefix = layer_prefix(spark, source, signature or source_signature(spark, source))
+    prefix = layer_prefix(spark, source, signature or source_signatures(spark, {source: source})[source])
     existing = _published(spark, prefix)
     if existing is not None:
         return existing

@@ -53,8 +53,8 @@ def test_damage_levels(spark):
 
 
 def test_death_hours(spark):
-    values = ["04:43:00", "4:43", "23:59", "24:00", "12:3", "noon", None, "07:15:00 "]
-    assert _apply(spark, values, death_hour("x")) == [4, 4, 23, None, None, None, None, None]
+    values = ["04:43:00", "4:43", "23:59", "24:00", "12:3", "noon", None, "07:15:00 ", "4:43:00"]
+    assert _apply(spark, values, death_hour("x")) == [4, 4, 23, None, None, None, None, None, None]
 
 
 def test_contains_helpers_treat_null_as_false(spark):

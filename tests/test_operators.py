@@ -233,3 +233,36 @@ def test_null_profile_lists_columns_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "CRASH_ID bigint, CHARGE string")
     rows = sorted(tuple(r) for r in column_null_profile({"crash_charges": empty}).collect())
     assert rows == [("crash_charges", "CHARGE", 0, 0, 0, 0), ("crash_charges", "CRASH_ID", 0, 0, 0, 0)]
+
+
+def test_clean_tables_on_every_kind_of_path(spark, small, scratch):
+    import os
+
+    expected = CrashTables(spark, small, stage_clean=False).clean("damages").count()
+    copy = os.path.join(scratch, "damages")
+    spark.read.parquet(os.path.join(small, "crash_damages.parquet")).repartition(3).write.parquet(copy)
+    # Relative paths are resolved against the folder in which Spark was started.
+    relative = os.path.relpath(copy, spark.sparkContext._jvm.java.lang.System.getProperty("user.dir"))
+    for path in (f"file://{copy}", f"file:{copy}", f"{copy}/part-*.parquet", copy, f"{copy}/", relative):
+        for _ in range(2):  # the second catalog finds the stored clean table
+            assert CrashTables(spark, paths={"damages": path}).clean("damages").count() == expected
+
+
+def test_unit_cases_hold_each_unit_once(spark):
+    import builders
+    from crashlens.plans.explore import unit_case_layer
+
+    # Made-up crash records.
+    unit, person = {"CRASH_ID": 1, "UNIT_NBR": 1}, {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1}
+    codes = "CRASH_ID bigint, UNIT_NBR bigint, {} string"
+    layer = unit_case_layer(
+        builders.units(spark, [{**unit, "VEH_MAKE_ID": "X "}, {**unit, "VEH_MAKE_ID": "X"}, {**unit, "UNIT_NBR": 2}]),
+        builders.persons(spark, [{**person, "PRSN_INJRY_SEV_ID": "KILLED"}, {**person, "PRSN_AGE": "NA"},
+                                 {**person, "PRSN_NBR": 2}, {**person, "CRASH_ID": 9}]),
+        builders.charges(spark, [{**person, "CHARGE": "A"}, {**person, "CHARGE": "B"}]),
+        builders.damages(spark, [{"CRASH_ID": 1, "DAMAGED_PROPERTY": "FENCE"}]),
+        spark.createDataFrame([(1, 1, "B"), (1, 1, "A"), (1, 1, None)], codes.format("DRVR_LIC_ENDORS_ID")),
+        spark.createDataFrame([], codes.format("DRVR_LIC_RESTRIC_ID")))
+    columns = ["UNIT_NBR", "VEH_MAKE_ID", "persons", "killed", "charges", "endorsements", "restrictions", "damage_rows"]
+    assert [tuple(r) for r in layer.orderBy("UNIT_NBR").select(columns).collect()] == [
+        (1, "X", 2, 1, 2, ["A", "B"], [], 1), (2, None, 0, 0, 0, [], [], 1)]
