@@ -458,11 +458,15 @@ def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- The crash report and result sinks ---------------------------------------------------------
 
-def crash_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight analyses stored as CSV under a fresh folder; one headline per analysis."""
-    out = fresh_folder(spark, "crash_report")
+def crash_report_run(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "csv") -> DataFrame:
+    """The eight analyses, each stored in its folder under ``out``; one headline per analysis.
+
+    Running again with the same ``out`` replaces the stored tables. By default
+    they go to a new folder under the session's work folder.
+    """
+    out = out or fresh_folder(spark, "crash_report")
     outputs = {name: os.path.join(out, name) for name in report.ANALYSIS_NAMES}
-    return report.run_report(spark, _tables(spark, folder), outputs, "csv")
+    return report.run_report(spark, _tables(spark, folder), outputs, fmt)
 
 
 def result_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
