@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.sampling import sample_groups
 from crashlens.plans import analyses, approximate, as_asked, deliveries, explore, models, profiles, report
-from crashlens.schemas import ARCHIVES_FILE, TABLE_FILES
+from crashlens.schemas import ARCHIVES_FILE, STUDY_FILES, TABLE_FILES
 from crashlens.session import fresh_folder, materialize
 from crashlens.sources import sinks
 from crashlens.sources.catalog import CrashTables
@@ -469,6 +469,17 @@ def crash_report_run(spark: SparkSession, folder: str, out: str | None = None, f
     return report.run_report(spark, _tables(spark, folder), outputs, fmt)
 
 
+def extract_report_run(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "csv") -> DataFrame:
+    """The analyses that the zipped extracts allow, over the rows of all archives, each stored under ``out``.
+
+    Malformed lines are quarantined as in ``archive_units_scan``.
+    """
+    out = out or fresh_folder(spark, "extract_report")
+    outputs = {name: os.path.join(out, name) for name in report.ANALYSIS_NAMES}
+    units, persons = (scan(spark, folder).drop("archive_name") for scan in (archive_units_scan, archive_persons_scan))
+    return report.run_extract_report(units, persons, outputs, fmt)
+
+
 def result_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Analysis 3's table written in every supported format and read back."""
     counts = analyses.female_licence_states(_tables(spark, folder, "persons").clean("persons"))
@@ -482,13 +493,17 @@ def vin_crash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Models --------------------------------------------------------------------------------------
 
+def _study(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Persons and units of the injury study, whose recorded outcomes the models learn from."""
+    persons, units = (spark.read.parquet(os.path.join(folder, name + ".parquet")) for name in STUDY_FILES)
+    return persons, units
+
+
 def fatality_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Killed probability of every person from person and unit attributes."""
-    t = _tables(spark, folder, "persons", "units")
-    return models.fatality_risk_model(t.clean("persons"), t.clean("units"))
+    """Killed probability of every person of the injury study, also where the outcome is still open."""
+    return models.fatality_risk_model(*_study(spark, folder))
 
 
 def injury_severity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted injury severity class of every person from crash attributes."""
-    t = _tables(spark, folder, "persons", "units")
-    return models.injury_severity_model(t.clean("persons"), t.clean("units"))
+    """Predicted injury severity class of every person of the injury study."""
+    return models.injury_severity_model(*_study(spark, folder))

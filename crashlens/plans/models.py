@@ -1,23 +1,21 @@
 """Learned models over persons and their own units: fatality risk and injury severity.
 
 Features are what is known about a person and their vehicle apart from the
-outcome: person type, seat, restraint, airbag, helmet, ejection, alcohol and
-drug results, licence type, age, and the unit's body style, damage levels,
-contributing factors and model year. Outcome columns (injury severity, death
-time, injury and death counters of the person or unit) are never features.
+outcome: person type, gender, restraint, airbag, helmet, ejection, alcohol
+result and age, and the unit's body style, damage, contributing factor and
+model year. Outcome columns are never features.
 
 Each person key (CRASH_ID, UNIT_NBR, PRSN_NBR) is one example; categorical
-texts are put in normal form so case and spacing variants meet. Whole crashes
-go to training or to the held-out set by a seeded hash of ``CRASH_ID``, so
-persons of one crash are never split across the two. Training, indexing and
-scoring are Spark ML stages: category frequencies, gradients and scores are
-all computed as distributed aggregations and maps.
+texts are put in normal form so case and spacing variants meet. Persons whose
+severity is not known yet are scored but not learned from. Whole crashes go to
+training or to the held-out set by a seeded hash of ``CRASH_ID``, so persons of
+one crash are never split across the two. Training, indexing and scoring are
+Spark ML stages over examples stored in the session's work folder.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
@@ -27,22 +25,20 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import counter_value, damage_level, normal_text
 from crashlens.operators.sampling import group_chosen
+from crashlens.session import materialize
 
 PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
 PERSON_CATEGORIES = [
-    "PRSN_TYPE_ID", "PRSN_OCCPNT_POS_ID", "PRSN_GNDR_ID", "PRSN_EJCT_ID", "PRSN_REST_ID",
-    "PRSN_AIRBAG_ID", "PRSN_HELMET_ID", "PRSN_ALC_RSLT_ID", "PRSN_DRG_RSLT_ID",
-    "DRVR_LIC_TYPE_ID",
-]
-UNIT_CATEGORIES = [
-    "UNIT_DESC_ID", "VEH_BODY_STYL_ID", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID",
-    "FIRST_HARM_EVT_INV_ID", "VEH_DMAG_AREA_1_ID",
+    "PRSN_TYPE_ID", "PRSN_GNDR_ID", "PRSN_EJCT_ID", "PRSN_REST_ID", "PRSN_AIRBAG_ID",
+    "PRSN_HELMET_ID", "PRSN_ALC_RSLT_ID",
 ]
+UNIT_CATEGORIES = ["VEH_BODY_STYL_ID", "CONTRIB_FACTR_1_ID", "VEH_DMAG_AREA_1_ID"]
+CATEGORIES = [*PERSON_CATEGORIES, *UNIT_CATEGORIES, "age_decade"]
 NUMERIC = ["age", "model_year", "damage_level"]
 
-# Severity texts that say nothing about the outcome; such persons are scored, not learned from.
+# Severity texts that say nothing about the outcome.
 UNKNOWN_SEVERITY = ["NA", "UNKNOWN"]
 
 #: Far above what the fits need, so that convergence ends them.
@@ -54,74 +50,67 @@ def _category(c: str):
 
 
 def person_examples(persons: DataFrame, units: DataFrame) -> DataFrame:
-    """One row per person key with outcome labels and features (persons with their own unit).
+    """One row per person key with its outcome and features (persons with their own unit).
 
     Both sides are reduced to one row per key before the join (smallest text
     per attribute, so repeated and near-repeated rows give one example), and
-    the join is then one-to-one.
+    the join is then one-to-one. ``severity`` and ``killed`` are NULL where the
+    outcome is not known.
     """
+    severity = normal_text("PRSN_INJRY_SEV_ID")
     person_rows = persons.groupBy(*PERSON_KEY).agg(
-        F.max((F.col("PRSN_INJRY_SEV_ID") == "KILLED").cast("int")).alias("killed"),
-        F.min(normal_text("PRSN_INJRY_SEV_ID")).alias("severity"),
+        F.min(F.when(~severity.isin(UNKNOWN_SEVERITY), severity)).alias("severity"),
         F.min(counter_value("PRSN_AGE")).alias("age"),
         *[F.min(_category(c)).alias(c) for c in PERSON_CATEGORIES])
     unit_rows = units.groupBy(*UNIT_KEY).agg(
         F.min(counter_value("VEH_MOD_YEAR")).alias("model_year"),
-        F.max(F.greatest(damage_level("VEH_DMAG_SCL_1_ID"), damage_level("VEH_DMAG_SCL_2_ID")))
-        .alias("damage_level"),
+        F.max(damage_level("VEH_DMAG_SCL_1_ID")).alias("damage_level"),
         *[F.min(_category(c)).alias(c) for c in UNIT_CATEGORIES])
-    examples = person_rows.join(unit_rows, UNIT_KEY, "left")
-    filled = {c: F.coalesce(F.col(c), F.lit("NO UNIT")) for c in UNIT_CATEGORIES}
-    return examples.select(
-        *PERSON_KEY, F.coalesce("killed", F.lit(0)).alias("killed"), "severity",
-        *[F.col(c) for c in PERSON_CATEGORIES], *[filled[c].alias(c) for c in UNIT_CATEGORIES],
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC],
+    return person_rows.join(unit_rows, UNIT_KEY, "left").select(
+        *PERSON_KEY, "severity", (F.col("severity") == "KILLED").cast("int").alias("killed"),
+        *PERSON_CATEGORIES, *[F.coalesce(c, F.lit("NO UNIT")).alias(c) for c in UNIT_CATEGORIES],
+        F.coalesce(F.floor(F.col("age") / 10).cast("string"), F.lit("MISSING")).alias("age_decade"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC],
         *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC])
 
 
-def _feature_stages() -> list:
-    categories = PERSON_CATEGORIES + UNIT_CATEGORIES
-    indexed = [f"{c}_index" for c in categories]
-    encoded = [f"{c}_onehot" for c in categories]
-    numeric = [f"{c}_filled" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC]
-    return [
-        StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep"),
-    ]
-
-
-def _with_filled_numbers(examples: DataFrame) -> DataFrame:
-    return examples.select("*", *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"{c}_filled") for c in NUMERIC])
+def _fit(training: DataFrame, label: str, family: str) -> PipelineModel:
+    """Category codes and a logistic regression, fitted until it converges."""
+    codes, flags = [f"{c}_index" for c in CATEGORIES], [f"{c}_flags" for c in CATEGORIES]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORIES, outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=flags, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*flags, *NUMERIC, *[f"{c}_missing" for c in NUMERIC]], outputCol="features"),
+        LogisticRegression(labelCol=label, family=family, maxIter=MAX_ITERATIONS, regParam=0.0005),
+    ]).fit(training)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit of {label} did not converge in {MAX_ITERATIONS} iterations")
+    return model
 
 
-def _split(examples: DataFrame, train_fraction: float, seed: int) -> DataFrame:
-    return examples.withColumn("in_training", group_chosen("CRASH_ID", train_fraction, seed))
+def _examples(persons: DataFrame, units: DataFrame, train_fraction: float, seed: int) -> DataFrame:
+    split = group_chosen("CRASH_ID", train_fraction, seed)
+    return materialize(person_examples(persons, units).withColumn("in_training", split), "examples")
 
 
 def fatality_risk_model(persons: DataFrame, units: DataFrame, train_fraction: float = 0.8,
                         seed: int = 42) -> DataFrame:
     """Killed probability of every person, from a logistic regression.
 
-    Examples are not weighted, so that the mean score matches the share of persons killed. Returns the person key, the observed
-    ``killed`` flag, whether the person's crash was used for training, and
-    ``killed_probability``.
+    Examples are not weighted, so that the mean score matches the share of
+    persons killed. Returns the person key, the observed ``killed`` flag (NULL
+    while the outcome is open), whether the person's crash was used for
+    training, and ``killed_probability``.
     """
-    examples = _split(_with_filled_numbers(person_examples(persons, units)), train_fraction, seed)
-    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
-    training = examples.where("in_training")
-    model = Pipeline(stages=_feature_stages() + [
-        LogisticRegression(featuresCol="features", labelCol="killed", maxIter=MAX_ITERATIONS, regParam=0.001, elasticNetParam=0.0),
-    ]).fit(training)
-    scored = model.transform(examples).select(
-        *PERSON_KEY, "killed", "in_training",
-        vector_to_array("probability")[1].alias("killed_probability"))
-    return scored
+    examples = _examples(persons, units, train_fraction, seed)
+    model = _fit(examples.where("in_training AND killed IS NOT NULL"), "killed", "binomial")
+    return model.transform(examples).select(
+        *PERSON_KEY, "killed", "in_training", vector_to_array("probability")[1].alias("killed_probability"))
 
 
 def held_out_auc(scores: DataFrame) -> float:
     """Area under the ROC curve of ``killed_probability`` on persons of held-out crashes."""
-    held_out = scores.where(~F.col("in_training")).select(
+    held_out = scores.where("NOT in_training AND killed IS NOT NULL").select(
         F.col("killed").cast("double").alias("label"), F.col("killed_probability").alias("raw"))
     return BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label").evaluate(held_out)
 
@@ -130,31 +119,23 @@ def injury_severity_model(persons: DataFrame, units: DataFrame, train_fraction:
                           seed: int = 42) -> DataFrame:
     """Predicted injury severity class of every person, from a multinomial logistic regression.
 
-    Persons whose recorded severity is NULL, 'NA' or 'UNKNOWN' are scored but
-    not learned from. Returns the person key, the recorded ``severity``,
-    whether the crash was used for training, ``predicted_severity`` and the
-    model's ``confidence`` in it.
+    Returns the person key, the recorded ``severity`` (NULL while the outcome
+    is open), whether the crash was used for training, ``predicted_severity``
+    and the model's ``confidence`` in it.
     """
-    examples = _split(_with_filled_numbers(person_examples(persons, units)), train_fraction, seed)
-    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
-    known = F.col("severity").isNotNull() & ~F.col("severity").isin(UNKNOWN_SEVERITY)
-    training = examples.where(F.col("in_training") & known)
+    examples = _examples(persons, units, train_fraction, seed)
+    training = examples.where("in_training AND severity IS NOT NULL")
     labels = StringIndexer(inputCol="severity", outputCol="label").fit(training)
-    model = Pipeline(stages=_feature_stages() + [
-        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=MAX_ITERATIONS, regParam=0.001),
-        IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels.labels),
-    ]).fit(labels.transform(training))
-    scored = model.transform(examples)
-    return scored.select(
+    model = _fit(labels.transform(training), "label", "multinomial")
+    names = IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels.labels)
+    return names.transform(model.transform(examples)).select(
         *PERSON_KEY, "severity", "in_training", "predicted_severity",
         F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
 def held_out_accuracy(scores: DataFrame) -> tuple[float, float]:
     """(model accuracy, majority-class accuracy) on held-out persons with a known severity."""
-    held_out = scores.where(~F.col("in_training") & F.col("severity").isNotNull()
-                            & ~F.col("severity").isin(UNKNOWN_SEVERITY))
+    held_out = scores.where("NOT in_training AND severity IS NOT NULL")
     row = held_out.agg(F.avg((F.col("severity") == F.col("predicted_severity")).cast("double")).alias("acc"),
                        F.count(F.lit(1)).alias("n")).first()
     top = held_out.groupBy("severity").count().orderBy(F.desc("count")).first()

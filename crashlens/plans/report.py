@@ -17,15 +17,16 @@ again; so headlines and stored tables always agree.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import desc_then_key, joined_values, top_k
+from crashlens.operators import dedup_rows, desc_then_key, joined_values, top_k
 from crashlens.plans import analyses
+from crashlens.session import materialize
 from crashlens.sources.catalog import CrashTables
 from crashlens.sources.sinks import read_result, write_result
 
@@ -53,30 +54,45 @@ def report_tables(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def stored_headlines(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per analysis: its headline computed from its stored detail table."""
+    """One row per stored analysis: its headline computed from its stored detail table."""
     def answer(name: str, df: DataFrame, column: str) -> DataFrame:
         return df.select(F.lit(name).alias("analysis"), F.col(column).cast("string").alias("answer"))
 
     def rows(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n"))
 
-    a1, a2, a3, a4 = stored["A1"], stored["A2"], stored["A3"], stored["A4"]
-    a6, a7, a8 = stored["A6"], stored["A7"], stored["A8"]
-    top_state = top_k(a3, desc_then_key("count", "DRVR_LIC_STATE_ID"), 1).agg(
-        F.first("DRVR_LIC_STATE_ID").alias("state"))
-    parts = [
-        answer("A1", rows(a1), "n"),
-        answer("A2", rows(a2), "n"),
-        answer("A3", top_state, "state"),
-        answer("A4", joined_values(a4, "VEH_MAKE_ID", desc_then_key("TOT_CASUALTIES", "VEH_MAKE_ID"),
-                                   ", ", "makes"), "makes"),
-        answer("A5", a1.sparkSession.createDataFrame([(None,)], "answer string"), "answer"),
-        answer("A6", joined_values(a6, "DRVR_ZIP", desc_then_key("count", "DRVR_ZIP"), ",", "zips"), "zips"),
-        answer("A7", a7.agg(F.count_distinct("CRASH_ID").alias("n")), "n"),
-        answer("A8", joined_values(a8, "VEH_MAKE_ID", desc_then_key("count", "VEH_MAKE_ID"),
-                                   ", ", "makes"), "makes"),
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    def top_state(df: DataFrame) -> DataFrame:
+        return top_k(df, desc_then_key("count", "DRVR_LIC_STATE_ID"), 1).agg(F.first("DRVR_LIC_STATE_ID").alias("n"))
+
+    def joined(column: str, measure: str, separator: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda df: joined_values(df, column, desc_then_key(measure, column), separator, "n")
+
+    headlines = {
+        "A1": rows,
+        "A2": rows,
+        "A3": top_state,
+        "A4": joined("VEH_MAKE_ID", "TOT_CASUALTIES", ", "),
+        "A5": lambda df: df.agg(F.lit(None).alias("n")),
+        "A6": joined("DRVR_ZIP", "count", ","),
+        "A7": lambda df: df.agg(F.count_distinct("CRASH_ID").alias("n")),
+        "A8": joined("VEH_MAKE_ID", "count", ", "),
+    }
+    return reduce(DataFrame.unionByName, [answer(name, headlines[name](df), "n") for name, df in stored.items()])
+
+
+def store_tables(details: Mapping[str, DataFrame], outputs: Mapping[str, str], fmt: str,
+                 parallel_writes: int = 4) -> dict[str, DataFrame]:
+    """Writes each analysis table to its folder, replacing earlier contents, and reads it back."""
+    missing = [a for a in details if a not in outputs]
+    if missing:
+        raise ValueError(f"no output folder for {missing}")
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        writes = [pool.submit(write_result, detail, outputs[name], fmt)
+                  for name, detail in details.items()]
+        for done in writes:
+            done.result()
+    return {name: read_result(detail.sparkSession, outputs[name], fmt, detail.schema)
+            for name, detail in details.items()}
 
 
 def run_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[str, str],
@@ -87,16 +103,26 @@ def run_report(spark: SparkSession, tables: CrashTables, outputs: Mapping[str, s
     The returned headlines are computed from the stored tables, read back
     with their declared schemas.
     """
-    missing = [a for a in ANALYSIS_NAMES if a not in outputs]
-    if missing:
-        raise ValueError(f"no output folder for {missing}")
-    clean = clean_tables(tables)
-    details = report_tables(clean)
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        writes = [pool.submit(write_result, detail, outputs[name], fmt)
-                  for name, detail in details.items()]
-        for done in writes:
-            done.result()
-    stored = {name: read_result(spark, outputs[name], fmt, detail.schema)
-              for name, detail in details.items()}
-    return stored_headlines(stored)
+    return stored_headlines(store_tables(report_tables(clean_tables(tables)), outputs, fmt, parallel_writes))
+
+
+def run_extract_report(units: DataFrame, persons: DataFrame, outputs: Mapping[str, str],
+                       fmt: str = "csv") -> DataFrame:
+    """The analyses that zipped extracts have the columns for, stored and summed up.
+
+    ``units`` and ``persons`` are the rows of all archives, so a row delivered
+    twice is removed here. ``outputs`` maps A1, A2, A3, A4 and A6 to folders,
+    each replaced by this run. Returns ``analysis``, ``answer`` and
+    ``stored_rows``, the length of the stored table.
+    """
+    u, p = materialize(dedup_rows(units), "extract_units"), materialize(dedup_rows(persons), "extract_persons")
+    stored = store_tables({
+        "A1": analyses.male_fatalities(p),
+        "A2": analyses.two_wheelers(u),
+        "A3": analyses.female_licence_states(p),
+        "A4": analyses.casualty_make_band(u),
+        "A6": analyses.alcohol_zip_codes(u, p),
+    }, outputs, fmt)
+    lengths = reduce(DataFrame.unionByName, [
+        df.agg(F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("stored_rows")) for name, df in stored.items()])
+    return stored_headlines(stored).join(lengths, "analysis")

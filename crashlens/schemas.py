@@ -21,6 +21,9 @@ TABLE_FILES = {
 
 ARCHIVES_FILE = "extract_archives"
 
+# Persons and units of the injury study, in that order.
+STUDY_FILES = ("study_persons", "study_units")
+
 # Units: one row per vehicle or other unit of a crash (37 columns).
 UNIT_COLUMNS = [
     "CRASH_ID", "UNIT_NBR", "UNIT_DESC_ID", "VEH_PARKED_FL", "VEH_HNR_FL",

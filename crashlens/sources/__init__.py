@@ -1,12 +1,13 @@
 """Readers and writers: table catalogs, CSV files, zipped extracts and result sinks."""
 
 from crashlens.sources.catalog import CrashTables, register_views
-from crashlens.sources.csv import load_csv, load_csv_inferred
+from crashlens.sources.csv import load_csv, load_csv_catalog, load_csv_inferred
 from crashlens.sources.sinks import read_result, write_result
 
 __all__ = [
     "CrashTables",
     "load_csv",
+    "load_csv_catalog",
     "load_csv_inferred",
     "read_result",
     "register_views",

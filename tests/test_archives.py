@@ -212,3 +212,26 @@ def test_schema_inference_without_good_lines_lists_every_column_as_text(spark, a
     empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in UNIT_COLUMNS))
     types = [tuple(r) for r in infer_column_types(empty, UNIT_COLUMNS).collect()]
     assert types == [(c, "string") for c in UNIT_COLUMNS]
+
+
+def test_extract_report_counts_rows_of_all_archives_once(spark, archives, scratch):
+    archives.write.parquet(os.path.join(scratch, "extract_archives.parquet"))
+    out = os.path.join(scratch, "report")
+    for _ in range(2):
+        report = {r["analysis"]: (r["answer"], r["stored_rows"])
+                  for r in jobs.extract_report_run(spark, scratch, out, "parquet").collect()}
+        # No male was killed, no motorcycle and no female delivered, and there are fewer than five makes.
+        assert report == {"A1": ("0", 0), "A2": ("0", 0), "A3": (None, 0), "A4": (report["A4"][0], 0),
+                          "A6": (report["A6"][0], 0)}
+        assert not report["A4"][0] and not report["A6"][0]
+
+
+def test_extract_report_agrees_with_the_scans(spark, small):
+    report = {r["analysis"]: r for r in jobs.extract_report_run(spark, small).collect()}
+    units_rows = jobs.archive_units_scan(spark, small).drop("archive_name").distinct()
+    persons_rows = jobs.archive_persons_scan(spark, small).drop("archive_name").distinct()
+    motorcycles = units_rows.where("VEH_BODY_STYL_ID LIKE '%MOTORCYCLE%'").count()
+    states = persons_rows.where("PRSN_GNDR_ID = 'FEMALE'").select("DRVR_LIC_STATE_ID").distinct().count()
+    assert report["A2"]["answer"] == str(motorcycles) and report["A2"]["stored_rows"] == motorcycles
+    assert report["A3"]["stored_rows"] == states
+    assert set(report) == {"A1", "A2", "A3", "A4", "A6"}
