@@ -483,7 +483,7 @@ def extract_report_run(spark: SparkSession, folder: str, out: str | None = None,
 def result_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Analysis 3's table written in every supported format and read back."""
     counts = analyses.female_licence_states(_tables(spark, folder, "persons").clean("persons"))
-    return sinks.roundtrip(spark, counts, fresh_folder(spark, "sink_roundtrip"))
+    return sinks.roundtrip(spark, materialize(counts, "licence_states"), fresh_folder(spark, "sink_roundtrip"))
 
 
 def vin_crash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,13 @@ def joined_row_counts(sides: list[tuple], on: list[str], name: str = "count",
     joined = reduce(lambda left, right: left.join(right, on, "inner"), grouped)
     product = reduce(mul, [F.col(f"_n{i}") for i in range(len(sides))])
     return joined.groupBy(*attributes).agg(F.sum(product).cast("bigint").alias(name))
+
+
+def matched_row_counts(left: DataFrame, right: DataFrame, on: list[str], attributes: list[str],
+                       name: str = "count") -> DataFrame:
+    """Counts ``left ⋈ right`` per attribute where ``on`` nearly identifies the rows of one side.
+
+    Counting such a side first, as ``joined_row_counts`` does, would not make
+    it smaller and costs a shuffle more, so the rows are joined as they are.
+    """
+    return left.join(right, on).groupBy(*attributes).agg(F.count(F.lit(1)).alias(name))

@@ -24,7 +24,7 @@ from crashlens.functions import (
     level_number_above,
     not_in_values,
 )
-from crashlens.operators import desc_then_key, joined_row_counts, top_k, top_per_group
+from crashlens.operators import desc_then_key, matched_row_counts, top_k, top_per_group
 from crashlens.plans import analyses
 
 LICENCE_STATE_SENTINELS = ["NA", "Unknown", "Other"]
@@ -60,9 +60,9 @@ def body_style_ethnicity_unit_level(persons: DataFrame, units: DataFrame) -> Dat
     """Per body style, the most frequent ethnicity of the persons of its own units, with the count."""
     kept_units = units.where(not_in_values("VEH_BODY_STYL_ID", analyses.BODY_STYLE_SENTINELS))
     kept_persons = persons.where(not_in_values("PRSN_ETHNICITY_ID", analyses.ETHNICITY_SENTINELS))
-    pairs = joined_row_counts(
-        [(kept_units, ["VEH_BODY_STYL_ID"]), (kept_persons, ["PRSN_ETHNICITY_ID"])],
-        on=UNIT_KEY, name="count")
+    pairs = matched_row_counts(
+        kept_units.select(*UNIT_KEY, "VEH_BODY_STYL_ID"), kept_persons.select(*UNIT_KEY, "PRSN_ETHNICITY_ID"),
+        on=UNIT_KEY, attributes=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"])
     return top_per_group(pairs, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count")
 
 
@@ -105,9 +105,9 @@ def _real_plate_state() -> F.Column:
 
 def charged_plate_states(charges: DataFrame, units: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` real plate states with most charges joined to their own unit."""
-    counts = joined_row_counts(
-        [(charges, []), (units.where(_real_plate_state()), ["VEH_LIC_STATE_ID"])],
-        on=UNIT_KEY, name="charges")
+    counts = matched_row_counts(
+        charges.select(*UNIT_KEY), units.where(_real_plate_state()).select(*UNIT_KEY, "VEH_LIC_STATE_ID"),
+        on=UNIT_KEY, attributes=["VEH_LIC_STATE_ID"], name="charges")
     return top_k(counts, desc_then_key("charges", "VEH_LIC_STATE_ID"), k)
 
 
@@ -124,10 +124,8 @@ def speeding_makes_unit_level(charges: DataFrame, persons: DataFrame, units: Dat
     kept_units = (units.where(not_in_values("VEH_MAKE_ID", ["NA"]))
                   .join(top_colours, "VEH_COLOR_ID", "left_semi")
                   .join(top_states, "VEH_LIC_STATE_ID", "left_semi"))
-    charged = joined_row_counts(
-        [(charges.where(F.col("CHARGE").contains("SPEED")), []),
-         (persons.where(F.col("DRVR_LIC_TYPE_ID").isin(analyses.LICENSED_TYPES)), [])],
-        on=PERSON_KEY, name="weight", keep=UNIT_KEY)
-    counts = joined_row_counts([(charged, [], "weight"), (kept_units, ["VEH_MAKE_ID"])],
-                               on=UNIT_KEY, name="count")
+    licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(analyses.LICENSED_TYPES)).select(*PERSON_KEY)
+    charged = charges.where(F.col("CHARGE").contains("SPEED")).select(*PERSON_KEY).join(licensed, PERSON_KEY)
+    counts = matched_row_counts(charged.select(*UNIT_KEY), kept_units.select(*UNIT_KEY, "VEH_MAKE_ID"),
+                                on=UNIT_KEY, attributes=["VEH_MAKE_ID"])
     return top_k(counts, desc_then_key("count", "VEH_MAKE_ID"), k)

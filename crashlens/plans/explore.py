@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import counter_or_zero, counter_value, damage_level, death_hour, normal_text, not_in_values
-from crashlens.operators import desc_then_key, joined_row_counts, number_rows
+from crashlens.operators import desc_then_key, joined_row_counts, matched_row_counts, number_rows
 from crashlens.operators.components import connected_components, star_edges
 from crashlens.plans.profiles import FACTOR_COLUMNS
 from crashlens.session import materialize
@@ -62,8 +62,8 @@ def fatal_crash_charges(charges: DataFrame, units: DataFrame, persons: DataFrame
 
 def plate_state_charge_ranking(charges: DataFrame, units: DataFrame) -> DataFrame:
     """Plate states ranked by charges joined to their own unit (NULL a state, ranked last on ties)."""
-    counts = joined_row_counts([(charges, []), (units, ["VEH_LIC_STATE_ID"])],
-                               on=UNIT_KEY, name="charges")
+    counts = matched_row_counts(charges.select(*UNIT_KEY), units.select(*UNIT_KEY, "VEH_LIC_STATE_ID"),
+                                on=UNIT_KEY, attributes=["VEH_LIC_STATE_ID"], name="charges")
     return number_rows(counts, desc_then_key("charges", "VEH_LIC_STATE_ID")).orderBy("rank")
 
 

@@ -14,7 +14,7 @@ from crashlens import jobs
 ACTING = {
     "archive_units_scan", "archive_persons_scan", "archive_member_audit",
     "archive_schema_inference", "archive_incremental_merge", "clean_units_layer", "clean_persons_layer",
-    "crash_report_run", "result_sink_roundtrip", "stream_units_dedup", "stream_make_casualties",
+    "crash_report_run", "extract_report_run", "result_sink_roundtrip", "stream_units_dedup", "stream_make_casualties",
     "stream_female_licence_states", "stream_archive_ingest", "vin_crash_components",
     "fatality_risk_model", "injury_severity_model",
 }
