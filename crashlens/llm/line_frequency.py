@@ -2,8 +2,9 @@
 
 Lines are compared after lower-casing ASCII letters and joining their words by
 single blanks. For every host the distinct documents with a line are counted;
-copies of one text are one document, so that a text that is copied often does
-not lose its own lines. A line found in more than ``MAX_SHARE`` of a host's
+copies and near copies of one text are one document, so that a text that is
+copied often does not lose its own lines. Near copies are looked for among the
+texts that would lose lines, which are few. A line found in more than ``MAX_SHARE`` of a host's
 documents, and in more than ``MIN_DOCUMENTS``, is furniture such as menus,
 notices and licence lines, and is removed. A document that keeps less than
 ``LEAST_LEFT`` of its words is depleted and rejected.
@@ -23,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.ngram_join import near_duplicates
 from crashlens.session import materialize
 
 MAX_SHARE = 0.05
@@ -31,6 +33,7 @@ LEAST_LEFT = 0.3
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 
+BLANK = xxhash.xxh3_64_intdigest(b"") - (1 << 63)
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -68,34 +71,65 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
             found = [measure(text or "") for text in piece.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("row"), piece.column("id"), piece.column("host"), piece.column("copy"),
+                [piece.column("row"), piece.column("id"), piece.column("host"), piece.column("copy"), piece.column("key"),
                  *(pa.array([x[0][k] for x in found], pa.int64()) for k in range(len(MEASURES))),
                  pa.array([x[1] for x in found], pa.list_(pa.int64())), pa.array([x[2] for x in found], pa.list_(pa.int32()))],
-                ["row", "id", "host", "copy", *MEASURES, "lines", "widths"])
+                ["row", "id", "host", "copy", "key", *MEASURES, "lines", "widths"])
+
+
+def _over_limit(counts: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Columns ``of`` (the host) and ``line``: the lines found in too many of the host's ``documents``."""
+    limit = F.greatest(F.lit(MIN_DOCUMENTS), F.col("documents") * MAX_SHARE)
+    return materialize(counts.join(hosts, counts["host"].eqNullSafe(hosts["host"])).where(F.col("count") > limit)
+                       .select(counts["host"].alias("of"), "line"), "line-frequency")
+
+
+def _common_lines(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines to remove, as ``_over_limit`` gives them; ``texts`` has the ``text`` of every ``key``.
+
+    Counts of different texts say which lines come into question. The texts that have them are then
+    counted by classes of near copies. That lowers a host's number of documents and so its limit,
+    which can bring more lines into question; they are added until there are no more.
+    """
+    different = rows.groupBy("host", F.xxhash64("lines").alias("own")).agg(F.any_value("lines").alias("lines"))
+    all_hosts = materialize(different.groupBy("host").agg(F.count(F.lit(1)).alias("documents")), "line-frequency")
+    all_counts = materialize(
+        different.select("host", F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line") != BLANK)
+        .groupBy("host", "line").count().where(F.col("count") > MIN_DOCUMENTS), "line-frequency")
+    lines = rows.select("host", "key", F.xxhash64("lines").alias("own"), F.explode(F.array_distinct("lines")).alias("line"))
+
+    counts, hosts, known = all_counts, all_hosts, 0
+    often = _over_limit(all_counts, hosts)
+    while (number := often.count()) > known:
+        known = number
+        touched = materialize(lines.join(often.withColumnRenamed("line", "common"), lines["host"].eqNullSafe(F.col("of"))
+                                         & (lines["line"] == F.col("common"))).select("host", "key", "own", "line"), "line-frequency")
+        classes = near_duplicates(texts.join(touched.select("key").distinct(), "key", "left_semi"), id_col="key")
+        members = materialize(touched.join(classes.select("key", "component_id").distinct(), "key"), "line-frequency")
+        counts = members.groupBy("host", "line").agg(F.countDistinct("component_id").alias("count"))
+        fewer = members.groupBy(F.col("host").alias("of")).agg(
+            (F.countDistinct("own") - F.countDistinct("component_id")).alias("fewer"))
+        hosts = materialize(all_hosts.join(fewer, all_hosts["host"].eqNullSafe(fewer["of"]), "left").select(
+            "host", (F.col("documents") - F.coalesce("fewer", F.lit(0))).alias("documents")), "line-frequency")
+        often = _over_limit(all_counts, hosts)
+    return _over_limit(counts, hosts) if known else often
 
 
 def _rules(docs: DataFrame, key: Column, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """Per row its ``copy`` key, measures, ``left`` (words not removed) and ``drop`` (places of removed lines, or null)."""
     given = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                        F.col(host_col).cast("string").alias("host"), key.alias("copy"), F.col(text_col).alias("text"))
-    schema = (f"row long, id {docs.schema[id_col].dataType.simpleString()}, host string, copy long, "
+                        F.col(host_col).cast("string").alias("host"), key.alias("copy"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    schema = (f"row long, id {docs.schema[id_col].dataType.simpleString()}, host string, copy long, key long, "
               + "".join(f"{m} long, " for m in MEASURES) + "lines array<long>, widths array<int>")
     rows = materialize(given.mapInArrow(_measured, schema), "line-frequency")
 
-    texts = rows.groupBy("host", F.xxhash64("lines").alias("text")).agg(F.any_value("lines").alias("lines"))
-    limits = texts.groupBy("host").agg(
-        F.greatest(F.lit(MIN_DOCUMENTS), F.count(F.lit(1)) * MAX_SHARE).alias("limit"))
-    counts = texts.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").count()
-    often = materialize(
-        counts.where(F.col("count") > MIN_DOCUMENTS).join(limits, counts["host"].eqNullSafe(limits["host"]))
-        .where(F.col("count") > F.col("limit")).select(counts["host"].alias("of"), "line"), "line-frequency")
-
+    often = _common_lines(rows, given.select("key", "text"))
     lines = (rows.select("row", "host", F.posexplode(F.arrays_zip("lines", "widths")).alias("at", "x"))
              .select("row", "host", "at", F.col("x.lines").alias("hash"), F.col("x.widths").alias("width"))
              .where("width > 0"))
     removed = (lines.join(often, lines["host"].eqNullSafe(often["of"]) & (lines["hash"] == often["line"]))
                .groupBy("row").agg(F.sum("width").alias("gone"), F.collect_list("at").alias("drop")))
-    return (rows.drop("lines", "widths").join(removed, "row", "left")
+    return (rows.drop("key", "lines", "widths").join(removed, "row", "left")
             .withColumn("left", F.col("n_words") - F.coalesce("gone", F.lit(0))))
 
 

@@ -9,7 +9,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crashlens.llm.chat import rotate_perspectives
 from crashlens.llm.exact_dedup import drop_equal_texts, group_equal_texts
 from crashlens.llm.language import fit_dictionaries, identify_language
@@ -120,6 +122,19 @@ def test_lines_of_many_pages_are_removed(spark):
     assert left == {k: words(k, 60) for k in range(30)}
 
 
+def test_a_large_family_of_near_copies_keeps_one_whole_document(spark):
+    lines = [words(1000 + k, 12) for k in range(20)]
+    menu = "home about contact"
+    family = [(k, "\n".join(change(line, 5) + str(k) if at == k % 20 else line for at, line in enumerate(lines)), "host")
+              for k in range(100)]
+    pages = [(100 + k, f"{menu}\n{words(k, 60)}", "host") for k in range(30)]
+    docs = spark.createDataFrame(family + pages, "doc_id long, text string, source string").withColumn("n_chars", F.length("text"))
+    for stage in (corpus_pipeline.quality, corpus_pipeline.exact_copies, corpus_pipeline.near_copies):
+        docs = stage(spark, docs, "")
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert left == {0: family[0][1]} | {100 + k: words(k, 60) for k in range(30)}
+
+
 def test_a_budget_is_met_to_the_word():
     sizes, counts = np.array([3, 50, 77, 410, 999]), np.array([5, 40, 30, 20, 9])
     for budget in (0, 1000, 7777, int(sizes @ counts)):
