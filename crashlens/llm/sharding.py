@@ -4,8 +4,9 @@ Texts are ordered by a hash and cut into contiguous runs. The ordered atoms
 of that order are ranges of the hash, so equal texts always share an atom and
 their number is bounded whatever the data size. The smallest capacity for
 which the atoms fit into the wanted number of shards is found by binary
-search; each trial fills shards greedily in order. The cuts of the smallest
-capacity are the shard borders.
+search; each trial fills shards greedily in order. No shard exceeds it. Within
+that bound, shards are cut where they come nearest to an equal part of what is
+left, so that one very large group of equal texts doesn't leave others empty.
 
 Everything is Spark SQL. The search runs over one array of at most ``ATOMS``
 sizes; only the cuts, one number per shard, reach the driver.
@@ -39,16 +40,37 @@ aggregate(sequence(1, 63), struct(least_size AS low, 2L * least_size AS high), (
           struct((r.low + r.high) div 2 + 1L AS low, r.high AS high)))).high
 """
 
-# The atoms at which a new shard begins.
+# The size of equal shards when atoms above that size have shards of their own.
+_LEVEL = """
+aggregate(sequence(1, {shards}), aggregate(sizes, 0L, (t, s) -> t + s) div {shards}, (level, i) ->
+    aggregate(sizes, struct(0L AS rest, {shards}L AS free), (a, s) ->
+        if(s > level, struct(a.rest AS rest, a.free - 1L AS free), struct(a.rest + s AS rest, a.free AS free)),
+        a -> a.rest div a.free))
+"""
+
+# Fills shards from the end: the atoms from the k-th of these on fit into k shards.
+_LAST = """
+aggregate(reverse(all), struct(0L AS fill, 0 AS first, cast(array() AS array<int>) AS begins), (a, x) ->
+    if(a.fill + x.size <= {capacity}, struct(a.fill + x.size AS fill, x.atom AS first, a.begins AS begins),
+       struct(x.size AS fill, x.atom AS first, array_append(a.begins, a.first) AS begins))).begins
+"""
+
+# The atoms at which a new shard begins. ``small`` is what a shard holds besides atoms above the level,
+# ``rest`` all that is not in closed shards, and ``free`` the number of shards for it.
 _CUTS = """
-aggregate(all, struct(0L AS fill, cast(array() AS array<int>) AS cuts), (a, x) ->
-    if(a.fill + x.size <= {capacity}, struct(a.fill + x.size AS fill, a.cuts AS cuts),
-       struct(x.size AS fill, array_append(a.cuts, x.atom) AS cuts))).cuts
+aggregate(all, struct(0L AS fill, 0L AS small, false AS large, {rest}L AS rest, {free}L AS free, cast(array() AS array<int>) AS cuts), (a, x) ->
+    if(a.fill > 0 and (a.fill + x.size > {capacity} or (
+           ({shards} - 1 - size(a.cuts) > size({last}) or coalesce(x.atom >= get({last}, {shards} - 2 - size(a.cuts)), false))
+           and (a.large or x.size > {level} or (2L * a.fill + x.size) * a.free > 2L * a.rest))),
+       struct(x.size AS fill, if(x.size > {level}, 0L, x.size) AS small, x.size > {level} AS large, a.rest - a.small AS rest,
+              if(a.large, a.free, greatest(a.free - 1L, 1L)) AS free, array_append(a.cuts, x.atom) AS cuts),
+       struct(a.fill + x.size AS fill, a.small + if(x.size > {level}, 0L, x.size) AS small, a.large or x.size > {level} AS large,
+              a.rest AS rest, a.free AS free, a.cuts AS cuts))).cuts
 """
 
 
 def minimax_cuts(atoms: DataFrame, shards: int) -> list[int]:
-    """Where to cut ordered atoms so that the largest of at most ``shards`` runs is as small as possible.
+    """Where to cut ordered atoms so that the largest of at most ``shards`` runs is as small as possible, and the others near equal.
 
     ``atoms`` has ``atom`` (int, the order) and ``size`` (long, above 0), a bounded number of rows.
     Returns the atoms that begin the second and later runs.
@@ -59,8 +81,15 @@ def minimax_cuts(atoms: DataFrame, shards: int) -> list[int]:
                           f"greatest(array_max(sizes), aggregate(sizes, 0L, (t, s) -> t + s) div {shards})")), "shards")
     used = _SHARDS_USED.format(capacity="(r.low + r.high) div 2")
     capacity = row.select(F.expr(_SMALLEST_CAPACITY.format(used=used, shards=shards))).first()[0]
-    # The capacity is put in as a number: as an expression it would be searched anew for every atom.
-    return row.select(F.expr(_CUTS.format(capacity=capacity))).first()[0] if capacity is not None else []
+    if capacity is None:
+        return []
+    # Results are put in as numbers: as expressions they would be searched anew for every atom.
+    level, last = row.select(F.expr(_LEVEL.format(shards=shards)), F.expr(_LAST.format(capacity=capacity))).first()
+    rest, large = row.select(F.expr(f"aggregate(sizes, 0L, (t, s) -> t + if(s > {level}, 0L, s))"),
+                             F.expr(f"size(filter(sizes, s -> s > {level}))")).first()
+    return row.select(F.expr(_CUTS.format(
+        capacity=capacity, shards=shards, level=level, rest=rest, free=max(shards - large, 1),
+        last=f"cast(array({', '.join(map(str, last))}) AS array<int>)"))).first()[0]
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -189,6 +189,15 @@ def test_shards_keep_equal_texts_together(spark):
         assert sorted(r.slot for r in found if r.shard == k) == list(range(sum(r.shard == k for r in found)))
 
 
+def test_a_very_large_group_leaves_no_shard_empty(spark):
+    rows = [(k, words(k, 20)) for k in range(2000)] + [(2000 + k, words(5000, 20)) for k in range(1000)]
+    found = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=24).collect()
+    sizes = sorted(sum(r.size for r in found if r.shard == k) for k in range(24))
+    assert len({r.shard for r in found if r.doc_id >= 2000}) == 1 and sizes[-1] < 1.05 * sum(sizes) / 3
+    fair = sum(sizes[:-1]) / 23
+    assert sizes[-2] < 1.2 * fair and sizes[1] > 0.8 * fair and sizes[0] > 0
+
+
 def test_languages_are_told_apart_and_empty_texts_are_not(spark):
     tongues = {"one": "kalo mira tesun velo", "two": "schtrung beiheit grauf einz"}
     pick = random.Random(5)
