@@ -10,7 +10,8 @@ gives a score between 0 and 1. When the smallest size leads the second by less
 than ``MIN_MARGIN`` of itself, the prediction is rejected.
 
 The sample is bounded: ``SAMPLE_DOCUMENTS`` documents of each language, chosen
-by a hash, share ``DICTIONARY_BYTES``. Texts without a letter, and missing
+by a hash, share ``DICTIONARY_BYTES``: short texts are taken whole, and of longer
+ones ``PIECES`` from all over the text, all of them with equal parts. Texts without a letter, and missing
 ones, are ``und`` with score 0. Labels are any text; missing ones are not used.
 """
 
@@ -22,11 +23,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_DOCUMENTS = 128
 DICTIONARY_BYTES = 64_000
+PIECES = 5
 MAX_LANGUAGES = 500
 MIN_MARGIN = 0.01
 PIECE_BYTES = 1000
@@ -43,18 +45,32 @@ def letters(text: str) -> bytes:
     return _OTHERS.sub(" ", text.lower()).strip().encode()
 
 
+def _pieces(text: Column, part: Column) -> Column:
+    """The text if it and a blank have at most ``part`` bytes, else so much of it in pieces at equal distances."""
+    width = F.floor(F.length(text) * (part - PIECES) / F.octet_length(text) / PIECES)
+    pieces = [F.substring(text, F.floor((F.length(text) - width) * k / (PIECES - 1)).cast("int") + 1, width.cast("int"))
+              for k in range(PIECES)]
+    return F.when(F.octet_length(text) < part, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def fit_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      label_col: str = "lang") -> dict[str, bytes]:
     """A dictionary of raw text for every label, the most frequent label first."""
     rows = labelled.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(label_col).cast("string").alias("label"), F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text"))
+        F.col(label_col).cast("string").alias("label"), F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text"),
+        (F.octet_length(text_col) + 1).cast("long").alias("bytes"))
     labels = [r.label for r in rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LANGUAGES + 1).collect()]
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages; is {label_col} a language column?")
     nth = F.row_number().over(Window.partitionBy("label").orderBy("order"))
-    chosen = rows.select("label", "order").withColumn("nth", nth).where(F.col("nth") <= SAMPLE_DOCUMENTS)
-    sample = (rows.join(chosen.select("label", "order").distinct(), ["label", "order"], "left_semi")
-              .select("label", "order", F.substring("text", 1, DICTIONARY_BYTES // SAMPLE_DOCUMENTS).alias("text")).collect())
+    chosen = rows.select("label", "order", "bytes").withColumn("nth", nth).where(F.col("nth") <= SAMPLE_DOCUMENTS)
+    # Before each text, shortest first: what is left when all shorter ones are whole, divided among the others.
+    label, shorter = Window.partitionBy("label"), Window.partitionBy("label").orderBy("bytes", "nth")
+    left = DICTIONARY_BYTES - F.coalesce(F.sum("bytes").over(shorter.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = (chosen.withColumn("part", left / (F.count(F.lit(1)).over(label) - F.row_number().over(shorter) + 1))
+             .groupBy("label").agg(F.max("part").alias("part")))
+    sample = (rows.join(chosen.select("label", "order").distinct(), ["label", "order"], "left_semi").join(parts, "label")
+              .select("label", "order", _pieces(F.col("text"), F.col("part")).alias("text")).collect())
     texts = {label: [letters(r.text) for r in sorted(sample) if r.label == label] for label in labels}
     return {label: b" ".join(own)[:DICTIONARY_BYTES] for label, own in texts.items()}
 

@@ -211,6 +211,15 @@ def test_languages_are_told_apart_and_empty_texts_are_not(spark):
     assert [(r.lang_pred, r.score) for r in odd] == [("und", 0.0)] * 2
 
 
+def test_few_long_documents_fill_a_dictionary_from_their_whole_texts(spark):
+    notice = words(7, 200)
+    rows = [(k, f"{notice} {words(100 + k, 5000)}", "rare") for k in range(5)] + [(9, "short text", "rare")]
+    model = fit_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["rare"]
+    assert 60_000 < len(model) <= 64_000 and b"short text" in model
+    for _, text, _ in rows[:5]:
+        assert all(text[at:at + 1000].encode() in model for at in (0, len(text) - 1000))
+
+
 def test_context_improves_held_out_scores(spark):
     pick = random.Random(6)
     rows = [(k, " ".join(pick.choices(("alpha beta gamma" if k % 2 else "uno due tre").split(), k=80))) for k in range(300)]
