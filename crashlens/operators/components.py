@@ -11,7 +11,8 @@ of rounds grows with the logarithm of the component size, not with the data.
 The edges of every round are written as Parquet to the session's checkpoint
 folder and read back. Each round reads its input several times, so without
 that cut the plan would grow geometrically with the rounds; with it, every
-round plans the same small query and a lost executor costs a re-read.
+round plans the same small query and a lost executor costs a re-read. Only
+the result stays in the end.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.session import materialize
+from crashlens.session import materialize, stored_result
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -45,6 +46,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(moved.unionByName(centre))
 
 
+@stored_result("components")
+def _round(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges), "components"))
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node is a centre (no smaller neighbour) or a leaf joined only to a centre."""
     per_node = edges.groupBy("u").agg(F.count(F.lit(1)).alias("degree"), F.min("v").alias("low"))
@@ -56,6 +62,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return strays.unionByName(orphans).isEmpty()
 
 
+@stored_result("components")
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: columns ``node`` and ``component`` (its smallest node).
 
@@ -64,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     current = materialize(_undirected(edges.select("u", "v")), "components")
     while not _is_star_forest(current):
-        current = materialize(_small_star(materialize(_large_star(current), "components")), "components")
+        current = _round(current)
     return current.groupBy(F.col("u").alias("node")).agg(
         F.least(F.col("u"), F.min("v")).alias("component"))
 

@@ -8,14 +8,20 @@ gets a fresh private folder, so tests and one-machine runs work unchanged.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Folders written by ``materialize`` for the function of ``stored_result`` that runs now.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def build_session(master: str = "local[*]", app_name: str = "crashlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -77,13 +83,49 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
         else f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, purpose: str):
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` as Parquet to a fresh folder under the work folder and reads it back.
 
     Cuts the lineage in one job (the rows are computed once and written), and
     the files live in the shared checkpoint folder, so a lost executor costs a
-    re-read rather than a recompute.
+    re-read rather than a recompute. Inside a function of ``stored_result``
+    the folder is temporary.
     """
     folder = fresh_folder(df.sparkSession, purpose)
+    if (written := _written.get()) is not None:
+        written.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def _delete(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Deletes folders in whatever store they lie."""
+    context = spark.sparkContext
+    for folder in folders:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored_result(purpose: str) -> Callable:
+    """Decorates a function that returns a DataFrame: stores its rows and deletes what it materialized on the way.
+
+    Intermediate tables can be many times larger than the result, which alone
+    stays. When such functions call each other, the inner one's result lasts
+    until the outer one's is stored.
+    """
+    def decorate(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(build)
+        def run(*args, **kwargs) -> DataFrame:
+            own: list[str] = []
+            outer, token, result = _written.get(), _written.set(own), None
+            try:
+                result = materialize(build(*args, **kwargs), purpose)
+            finally:
+                _written.reset(token)
+                kept = own.pop() if result is not None else None
+                _delete(SparkSession.active(), own)
+            if outer is not None:
+                outer.append(kept)
+            return result
+        return run
+    return decorate

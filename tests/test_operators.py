@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from crashlens.operators import (
 )
 from crashlens.operators.components import connected_components, star_edges
 from crashlens.operators.sampling import sample_groups
+from crashlens.session import materialize, stored_result
 from crashlens.sources.catalog import CrashTables
 
 keys = st.integers(min_value=1, max_value=4)
@@ -266,3 +269,22 @@ def test_unit_cases_hold_each_unit_once(spark):
     columns = ["UNIT_NBR", "VEH_MAKE_ID", "persons", "killed", "charges", "endorsements", "restrictions", "damage_rows"]
     assert [tuple(r) for r in layer.orderBy("UNIT_NBR").select(columns).collect()] == [
         (1, "X", 2, 1, 2, ["A", "B"], [], 1), (2, None, 0, 0, 0, [], [], 1)]
+
+
+def test_only_the_stored_result_stays(spark):
+    made = []
+
+    @stored_result("kept")
+    def inner():
+        made.append(materialize(spark.range(5), "dropped"))
+        return made[-1].where("id > 1")
+
+    @stored_result("kept")
+    def outer():
+        made.append(inner())
+        return made[-1].where("id > 2")
+
+    result = outer()
+    assert sorted(r.id for r in result.collect()) == [3, 4]
+    folders = [os.path.dirname(df.inputFiles()[0]).removeprefix("file:") for df in (*made, result)]
+    assert [os.path.exists(f) for f in folders] == [False, False, True]
