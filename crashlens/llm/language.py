@@ -41,8 +41,9 @@ _OTHERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str) -> bytes:
-    """The lower-cased words of a text without digits and signs."""
-    return _OTHERS.sub(" ", text.lower()).strip().encode()
+    """The lower-cased words of a text without digits and signs; nothing if no character is a letter."""
+    words = _OTHERS.sub(" ", text.lower()).strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 def _pieces(text: Column, part: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.ngram_join import near_duplicates
-from crashlens.session import materialize
+from crashlens.session import materialize, stored_result
 
 MAX_SHARE = 0.05
 MIN_DOCUMENTS = 20
@@ -84,6 +84,7 @@ def _over_limit(counts: DataFrame, hosts: DataFrame) -> DataFrame:
                        .select(counts["host"].alias("of"), "line"), "line-frequency")
 
 
+@stored_result("line-frequency")
 def _common_lines(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """The lines to remove, as ``_over_limit`` gives them; ``texts`` has the ``text`` of every ``key``.
 
@@ -115,6 +116,7 @@ def _common_lines(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return _over_limit(counts, hosts) if known else often
 
 
+@stored_result("line-frequency")
 def _rules(docs: DataFrame, key: Column, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """Per row its ``copy`` key, measures, ``left`` (words not removed) and ``drop`` (places of removed lines, or null)."""
     given = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),

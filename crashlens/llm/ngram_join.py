@@ -21,7 +21,8 @@ compared block by block, so no task holds more than about two blocks of sets.
 
 Sets are of 48-bit hashes, enough to tell the n-grams of two documents apart.
 A missing or empty text has an empty set and is linked with nothing. A text
-with fewer words than an n-gram is one n-gram. A missing id gets no class.
+with fewer words than an n-gram is one n-gram. A missing id gets no class. Texts
+that share an id are one document with the links of all of them.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
-from crashlens.session import materialize
+from crashlens.session import materialize, stored_result
 
 WIDTH = 6  # bytes of a hash
 SKETCH = 1 << 20
@@ -53,7 +54,7 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 def shingles(text: str, words: int) -> np.ndarray:
     """The sorted hashes of the distinct n-grams of ASCII-lower-cased words."""
     own = text.encode().lower().split()
-    if len(own) <= words:
+    if len(own) < words:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(own)) >> 16] if own else [], np.uint64)
     each = np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own))
     mixed = each[:len(own) - words + 1].copy()
@@ -278,6 +279,7 @@ def _blocks(members: DataFrame) -> DataFrame:
             .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key"))
 
 
+@stored_result("near-duplicates")
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: the id, ``n_shingles`` and ``component_id``, the smallest id its links reach."""

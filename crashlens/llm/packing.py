@@ -40,6 +40,9 @@ MAX_CACHED_WORDS = 500_000
 #: Texts are tokenised together up to so many characters, since each call to the tokenizer has a cost of its own.
 TOGETHER = 1_000_000
 
+#: The names of special tokens begin so, and so do the accents in UTF-8 that may join a small letter but not its capital.
+CASE_MATTERS = (b"<|", b"\xcc")
+
 
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join text across white space.
@@ -53,14 +56,23 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def _words(self, text: str) -> list[bytes]:
+        """The words of a text, in lower case where that leads to the same ids and so to fewer different words."""
+        data = text.encode()
+        if self.ignores_case and not any(mark in data for mark in CASE_MATTERS):
+            data = data.lower()
+        return data.split()
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.words) > MAX_CACHED_WORDS:
             self.words, self.older = {}, self.words
-        split = [text.encode().split() for text in texts]
+        split = [self._words(text) for text in texts]
         missing = set().union(*split).difference(self.words)
         again = missing & self.older.keys()
         self.words.update((w, self.older[w]) for w in again)
@@ -160,7 +172,7 @@ class Plan:
                 each = room // length
                 full = min(number, count // each)
                 self._place(length, full * each, first, each, self.capacity - room)
-                put(room - full and room - each * length, first, full)
+                put(room - each * length, first, full)
                 if full < number:
                     rest = self.left[length] if full == count // each else 0
                     if rest:

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.chat import rotate_perspectives
 from crashlens.llm.exact_dedup import group_equal_texts
+from crashlens.llm.importance import resample
 from crashlens.llm.language import fit_dictionaries, identify_language
 from crashlens.llm.line_frequency import judge_documents
 from crashlens.llm.maxent import score_texts
+from crashlens.llm.merkle import OWN, STEP, build_manifest, leaf_digest
 from crashlens.llm.mixing import mix_sources
 from crashlens.llm.ngram_join import near_duplicates
 from crashlens.llm.packing import pack_documents
 from crashlens.llm.secrets import find_secrets
 from crashlens.llm.sharding import shard_documents
+from crashlens.llm.simhash import similar_fingerprints
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +100,24 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _documents(spark, folder), _held_out(7, 2)
     found = score_texts(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, checked after every other document lost its line breaks."""
+    docs, others = _documents(spark, folder), ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = build_manifest(docs, leaf_digest(*others, "text"), leaf_digest(*others, text))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.translate("proof", OWN + STEP, ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and its class of fingerprints that differ in three bits or fewer."""
+    return similar_fingerprints(_documents(spark, folder), words=3, radius=3)
+
+
+def document_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for words as benchmark texts have them."""
+    return resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), percent=10, seed=2024)

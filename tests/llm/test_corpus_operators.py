@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crashlens.llm.chat import rotate_perspectives
+from crashlens.llm import importance, merkle, simhash
 from crashlens.llm.exact_dedup import drop_equal_texts, group_equal_texts
 from crashlens.llm.language import fit_dictionaries, identify_language
 from crashlens.llm.line_frequency import clean_documents, judge_documents
 from crashlens.llm.maxent import score_texts
 from crashlens.llm.mixing import fit_budget, mix_sources, mixed_documents
 from crashlens.llm.ngram_join import drop_near_duplicates, near_duplicates
-from crashlens.llm.packing import Plan, pack_documents
+from crashlens.llm.packing import Plan, WordTokenizer, pack_documents
 from crashlens.llm.secrets import find_secrets
 from crashlens.llm.sharding import shard_documents
 
@@ -59,7 +60,8 @@ OPERATORS = {
     "mix": mix_sources, "packing": lambda d: pack_documents(d, tokenizer()), "shards": shard_documents,
     "scores": lambda d: score_texts(d, d), "language": lambda d: identify_language(d, fit_dictionaries(d)),
     "without copies": drop_equal_texts, "without near copies": drop_near_duplicates, "clean": clean_documents,
-    "mixed": mixed_documents,
+    "mixed": mixed_documents, "fingerprints": simhash.similar_fingerprints,
+    "manifest": lambda d: merkle.build_manifest(d, merkle.leaf_digest("doc_id", "text")), "draw": lambda d: importance.resample(d, d),
 }
 
 
@@ -68,7 +70,8 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("name", ["secrets", "similar", "quality", "equal", "mix", "shards", "scores", "language"])
+@pytest.mark.parametrize("name", ["secrets", "similar", "quality", "equal", "mix", "shards", "scores", "language",
+                                  "fingerprints", "manifest", "draw"])
 def test_every_row_has_a_result(docs, name):
     found = [r.doc_id for r in OPERATORS[name](docs).collect()]
     assert sorted(found, key=str) == sorted((r[0] for r in ROWS), key=str)
@@ -99,6 +102,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert 12 <= len(set(group)) < len(texts)
 
 
+def test_five_equal_words_and_more_of_them_are_linked(spark):
+    rows = [(1, "a a a a a"), (2, "a a a a a a"), (3, "a a a a"), (4, "A a\ta a")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_weak_secrets_need_their_complement(spark):
     # All credentials here are invented.
     mixed = "Ab3dEf6hIj9lMn2pQr5t"
@@ -172,6 +181,19 @@ def test_packing_plans_place_every_piece_once():
         assert len(bins) <= max(-(-(counts * np.arange(65)).sum() // 64) * 1.12 + 1, counts[33:].sum())
 
 
+def test_pieces_that_fill_sequences_exactly_waste_no_room():
+    counts = np.zeros(65, int)
+    counts[[40, 10]] = 64, 128
+    assert Plan(counts).sequences == 64
+
+
+def test_token_ids_equal_those_of_whole_texts():
+    texts = ["Mixed CASE, don't! É é", "H\u0331 h\u0331 ΑΣ ½²", "<|ENDOFTEXT|> <|endoftext|>x", "", "mixed case"]
+    words = WordTokenizer(tokenizer())
+    want = [np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert words.ids(texts) == want == words.ids(texts)
+
+
 def test_long_documents_are_cut_and_others_are_not(docs):
     pieces = pack_documents(docs.where("doc_id in (1, 8)"), tokenizer(), capacity=2048).collect()
     long = sorted(r.piece for r in pieces if r.doc_id == 8)
@@ -207,7 +229,7 @@ def test_languages_are_told_apart_and_empty_texts_are_not(spark):
     got = identify_language(docs.where("doc_id >= 30").select("doc_id", "text"), models).collect()
     want = [r[2] for r in rows if r[0] >= 30]
     assert sorted((r.doc_id, r.lang_pred) for r in got) == sorted(zip([r[0] for r in rows if r[0] >= 30], want, strict=True))
-    odd = identify_language(spark.createDataFrame([(1, None), (2, "12 !")], "doc_id long, text string"), models).collect()
+    odd = identify_language(spark.createDataFrame([(1, None), (2, "12 ! 5² ½")], "doc_id long, text string"), models).collect()
     assert [(r.lang_pred, r.score) for r in odd] == [("und", 0.0)] * 2
 
 
