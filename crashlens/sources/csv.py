@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from crashlens.operators.dedup import dedup_rows
 from crashlens.session import materialize
+from crashlens.sources.records import load_csv_records
 
 _READ_OPTIONS = {
     "header": "true",
@@ -39,7 +40,7 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     declared types (identifiers as bigint, say) and every file's header must
     name the declared columns in order, so a file with other columns fails
     instead of being read into the wrong ones. ``multiline`` lets quoted texts
-    hold line breaks; each file is then read by one task.
+    hold line breaks; each file is then read by one task (see ``load_csv_split``).
     """
     reader = spark.read.options(**_READ_OPTIONS).option("multiLine", multiline)
     if schema is not None:
@@ -47,6 +48,11 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def load_csv_split(spark: SparkSession, path: str) -> DataFrame:
+    """Reads what ``load_csv`` reads with ``multiline``, all columns as text, but each file by many tasks."""
+    return load_csv_records(spark, path, _READ_OPTIONS)
+
+
 def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Reads a CSV with column types inferred from the data (one extra pass).
 
@@ -108,7 +114,7 @@ def load_csv_catalog(spark: SparkSession, paths: Mapping[str, str], store: str)
     """
     clean = {}
     for name, path in paths.items():
-        texts = load_csv(spark, path, multiline=True)
+        texts = load_csv_split(spark, path)
         present = [F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in texts.columns]
         clean[name] = materialize(dedup_rows(texts.select(*present)), f"csv_{name}")
     columns = describe_columns(clean).collect()
