@@ -7,9 +7,8 @@ model year. Outcome columns are never features.
 
 Each person key (CRASH_ID, UNIT_NBR, PRSN_NBR) is one example; categorical
 texts are put in normal form so case and spacing variants meet. Persons whose
-severity is not known yet are scored but not learned from. Whole crashes go to
-training or to the held-out set by a seeded hash of ``CRASH_ID``, so persons of
-one crash are never split across the two. Training, indexing and scoring are
+severity is not known yet are scored but not learned from. Every fifth crash is
+held out by its ``CRASH_ID``, so persons of one crash are never split. Training, indexing and scoring are
 Spark ML stages over examples stored in the session's work folder.
 """
 
@@ -18,13 +17,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import counter_value, damage_level, normal_text
-from crashlens.operators.sampling import group_chosen
 from crashlens.session import materialize
 
 PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
@@ -38,8 +36,11 @@ UNIT_CATEGORIES = ["VEH_BODY_STYL_ID", "CONTRIB_FACTR_1_ID", "VEH_DMAG_AREA_1_ID
 CATEGORIES = [*PERSON_CATEGORIES, *UNIT_CATEGORIES, "age_decade"]
 NUMERIC = ["age", "model_year", "damage_level"]
 
-# Severity texts that say nothing about the outcome.
-UNKNOWN_SEVERITY = ["NA", "UNKNOWN"]
+# From light to grave; other texts say nothing about the outcome.
+SEVERITIES = ["NOT INJURED", "POSSIBLE INJURY", "NON-INCAPACITATING INJURY", "INCAPACITATING INJURY", "KILLED"]
+
+#: How far rare classes are preferred when one is predicted: 0 goes by probability alone, 1 treats all classes as equally frequent.
+BALANCE = 0.5
 
 #: Far above what the fits need, so that convergence ends them.
 MAX_ITERATIONS = 1000
@@ -57,9 +58,10 @@ def person_examples(persons: DataFrame, units: DataFrame) -> DataFrame:
     the join is then one-to-one. ``severity`` and ``killed`` are NULL where the
     outcome is not known.
     """
-    severity = normal_text("PRSN_INJRY_SEV_ID")
+    # The gravest class that any row of the person has.
+    severity = F.max(F.nullif(F.array_position(F.array(*map(F.lit, SEVERITIES)), F.col("PRSN_INJRY_SEV_ID")), F.lit(0)))
     person_rows = persons.groupBy(*PERSON_KEY).agg(
-        F.min(F.when(~severity.isin(UNKNOWN_SEVERITY), severity)).alias("severity"),
+        F.get(F.array(*map(F.lit, SEVERITIES)), severity.cast("int") - 1).alias("severity"),
         F.min(counter_value("PRSN_AGE")).alias("age"),
         *[F.min(_category(c)).alias(c) for c in PERSON_CATEGORIES])
     unit_rows = units.groupBy(*UNIT_KEY).agg(
@@ -67,7 +69,7 @@ def person_examples(persons: DataFrame, units: DataFrame) -> DataFrame:
         F.max(damage_level("VEH_DMAG_SCL_1_ID")).alias("damage_level"),
         *[F.min(_category(c)).alias(c) for c in UNIT_CATEGORIES])
     return person_rows.join(unit_rows, UNIT_KEY, "left").select(
-        *PERSON_KEY, "severity", (F.col("severity") == "KILLED").cast("int").alias("killed"),
+        *PERSON_KEY, "severity", (F.col("severity") == "KILLED").alias("killed"),
         *PERSON_CATEGORIES, *[F.coalesce(c, F.lit("NO UNIT")).alias(c) for c in UNIT_CATEGORIES],
         F.coalesce(F.floor(F.col("age") / 10).cast("string"), F.lit("MISSING")).alias("age_decade"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC],
@@ -88,56 +90,54 @@ def _fit(training: DataFrame, label: str, family: str) -> PipelineModel:
     return model
 
 
-def _examples(persons: DataFrame, units: DataFrame, train_fraction: float, seed: int) -> DataFrame:
-    split = group_chosen("CRASH_ID", train_fraction, seed)
-    return materialize(person_examples(persons, units).withColumn("in_training", split), "examples")
+def _examples(persons: DataFrame, units: DataFrame) -> DataFrame:
+    held_out = F.pmod("CRASH_ID", F.lit(5)) == 0
+    return materialize(person_examples(persons, units).withColumn("held_out", held_out), "examples")
 
 
-def fatality_risk_model(persons: DataFrame, units: DataFrame, train_fraction: float = 0.8,
-                        seed: int = 42) -> DataFrame:
-    """Killed probability of every person, from a logistic regression.
+def fatality_risk_model(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Killed probability of every person, from a logistic regression over the persons that are not held out.
 
     Examples are not weighted, so that the mean score matches the share of
-    persons killed. Returns the person key, the observed ``killed`` flag (NULL
-    while the outcome is open), whether the person's crash was used for
-    training, and ``killed_probability``.
+    persons killed. Returns the person key, ``held_out``, the recorded
+    ``killed`` (NULL while the outcome is open) and ``killed_probability``.
     """
-    examples = _examples(persons, units, train_fraction, seed)
-    model = _fit(examples.where("in_training AND killed IS NOT NULL"), "killed", "binomial")
+    examples = _examples(persons, units)
+    learnt = examples.where("NOT held_out AND killed IS NOT NULL")
+    model = _fit(learnt.withColumn("label", F.col("killed").cast("int")), "label", "binomial")
     return model.transform(examples).select(
-        *PERSON_KEY, "killed", "in_training", vector_to_array("probability")[1].alias("killed_probability"))
+        *PERSON_KEY, "held_out", "killed", vector_to_array("probability")[1].alias("killed_probability"))
 
 
 def held_out_auc(scores: DataFrame) -> float:
     """Area under the ROC curve of ``killed_probability`` on persons of held-out crashes."""
-    held_out = scores.where("NOT in_training AND killed IS NOT NULL").select(
+    held_out = scores.where("held_out AND killed IS NOT NULL").select(
         F.col("killed").cast("double").alias("label"), F.col("killed_probability").alias("raw"))
     return BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label").evaluate(held_out)
 
 
-def injury_severity_model(persons: DataFrame, units: DataFrame, train_fraction: float = 0.8,
-                          seed: int = 42) -> DataFrame:
+def injury_severity_model(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Predicted injury severity class of every person, from a multinomial logistic regression.
 
-    Returns the person key, the recorded ``severity`` (NULL while the outcome
-    is open), whether the crash was used for training, ``predicted_severity``
-    and the model's ``confidence`` in it.
+    The classes differ much in frequency. A class is predicted by its
+    probability relative to its frequency (see ``BALANCE``), so that grave
+    injuries are found too. Returns the person key, ``held_out``, the recorded
+    ``severity`` (NULL while the outcome is open) and ``predicted_severity``.
     """
-    examples = _examples(persons, units, train_fraction, seed)
-    training = examples.where("in_training AND severity IS NOT NULL")
-    labels = StringIndexer(inputCol="severity", outputCol="label").fit(training)
-    model = _fit(labels.transform(training), "label", "multinomial")
-    names = IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels.labels)
-    return names.transform(model.transform(examples)).select(
-        *PERSON_KEY, "severity", "in_training", "predicted_severity",
-        F.array_max(vector_to_array("probability")).alias("confidence"))
+    examples = _examples(persons, units)
+    learnt = examples.where("NOT held_out AND severity IS NOT NULL")
+    classes = learnt.groupBy("severity").count().orderBy(F.desc("count"), "severity").collect()  # at most five
+    names = F.array(*[F.lit(r.severity) for r in classes])
+    model = _fit(learnt.withColumn("label", F.array_position(names, F.col("severity")) - 1), "label", "multinomial")
+    preferred = F.array(*[F.lit(r["count"] ** -BALANCE) for r in classes])
+    chance = F.zip_with(vector_to_array("probability"), preferred, lambda p, w: p * w)
+    best = F.array_position(chance, F.array_max(chance)).cast("int")
+    return model.transform(examples).select(
+        *PERSON_KEY, "held_out", "severity", F.get(names, best - 1).alias("predicted_severity"))
 
 
 def held_out_accuracy(scores: DataFrame) -> tuple[float, float]:
-    """(model accuracy, majority-class accuracy) on held-out persons with a known severity."""
-    held_out = scores.where("NOT in_training AND severity IS NOT NULL")
-    row = held_out.agg(F.avg((F.col("severity") == F.col("predicted_severity")).cast("double")).alias("acc"),
-                       F.count(F.lit(1)).alias("n")).first()
-    top = held_out.groupBy("severity").count().orderBy(F.desc("count")).first()
-    majority = (top["count"] / row["n"]) if row["n"] else 0.0
-    return float(row["acc"] or 0.0), float(majority)
+    """On held-out persons with a known severity: the share predicted right, and its mean over the classes."""
+    right = F.avg((F.col("severity") == F.col("predicted_severity")).cast("double"))
+    rows = scores.where("held_out AND severity IS NOT NULL").groupBy("severity").agg(F.count(F.lit(1)).alias("n"), right.alias("right")).collect()
+    return sum(r.n * r.right for r in rows) / sum(r.n for r in rows), sum(r.right for r in rows) / len(rows)

@@ -27,11 +27,11 @@ def planted(spark):
     """Made-up crashes: ejected persons are killed, the others of damaged units hurt, the rest unhurt."""
     people, vehicles = [], []
     for i in range(900):
-        ejected, damaged = i % 5 == 0, i % 3 == 0
+        ejected, damaged = i % 7 == 0, i % 3 == 0
         severity = "KILLED" if ejected else "POSSIBLE INJURY" if damaged else "NOT INJURED"
         key = {"CRASH_ID": i, "UNIT_NBR": 1}
         people.append(key | {"PRSN_NBR": 1, "PRSN_EJCT_ID": "YES" if ejected else "NO", "PRSN_AGE": str(i % 90),
-                             "PRSN_INJRY_SEV_ID": "UNKNOWN" if i % 10 == 9 else severity})
+                             "PRSN_INJRY_SEV_ID": "UNKNOWN" if i % 11 == 9 else severity})
         vehicles.append(key | {"VEH_DMAG_SCL_1_ID": "DAMAGED 6" if damaged else "DAMAGED 1 MINIMUM"})
     return persons(spark, people), units(spark, vehicles)
 
@@ -41,28 +41,33 @@ def test_fatality_scores_cover_every_person_and_are_probabilities(spark, folder,
     assert scores.count() == person_keys.count()
     assert scores.select(*models.PERSON_KEY).exceptAll(person_keys).isEmpty()
     assert models.held_out_auc(scores) > 0.9
-    known = scores.where("NOT in_training AND killed IS NOT NULL")
+    known = scores.where("held_out AND killed IS NOT NULL").withColumn("killed", F.col("killed").cast("int"))
     share, mean = known.agg(F.avg("killed"), F.avg("killed_probability")).first()
     assert abs(share - mean) < 0.02
+    base = scores.where("NOT held_out AND killed IS NOT NULL").agg(F.avg(F.col("killed").cast("int"))).first()[0]
 
+    def loss(chance):
+        return F.avg(-F.log(F.when(F.col("killed") == 1, chance).otherwise(1 - chance)))
+    own, flat = known.agg(loss(F.col("killed_probability")), loss(F.lit(base))).first()
+    assert own < 0.65 * flat
 
-def test_severity_predictions_cover_every_person_and_beat_the_commonest_class(spark, folder, person_keys):
+
+def test_severity_predictions_cover_every_person_and_find_rare_classes(spark, folder, person_keys):
     scores = jobs.injury_severity_model(spark, folder).cache()
     assert scores.count() == person_keys.count()
-    accuracy, majority = models.held_out_accuracy(scores)
-    assert accuracy > majority + 0.1
+    accuracy, by_class = models.held_out_accuracy(scores)
+    assert accuracy > 0.6 and by_class > 0.48
     assert scores.where(F.col("predicted_severity").isNull()).count() == 0
 
 
 def test_a_planted_cause_of_death_is_learned(planted):
     scores = models.fatality_risk_model(*planted)
     assert models.held_out_auc(scores) > 0.99
-    assert scores.where("killed IS NULL").count() == 90
+    assert scores.where("killed IS NULL").count() == 82
 
 
 def test_planted_causes_of_injury_are_learned(planted):
-    accuracy, majority = models.held_out_accuracy(models.injury_severity_model(*planted))
-    assert accuracy > 0.98 > majority
+    assert min(models.held_out_accuracy(models.injury_severity_model(*planted))) > 0.98
 
 
 def test_an_unfinished_fit_is_an_error(planted, monkeypatch):
