@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.sampling import sample_groups
-from crashlens.plans import analyses, approximate, as_asked, deliveries, explore, models, profiles, report
+from crashlens.plans import analyses, approximate, as_asked, certainty, deliveries, discovery, explore, models, profiles, report
+from crashlens.plans import persons as person_plans
 from crashlens.schemas import ARCHIVES_FILE, STUDY_FILES, TABLE_FILES
 from crashlens.session import fresh_folder, materialize
 from crashlens.sources import sinks
@@ -249,6 +250,17 @@ def persons_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.persons_value_frequencies(_tables(spark, folder, "persons").clean("persons"))
 
 
+def candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of columns that identify the clean rows of each table, but for 1%."""
+    t = _tables(spark, folder)
+    return discovery.candidate_keys({TABLE_FILES[n]: t.clean(n) for n in TABLE_FILES})
+
+
+def column_inclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose values nearly all occur in another column."""
+    return discovery.column_inclusions(_raw_by_file(_tables(spark, folder)))
+
+
 # --- Further questions ---------------------------------------------------------------------
 
 def crash_casualty_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,6 +364,18 @@ def unit_case_layer(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(explore.unit_case_layer(*map(t.clean, names)), "unit_cases")
 
 
+def make_rank_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Every make's rank by casualties, with the ranks it could have had by chance."""
+    return certainty.make_rank_certainty(_tables(spark, folder, "units").clean("units"))
+
+
+def persons_public_release(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Persons without ids and rare combinations of traits, written as Parquet to the new folder ``out`` and read back."""
+    out = out or fresh_folder(spark, "public_persons")
+    person_plans.persons_public_release(_tables(spark, folder, "persons").raw("persons")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # --- Approximate answers and samples ---------------------------------------------------------
 
 def approx_crashes_by_plate_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,3 +531,8 @@ def fatality_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 def injury_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted injury severity class of every person of the injury study."""
     return models.injury_severity_model(*_study(spark, folder))
+
+
+def adjusted_death_risks(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds of being killed by restraint, ejection, airbag, helmet and alcohol, among like vehicles."""
+    return person_plans.adjusted_death_risks(*_study(spark, folder))

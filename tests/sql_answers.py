@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "crash_units", "crash_persons", "crash_charges", "crash_damages",
     "crash_endorsements", "crash_restrictions", "extract_archives",
+    "study_persons", "study_units",
 ]
 
 PLANS = Path(__file__).resolve().parent.parent / "crashlens" / "plans"

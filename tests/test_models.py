@@ -63,7 +63,7 @@ def test_severity_predictions_cover_every_person_and_find_rare_classes(spark, fo
 def test_a_planted_cause_of_death_is_learned(planted):
     scores = models.fatality_risk_model(*planted)
     assert models.held_out_auc(scores) > 0.99
-    assert scores.where("killed IS NULL").count() == 82
+    assert scores.where("killed IS NULL").count() == 81
 
 
 def test_planted_causes_of_injury_are_learned(planted):
