@@ -70,7 +70,8 @@ def fit_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str
     left = DICTIONARY_BYTES - F.coalesce(F.sum("bytes").over(shorter.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = (chosen.withColumn("part", left / (F.count(F.lit(1)).over(label) - F.row_number().over(shorter) + 1))
              .groupBy("label").agg(F.max("part").alias("part")))
-    sample = (rows.join(chosen.select("label", "order").distinct(), ["label", "order"], "left_semi").join(parts, "label")
+    # At most SAMPLE_DOCUMENTS rows for each of MAX_LANGUAGES, so texts stay where they are.
+    sample = (rows.join(F.broadcast(chosen.select("label", "order").distinct()), ["label", "order"], "left_semi").join(parts, "label")
               .select("label", "order", _pieces(F.col("text"), F.col("part")).alias("text")).collect())
     texts = {label: [letters(r.text) for r in sorted(sample) if r.label == label] for label in labels}
     return {label: b" ".join(own)[:DICTIONARY_BYTES] for label, own in texts.items()}
