@@ -1,17 +1,21 @@
 """Exact deduplication that shuffles only texts which may occur more than once.
 
 Texts are equal when they are identical after all ASCII white space is
-deleted. Two passes over a Bloom filter find candidates:
+deleted. Two passes with Bloom filters find candidates:
 
-1. Every task puts the digests of its texts into a filter and sends the
+1. Every task puts the 64-bit digests of its texts into a filter and sends the
    positions of its set bits, a few bytes per text. Merged by range of
-   positions, they give a second filter of the bits that two or more texts set.
-2. A text can only be repeated when all of its bits are in the second filter.
-   Only such rows are shuffled and grouped; the rest pass straight through.
-
-A false positive costs one shuffled row and never changes a result. The filter
-has ``BITS_PER_ROW`` bits per row up to ``MAX_FILTER_BITS``, so what is
-broadcast stays bounded; beyond that more rows are shuffled.
+   positions, they tell which bits two or more texts set. A digest can only be
+   repeated when all of its bits are among these; such digests are counted.
+2. The digests that do occur twice or more fill a filter of their own. Only
+   rows that pass it are shuffled and grouped; the rest pass straight through.
+
+A false positive costs one shuffled row and never changes a result. A filter
+has ``BITS_PER_ROW`` bits for each digest and ``MAX_FILTER_BITS`` at most, so
+what is broadcast stays bounded. Where the first pass needs more, it takes the
+digests in slices, one filter after the other. The second filter holds repeated
+texts only, so it is full much later: from 67 million different ones on, more
+and more rows are shuffled that need not be.
 
 Of equal texts the row with the most code points in its original text stays,
 then the one with the smallest id (a missing id counts as smallest). A missing
@@ -21,6 +25,7 @@ text counts as empty. Rows that repeat an id are separate rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,7 +36,7 @@ from pyspark.sql import functions as F
 from crashlens.session import materialize
 
 BITS_PER_ROW = 16
-MAX_FILTER_BITS = 1 << 27
+MAX_FILTER_BITS = 1 << 30
 RANGE_BITS = 1 << 20
 HASHES = 2
 
@@ -47,8 +52,8 @@ def _positions(digests: np.ndarray, bits: int) -> list[np.ndarray]:
     return [((values >> np.uint64(32 * k)) & np.uint64(bits - 1)).astype(np.int64) for k in range(HASHES)]
 
 
-def _repeated_bits(digests: DataFrame, bits: int) -> np.ndarray:
-    """The filter of the bits that at least two rows set, packed eight to a byte."""
+def _set_bits(digests: DataFrame, bits: int, least: int) -> np.ndarray:
+    """The filter of the bits that at least ``least`` rows set (1 or 2), packed eight to a byte."""
 
     def own_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,17 +67,15 @@ def _repeated_bits(digests: DataFrame, bits: int) -> np.ndarray:
                 "bits": [(x % RANGE_BITS).astype("<u4").tobytes() for x in np.split(flat, starts[1:])]})
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        seen: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, blob in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if part not in once:
-                    once[part], twice[part] = np.zeros(RANGE_BITS, bool), np.zeros(RANGE_BITS, bool)
+                times = seen.setdefault(part, np.zeros(RANGE_BITS, np.uint8))
                 at, hits = np.unique(np.frombuffer(blob.as_buffer(), "<u4"), return_counts=True)
-                twice[part][at] |= once[part][at] | (hits > 1)
-                once[part][at] = True
-        for part, mask in twice.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "bits": [np.packbits(mask).tobytes()]})
+                times[at] = np.minimum(times[at] + hits, 2)
+        for part, times in seen.items():
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int64()), "bits": [np.packbits(times >= least).tobytes()]})
 
     rows = (digests.mapInArrow(own_bits, "part long, bits binary").repartition("part")
             .mapInArrow(merged, "part long, bits binary").collect())
@@ -82,11 +85,11 @@ def _repeated_bits(digests: DataFrame, bits: int) -> np.ndarray:
     return packed
 
 
-def may_repeat(digests: DataFrame):
-    """A column function that tells for a 64-bit text digest whether it may occur twice in ``digests``."""
-    wanted = max(1, digests.count()) * BITS_PER_ROW
+def _passes(digests: DataFrame, count: int, least: int):
+    """A column function that tells whether all bits of a digest are set by ``least`` of the ``count`` digests."""
+    wanted = max(1, count) * BITS_PER_ROW
     bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (wanted - 1).bit_length()))
-    shared = digests.sparkSession.sparkContext.broadcast(_repeated_bits(digests, bits))
+    shared = digests.sparkSession.sparkContext.broadcast(_set_bits(digests, bits, least))
 
     @F.pandas_udf("boolean")
     def test(digest: pd.Series) -> pd.Series:
@@ -98,6 +101,25 @@ def may_repeat(digests: DataFrame):
     return test
 
 
+def repeated_digests(digests: DataFrame) -> DataFrame:
+    """The values of the column ``digest`` that occur twice or more; few others are shuffled to find them."""
+    count = digests.count()
+    slices = max(1, -(-count * BITS_PER_ROW // MAX_FILTER_BITS))
+    found = []
+    for k in range(slices):
+        # Hashed again, since the filter takes its positions from the digest itself.
+        own = digests.where(F.pmod(F.xxhash64("digest"), F.lit(slices)) == k) if slices > 1 else digests
+        maybe = own.where(_passes(own, count // slices, least=2)("digest"))
+        found.append(materialize(maybe.groupBy("digest").count().where("count > 1").select("digest"), "equal-texts"))
+    return reduce(DataFrame.unionAll, found)
+
+
+def may_repeat(digests: DataFrame):
+    """A column function that tells for a 64-bit text digest whether it may occur twice in ``digests``."""
+    repeated = repeated_digests(digests)
+    return _passes(repeated, repeated.count(), least=1)
+
+
 def group_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the group of equal texts it belongs to.
 
