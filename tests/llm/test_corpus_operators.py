@@ -264,3 +264,16 @@ def test_every_speaker_gets_a_view(spark):
             at += span.length
         assert at == len(row.text) and learnt == {"ann": "hi", "bob": "hey", "eve": ""}[name] + "<|im_end|>"
         assert row.text.count("user name=") == 2 and row.text.count("hey") == 1
+
+
+def test_messages_without_a_turn_number_fill_rows_of_bounded_length(spark):
+    # An invented dialogue: two turns in order, 500 messages without a number and 200 that share one.
+    rows = [(1, 0, "ann", "first"), (1, 1, "bob", "second"), *((1, None, "ann", f"late {k}") for k in range(500)),
+            *((1, 5, "bob", f"same {k}") for k in range(200))]
+    found = [r for r in rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+             if r.assistant == "ann"]
+    assert max(r.text.count("<|im_end|>") for r in found) <= 128
+    said = [m for r in found for m in re.findall(r"\n((?:first|second|late|same)[ \d]*)<", r.text)]
+    assert sorted(said) == sorted(r[3] for r in rows)
+    assert len({(r.part, r.piece) for r in found}) == len(found)
+    assert [r.text.count("<|im_end|>") for r in found if r.piece is None] == [2]
