@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.sampling import sample_groups
-from crashlens.plans import analyses, approximate, as_asked, certainty, deliveries, discovery, explore, models, profiles, report
+from crashlens.plans import analyses, approximate, as_asked, certainty, deliveries, discovery, explore, layout, models, profiles, report
 from crashlens.plans import persons as person_plans
 from crashlens.schemas import ARCHIVES_FILE, STUDY_FILES, TABLE_FILES
 from crashlens.session import fresh_folder, materialize
@@ -237,6 +237,14 @@ def clean_units_layer(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def clean_layer_skipping(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, typed units laid out for filters on make, body style and plate state; how many files each such filter reads."""
+    target, columns = fresh_folder(spark, "units_by_filter"), ["VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_LIC_STATE_ID"]
+    units = profiles.clean_units_layer(_tables(spark, folder, "units").clean("units"), already_clean=True)
+    layout.write_for_skipping(units, columns, target)
+    return layout.files_per_filter(spark, target, columns)
+
+
 def clean_persons_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, typed persons written as Parquet to a fresh folder under the work folder, read back."""
     target = fresh_folder(spark, "clean_persons")
