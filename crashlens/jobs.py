@@ -488,6 +488,12 @@ def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
         spark, os.path.join(folder, ARCHIVES_FILE + ".parquet"), target, checkpoint)
 
 
+def archive_overdue_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert for every archive that didn't come within 30 days of its predecessor, raised as archives arrive."""
+    result, checkpoint = _stream_folders(spark, "overdue_archives_stream")
+    return streams.overdue_archives_stream(spark, os.path.join(folder, ARCHIVES_FILE + ".parquet"), result, checkpoint)
+
+
 # --- The crash report and result sinks ---------------------------------------------------------
 
 def crash_report_run(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "csv") -> DataFrame:

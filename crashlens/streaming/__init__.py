@@ -1,9 +1,10 @@
-"""Structured Streaming jobs: distinct unit rows, running totals and archive ingest."""
+"""Structured Streaming jobs: distinct unit rows, running totals, archive ingest and overdue archives."""
 
 from crashlens.streaming.streams import (
     archive_ingest_stream,
     female_licence_states_stream,
     make_casualties_stream,
+    overdue_archives_stream,
     units_dedup_stream,
 )
 
@@ -11,5 +12,6 @@ __all__ = [
     "archive_ingest_stream",
     "female_licence_states_stream",
     "make_casualties_stream",
+    "overdue_archives_stream",
     "units_dedup_stream",
 ]

@@ -15,6 +15,8 @@ folder, and writes to a sink that is safe to replay:
   of ``crashlens.plans.deliveries``, which records the archives it applied, so a
   replayed micro-batch adds nothing and a new checkpoint may go on with a table
   that others have filled.
+* ``overdue_archives_stream`` waits for the next archive of every numbered series
+  and raises one alert for each that doesn't come in time.
 
 Every job takes explicit source, result and checkpoint locations. With the
 same checkpoint, running again continues where the last run stopped.
@@ -132,3 +134,34 @@ def archive_ingest_stream(spark: SparkSession, source: str, target: str, checkpo
              .trigger(availableNow=True).start())
     _run(query)
     return deliveries.merged_units(spark, target)
+
+
+def overdue_archives_stream(spark: SparkSession, source: str, result: str, checkpoint: str, patience: str = "30 days",
+                            delay: str = "1 day", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Appends an alert to ``result`` for every archive that is overdue, and never a second one for the same archive.
+
+    Archives are numbered at the end of their names. Once one has arrived, the next of its series is due within
+    ``patience``; it is overdue when arrivals of any series have passed that time by ``delay`` without it. An archive
+    that came before its predecessor is not overdue, and one sent again counts from its first arrival. Names without
+    a number and missing arrival times are left out.
+
+    Columns: ``series``, ``number`` (the overdue one), ``previous_archive`` and ``due_at``.
+    """
+    def arrivals() -> DataFrame:
+        # The archives themselves are never read, only their names and times.
+        name = r"^(.*?)([0-9]{1,18})(?:[.][^.]*)?$"
+        return (_file_stream(spark, source, ARCHIVE_SCHEMA, files_per_batch)
+                .where(F.col("archive_name").rlike(name) & F.col("received_at").isNotNull())
+                .select("archive_name", "received_at", F.regexp_extract("archive_name", name, 1).alias("series"),
+                        F.regexp_extract("archive_name", name, 2).cast("bigint").alias("number"))
+                .withWatermark("received_at", delay).dropDuplicates(["series", "number"]))
+
+    due = arrivals().select("series", (F.col("number") + 1).alias("number"), F.col("archive_name").alias("previous_archive"),
+                            F.col("received_at").alias("waiting_since")).alias("due")
+    came = arrivals().select("series", "number", "received_at").alias("came")
+    in_time = F.expr(f"due.series = came.series AND due.number = came.number AND came.received_at <= due.waiting_since + INTERVAL {patience}")
+    alerts = due.join(came, in_time, "left").where("came.received_at IS NULL").select(
+        "due.series", "due.number", "due.previous_archive", F.expr(f"due.waiting_since + INTERVAL {patience}").alias("due_at"))
+    _run(alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start(result))
+    return spark.read.schema(alerts.schema).parquet(result)

@@ -14,6 +14,7 @@ from crashlens.streaming import (
     archive_ingest_stream,
     female_licence_states_stream,
     make_casualties_stream,
+    overdue_archives_stream,
     units_dedup_stream,
 )
 
@@ -102,3 +103,25 @@ def test_ingest_with_a_new_checkpoint_keeps_stored_rows(spark, odd, scratch):
         streamed = archive_ingest_stream(spark, source, target, os.path.join(scratch, checkpoint))
         assert streamed.count() == expected.count()
         assert _same(streamed, expected)
+
+
+def test_overdue_archives_raise_one_alert_each(spark, scratch):
+    # Made-up deliveries of two series over several months.
+    source, result, checkpoint = (os.path.join(scratch, x) for x in ("archives", "alerts", "ckpt"))
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, "archive_name string, received_at string").select(
+            "archive_name", F.to_timestamp("received_at").alias("received_at"), F.lit(b"").alias("archive_bytes")
+        ).coalesce(1).write.mode("append").parquet(source)
+        found = overdue_archives_stream(spark, source, result, checkpoint, patience="30 days", files_per_batch=1).collect()
+        return sorted((r.series, r.number, str(r.due_at)[:10]) for r in found)
+
+    first = [("north_", 2, "2026-01-31")]
+    assert deliver(("north_001.zip", "2026-01-01"), ("south_8.zip", "2026-01-05"), ("south_7.zip", "2026-01-06"),
+                   ("notes.zip", "2026-01-02"), (None, "2026-01-02"), ("south_50.zip", None)) == []
+    # The ninth of the south comes in time; the second of the north is missed.
+    assert deliver(("south_9.zip", "2026-02-02")) == first
+    # Late after all, which raises nothing again; its successor comes in time, that of the south doesn't.
+    assert deliver(("north_002.zip", "2026-02-10"), ("south_9.zip", "2026-02-11")) == first
+    assert deliver(("north_003.zip", "2026-03-09")) == [*first, ("south_", 10, "2026-03-04")]
+    assert deliver(("north_004.zip", "2026-03-10")) == [*first, ("south_", 10, "2026-03-04")]
