@@ -19,7 +19,7 @@ from crashlens.llm.language import fit_dictionaries, identify_language
 from crashlens.llm.line_frequency import clean_documents, judge_documents
 from crashlens.llm.maxent import score_texts
 from crashlens.llm.mixing import fit_budget, mix_sources, mixed_documents
-from crashlens.llm.ngram_join import drop_near_duplicates, near_duplicates
+from crashlens.llm.ngram_join import drop_near_duplicates, merged_lists, near_duplicates
 from crashlens.llm.packing import Plan, WordTokenizer, pack_documents
 from crashlens.llm.secrets import find_secrets
 from crashlens.llm.sharding import shard_documents
@@ -86,6 +86,12 @@ def test_equal_texts_keep_the_longest_then_the_first(docs):
     assert left.columns == docs.columns and sorted(str(r.doc_id) for r in left.collect()) == sorted(map(str, [2, 3, 4, 5, 7, 8, 9, None]))
 
 
+def test_lists_of_one_class_are_compared_once(spark):
+    lists = spark.createDataFrame([([1, *range(k, 60)],) for k in range(2, 40)] + [([2, 70, 71],)], "members array<long>")
+    groups = {r.group: r.n for r in merged_lists(lists).groupBy("group").agg(F.count("key").alias("n")).collect()}
+    assert groups == {1: 59, 2: 3}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = [words(k % 12, 40 + k % 12 * 9) for k in range(60)]
     texts = [change(change(t, 3 * k % 40), 7) if k >= 12 else t for k, t in enumerate(texts)]
