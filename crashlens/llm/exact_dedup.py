@@ -1,21 +1,10 @@
 """Exact deduplication that shuffles only texts which may occur more than once.
 
 Texts are equal when they are identical after all ASCII white space is
-deleted. Two passes with Bloom filters find candidates:
-
-1. Every task puts the 64-bit digests of its texts into a filter and sends the
-   positions of its set bits, a few bytes per text. Merged by range of
-   positions, they tell which bits two or more texts set. A digest can only be
-   repeated when all of its bits are among these; such digests are counted.
-2. The digests that do occur twice or more fill a filter of their own. Only
-   rows that pass it are shuffled and grouped; the rest pass straight through.
-
-A false positive costs one shuffled row and never changes a result. A filter
-has ``BITS_PER_ROW`` bits for each digest and ``MAX_FILTER_BITS`` at most, so
-what is broadcast stays bounded. Where the first pass needs more, it takes the
-digests in slices, one filter after the other. The second filter holds repeated
-texts only, so it is full much later: from 67 million different ones on, more
-and more rows are shuffled that need not be.
+deleted. Bloom filters over 64-bit digests find those that may be repeated (see
+``crashlens.operators.repeats``). Only these rows are shuffled and grouped; the
+rest pass straight through. The filter of repeated texts is full from 67 million
+different ones on; then more and more rows are shuffled that need not be.
 
 Of equal texts the row with the most code points in its original text stays,
 then the one with the smallest id (a missing id counts as smallest). A missing
@@ -24,102 +13,18 @@ text counts as empty. Rows that repeat an id are separate rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.repeats import MAX_FILTER_BITS, may_repeat
 from crashlens.session import materialize
 
-BITS_PER_ROW = 16
-MAX_FILTER_BITS = 1 << 30
-RANGE_BITS = 1 << 20
-HASHES = 2
-
 
 def squeezed(text: Column) -> Column:
     """The text without ASCII white space; empty when missing."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
-def _positions(digests: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The filter positions of 64-bit digests, one array for each hash function."""
-    values = digests.view(np.uint64)
-    return [((values >> np.uint64(32 * k)) & np.uint64(bits - 1)).astype(np.int64) for k in range(HASHES)]
-
-
-def _set_bits(digests: DataFrame, bits: int, least: int) -> np.ndarray:
-    """The filter of the bits that at least ``least`` rows set (1 or 2), packed eight to a byte."""
-
-    def own_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _positions(batch.column(0).to_numpy(zero_copy_only=False), bits)
-            # A text sets each bit once, also when its hash functions agree.
-            flat = np.concatenate([found[0], found[1][found[1] != found[0]]])
-            flat.sort()
-            ranges, starts = np.unique(flat // RANGE_BITS, return_index=True)
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(ranges, pa.int64()),
-                "bits": [(x % RANGE_BITS).astype("<u4").tobytes() for x in np.split(flat, starts[1:])]})
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, blob in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                times = seen.setdefault(part, np.zeros(RANGE_BITS, np.uint8))
-                at, hits = np.unique(np.frombuffer(blob.as_buffer(), "<u4"), return_counts=True)
-                times[at] = np.minimum(times[at] + hits, 2)
-        for part, times in seen.items():
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int64()), "bits": [np.packbits(times >= least).tobytes()]})
-
-    rows = (digests.mapInArrow(own_bits, "part long, bits binary").repartition("part")
-            .mapInArrow(merged, "part long, bits binary").collect())
-    packed = np.zeros(max(bits, RANGE_BITS) // 8, np.uint8)
-    for part, blob in rows:
-        packed[part * RANGE_BITS // 8:(part + 1) * RANGE_BITS // 8] = np.frombuffer(blob, np.uint8)
-    return packed
-
-
-def _passes(digests: DataFrame, count: int, least: int):
-    """A column function that tells whether all bits of a digest are set by ``least`` of the ``count`` digests."""
-    wanted = max(1, count) * BITS_PER_ROW
-    bits = min(MAX_FILTER_BITS, max(1 << 16, 1 << (wanted - 1).bit_length()))
-    shared = digests.sparkSession.sparkContext.broadcast(_set_bits(digests, bits, least))
-
-    @F.pandas_udf("boolean")
-    def test(digest: pd.Series) -> pd.Series:
-        packed, hit = shared.value, np.ones(len(digest), bool)
-        for at in _positions(digest.to_numpy(np.int64), bits):
-            hit &= (packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-        return pd.Series(hit)
-
-    return test
-
-
-def repeated_digests(digests: DataFrame) -> DataFrame:
-    """The values of the column ``digest`` that occur twice or more; few others are shuffled to find them."""
-    count = digests.count()
-    slices = max(1, -(-count * BITS_PER_ROW // MAX_FILTER_BITS))
-    found = []
-    for k in range(slices):
-        # Hashed again, since the filter takes its positions from the digest itself.
-        own = digests.where(F.pmod(F.xxhash64("digest"), F.lit(slices)) == k) if slices > 1 else digests
-        maybe = own.where(_passes(own, count // slices, least=2)("digest"))
-        found.append(materialize(maybe.groupBy("digest").count().where("count > 1").select("digest"), "equal-texts"))
-    return reduce(DataFrame.unionAll, found)
-
-
-def may_repeat(digests: DataFrame):
-    """A column function that tells for a 64-bit text digest whether it may occur twice in ``digests``."""
-    repeated = repeated_digests(digests)
-    return _passes(repeated, repeated.count(), least=1)
-
-
 def group_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the group of equal texts it belongs to.
 
@@ -131,7 +36,7 @@ def group_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.unhex(F.sha2(plain, 256)).alias("sha"), F.xxhash64(plain).alias("digest"),
         F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("points")), "equal-texts")
-    flagged = rows.withColumn("candidate", may_repeat(rows.select("digest"))("digest"))
+    flagged = rows.withColumn("candidate", may_repeat(rows.select("digest"), MAX_FILTER_BITS)("digest"))
     candidates = flagged.where("candidate")
     # Stored, so that the join below reads both sides by shuffles that adaptive
     # execution can split where one text has very many copies.
@@ -153,7 +58,7 @@ def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     whole = F.struct(*[docs[c] for c in docs.columns])
     order = F.struct(-F.length(F.coalesce(F.col(text_col), F.lit(""))), F.col(id_col), F.xxhash64(whole))
     keyed = docs.select(whole.alias("whole"), order.alias("order"), F.xxhash64(plain).alias("digest"), plain.alias("plain"))
-    keyed = keyed.withColumn("candidate", may_repeat(digests)("digest"))
+    keyed = keyed.withColumn("candidate", may_repeat(digests, MAX_FILTER_BITS)("digest"))
     # Copies meet in one aggregate that first keeps the best row of each task.
     best = (keyed.where("candidate").groupBy(F.sha2("plain", 256).alias("sha"))
             .agg(F.min_by("whole", "order").alias("whole")))

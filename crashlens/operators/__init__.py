@@ -1,6 +1,6 @@
 """Reusable table operators: dedup, ranking, pair counting, profiling, sets, sampling, graphs."""
 
-from crashlens.operators.dedup import dedup_audit, dedup_rows, duplicate_report, key_check
+from crashlens.operators.dedup import dedup_audit, dedup_rows, dedup_table, duplicate_report, key_check
 from crashlens.operators.pairs import joined_row_counts, matched_row_counts
 from crashlens.operators.ranking import (
     desc_then_key,
@@ -15,6 +15,7 @@ from crashlens.operators.ranking import (
 __all__ = [
     "dedup_audit",
     "dedup_rows",
+    "dedup_table",
     "desc_then_key",
     "duplicate_report",
     "joined_row_counts",

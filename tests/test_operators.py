@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from crashlens import jobs
 from crashlens.operators import (
     dedup_rows,
+    dedup_table,
     desc_then_key,
+    duplicate_report,
     joined_row_counts,
     rank_band,
     top_per_group,
 )
 from crashlens.operators.components import connected_components, star_edges
+from crashlens.operators.dedup import split_repeated
 from crashlens.operators.sampling import sample_groups
 from crashlens.session import materialize, stored_result
 from crashlens.sources.catalog import CrashTables
@@ -59,6 +62,16 @@ def test_dedup_is_idempotent_and_ignores_copies(spark, odd):
     assert dedup_rows(units.unionByName(units)).exceptAll(once).isEmpty()
 
 
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark, odd):
+    units = CrashTables(spark, odd).raw("units")
+    once, expected = dedup_table(units, small=0), dedup_rows(units)
+    assert once.exceptAll(expected).isEmpty() and expected.exceptAll(once).isEmpty()
+    single, repeated = split_repeated(units)
+    assert single.count() > 10 * repeated.count() >= 10 * (units.count() - expected.count())
+    assert duplicate_report(units, small=0).exceptAll(duplicate_report(units)).isEmpty()
+    assert duplicate_report(units, small=0).count() == duplicate_report(units).count() > 0
+
+
 def test_band_equals_difference_of_two_limits(spark):
     df = spark.createDataFrame([(f"m{i}", i % 7) for i in range(30)], "k string, v bigint")
     order = desc_then_key("v", "k")
