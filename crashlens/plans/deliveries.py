@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from crashlens.operators import dedup_rows
+from crashlens.operators import dedup_table
 from crashlens.operators.ranking import number_rows
 from crashlens.schemas import (
     ARCHIVE_PERSON_COLUMNS,
@@ -197,7 +197,7 @@ def merge_archives(spark: SparkSession, target: str, archives: DataFrame,
     candidates = member_rows(lines, UNITS_MEMBER, UNIT_COLUMNS).select(*UNIT_COLUMNS)
     if base is not None:
         candidates = candidates.unionByName(base.select(*UNIT_COLUMNS))
-    fresh = _with_digest(dedup_rows(candidates))
+    fresh = _with_digest(dedup_table(candidates))
     stored = _committed(spark, target, "rows", STORED_SCHEMA)
     if stored is not None:
         fresh = _not_yet_stored(fresh, stored)

@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import dedup_rows, desc_then_key, joined_values, top_k
+from crashlens.operators import dedup_table, desc_then_key, joined_values, top_k
 from crashlens.plans import analyses
 from crashlens.session import materialize
 from crashlens.sources.catalog import CrashTables
@@ -115,7 +115,7 @@ def run_extract_report(units: DataFrame, persons: DataFrame, outputs: Mapping[st
     each replaced by this run. Returns ``analysis``, ``answer`` and
     ``stored_rows``, the length of the stored table.
     """
-    u, p = materialize(dedup_rows(units), "extract_units"), materialize(dedup_rows(persons), "extract_persons")
+    u, p = materialize(dedup_table(units), "extract_units"), materialize(dedup_table(persons), "extract_persons")
     stored = store_tables({
         "A1": analyses.male_fatalities(p),
         "A2": analyses.two_wheelers(u),
