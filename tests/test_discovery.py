@@ -11,6 +11,7 @@ import pytest
 from builders import units
 
 from crashlens import jobs
+from crashlens.plans import discovery
 from crashlens.plans.certainty import make_rank_certainty
 from crashlens.schemas import TABLE_FILES
 
@@ -70,3 +71,17 @@ def test_ranks_by_chance_match_redraws(spark):
         assert (own > got.rank_high).mean() <= 0.04 and (own >= got.rank_high).mean() >= 0.01
         assert abs(((own >= 5) & (own <= 15)).mean() - got.band_share) < 0.05
     assert sorted(found.values()) == sorted(make_rank_certainty(units(spark, rows).repartition(5)).collect())
+
+
+def test_keys_shuffle_few_rows_and_count_frequent_values_exactly(spark, monkeypatch):
+    # Made up for the test: half of the rows share one value of the first column, so they are compared apart from the others.
+    rows = [(0 if k % 2 else k, str(k // 2 % 250), str(k // 500), "same") for k in range(5_000)] + [(0, "1", "0", f"other {k}") for k in range(30)]
+    table = spark.createDataFrame(rows, "a long, b string, c string, d string").repartition(4)
+    monkeypatch.setattr(discovery, "FREQUENT_ROWS", 50)
+    monkeypatch.setattr(discovery, "ROWS_PER_TASK", 500)
+    counted, combine = [], discovery._combinations
+    monkeypatch.setattr(discovery, "_combinations", lambda sets, *more: counted.extend(sets) or combine(sets, *more))
+    found = discovery.near_keys(table, len(rows))
+    assert {",".join(key): n for key, n in found.items()} == smallest_keys(table.columns, rows)
+    # Only sets that may still qualify are shuffled as value combinations.
+    assert len(counted) <= len(found) + 1
