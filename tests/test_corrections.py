@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from builders import units
 
+from crashlens.plans import double_reports as double_report_steps
 from crashlens.plans.double_reports import double_reports, key_columns, learn
 from crashlens.plans.spelling import usual_spellings
 
@@ -66,6 +67,19 @@ def test_second_reports_are_paired_with_the_first(reports):
     assert all(0.5 < r.match_probability <= 1 for r in found)
 
 
+def test_pairs_that_meet_by_chance_are_ruled_out_before_texts_are_compared(reports, monkeypatch):
+    compared, own = [], double_report_steps._possible
+
+    def noted(pairs, *others):
+        compared.append((pairs, own(pairs, *others)))
+        return compared[0][1]
+
+    monkeypatch.setattr(double_report_steps, "_possible", noted)
+    found = {(r.crash_a, r.crash_b) for r in double_reports(reports).collect()}
+    met, left = ({tuple(r) for r in df.select("a", "b").collect()} for df in compared[0])
+    assert found <= left <= met and len(left) < len(met) / 2
+
+
 def test_no_units_have_no_double_reports(spark):
     assert double_reports(units(spark, [])).count() == 0
 
