@@ -35,8 +35,10 @@ from pyspark.sql import functions as F
 
 from crashlens.session import materialize
 
-#: Words kept by a worker, in each of two generations (about 70 MB each).
-MAX_CACHED_WORDS = 500_000
+#: Words kept by a worker, in each of two generations (about 50 MB each). Most words beyond these never come up again.
+MAX_CACHED_WORDS = 150_000
+#: New words tokenised in one call. Until their ids are taken, the tokenizer's answers need far more memory than the words.
+NEW_WORDS = 4096
 #: Texts are tokenised together up to so many characters, since each call to the tokenizer has a cost of its own.
 TOGETHER = 1_000_000
 
@@ -77,8 +79,10 @@ class WordTokenizer:
         again = missing & self.older.keys()
         self.words.update((w, self.older[w]) for w in again)
         new = list(missing - again)
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, coded, strict=True))
+        for at in range(0, len(new), NEW_WORDS):
+            own = new[at:at + NEW_WORDS]
+            coded = self.tokenizer.encode_batch_fast([w.decode() for w in own], add_special_tokens=False)
+            self.words.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(own, coded, strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crashlens.llm.chat import rotate_perspectives
-from crashlens.llm import importance, merkle, simhash
+from crashlens.llm import importance, merkle, packing, simhash
 from crashlens.llm.exact_dedup import drop_equal_texts, group_equal_texts
 from crashlens.llm.language import fit_dictionaries, identify_language
 from crashlens.llm.line_frequency import clean_documents, judge_documents
@@ -283,3 +283,21 @@ def test_messages_without_a_turn_number_fill_rows_of_bounded_length(spark):
     assert sorted(said) == sorted(r[3] for r in rows)
     assert len({(r.part, r.piece) for r in found}) == len(found)
     assert [r.text.count("<|im_end|>") for r in found if r.piece is None] == [2]
+
+
+def test_new_words_reach_the_tokenizer_in_small_groups():
+    words, sizes = WordTokenizer(tokenizer()), []
+
+    class Noted:
+        def __init__(self, own):
+            self.own = own
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return self.own.encode_batch_fast(texts, **options)
+
+    text = " ".join(f"w{n}x" for n in range(10_000))
+    want = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    words.tokenizer = Noted(words.tokenizer)
+    assert words.ids([text]) == [want]
+    assert sum(sizes) == 10_000 and max(sizes) <= packing.NEW_WORDS
