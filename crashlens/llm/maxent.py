@@ -25,7 +25,6 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -152,13 +151,28 @@ class Reader:
 
 def class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """One row of class probabilities for each token."""
-    scores = reduce(np.add, (weights[own] for own in features))
+    scores = weights.take(features[0], 0)
+    for own in features[1:]:
+        scores += weights.take(own, 0)
     scores -= scores.max(1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(1, keepdims=True)
     return scores
 
 
+def sums_by_name(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``names``, ascending, and for each the sum of its ``rows``."""
+    order = np.argsort(names.astype(np.uint16), kind="stable")  # FEATURES fit, and short numbers sort in linear time
+    ordered = names[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    sizes = np.diff(starts, append=len(names))
+    sums, several = rows.take(order[starts], 0), sizes > 1
+    if several.any():  # most names occur once, and their row is the sum
+        again = sizes[several]
+        sums[several] = np.add.reduceat(rows.take(order[np.repeat(several, sizes)], 0), np.cumsum(again) - again)
+    return ordered[starts], sums
+
+
 def gradient_steps(weights: np.ndarray, speed: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
     """Steps of adaptive size over tokens in order, in place."""
     for at in range(0, len(classes), STEP_TOKENS):
@@ -166,11 +180,13 @@ def gradient_steps(weights: np.ndarray, speed: np.ndarray, features: np.ndarray,
         wrong = class_probabilities(weights, own)
         wrong[np.arange(len(right)), right] -= 1
         for rows in own:
-            order = np.argsort(rows)
-            names, starts = np.unique(rows[order], return_index=True)
-            slope = np.add.reduceat(wrong[order], starts)
-            speed[names] += slope * slope
-            weights[names] -= RATE * slope / np.sqrt(speed[names])
+            names, slope = sums_by_name(rows, wrong)
+            squares = speed.take(names, 0)
+            squares += slope * slope
+            speed[names] = squares
+            slope *= RATE
+            slope /= np.sqrt(squares, out=squares)
+            weights[names] = weights.take(names, 0) - slope
 
 
 def _batches(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from crashlens.llm import importance, merkle, packing, simhash
 from crashlens.llm.exact_dedup import drop_equal_texts, group_equal_texts
 from crashlens.llm.language import fit_dictionaries, identify_language
 from crashlens.llm.line_frequency import clean_documents, judge_documents
-from crashlens.llm.maxent import score_texts
+from crashlens.llm.maxent import score_texts, sums_by_name
 from crashlens.llm.mixing import fit_budget, mix_sources, mixed_documents
 from crashlens.llm.ngram_join import drop_near_duplicates, merged_lists, near_duplicates
 from crashlens.llm.packing import Plan, WordTokenizer, pack_documents
@@ -301,3 +301,12 @@ def test_new_words_reach_the_tokenizer_in_small_groups():
     words.tokenizer = Noted(words.tokenizer)
     assert words.ids([text]) == [want]
     assert sum(sizes) == 10_000 and max(sizes) <= packing.NEW_WORDS
+
+
+@pytest.mark.parametrize("different", [1, 40, 30_000])
+def test_sums_by_name_equal_plain_sums(different):
+    pick = np.random.default_rng(5)
+    names, rows = pick.integers(0, different, 500), pick.integers(-9, 9, (500, 4)).astype(np.float32)
+    found, sums = sums_by_name(names, rows)
+    assert found.tolist() == sorted(set(names.tolist()))
+    assert all((rows[names == name].sum(0) == own).all() for name, own in zip(found, sums, strict=True))
