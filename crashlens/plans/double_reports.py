@@ -167,7 +167,7 @@ def double_reports(units: DataFrame, report: str = "CRASH_ID", ignored: tuple[st
     sample = materialize(pairs.orderBy(F.xxhash64("a", "b")).limit(LEARNT_PAIRS), "double_reports")
     sampled = units.join(F.broadcast(_reports(sample)), "report", "left_semi")
     agreeing = F.size(F.filter("pattern", lambda kind: kind == AGREES))
-    nearest = patterns(sample, sampled).groupBy("a", "b").agg(F.max_by("pattern", agreeing).alias("pattern")).collect()
+    nearest = patterns(sample, sampled).groupBy("a", "b").agg(F.max_by("pattern", F.struct(agreeing, "pattern")).alias("pattern")).collect()
     if not nearest:
         return empty
     learnt = learn(np.array([r.pattern for r in nearest]))
