@@ -12,6 +12,10 @@ so each side is first aggregated per join key and attribute (combined on the
 map side, so a hot key is one row per attribute value by the time it is
 shuffled), then the small per-key tables are joined and the products summed.
 The result is exactly the count of the joined rows, NULL attributes included.
+
+These tables hold a row or more per crash, however well the files they come from
+are compressed. They are therefore joined by sorting: a broadcast, which Spark
+chooses by the size of the files, would put a whole table into every executor.
 """
 
 from __future__ import annotations
@@ -43,7 +47,7 @@ def joined_row_counts(sides: list[tuple], on: list[str], name: str = "count",
         measure = F.sum(side[2]) if len(side) > 2 else F.count(F.lit(1))
         grouped.append(df.groupBy(*on, *attrs).agg(measure.cast("bigint").alias(f"_n{i}")))
         attributes.extend(attrs)
-    joined = reduce(lambda left, right: left.join(right, on, "inner"), grouped)
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), on, "inner"), grouped)
     product = reduce(mul, [F.col(f"_n{i}") for i in range(len(sides))])
     return joined.groupBy(*attributes).agg(F.sum(product).cast("bigint").alias(name))
 

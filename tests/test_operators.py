@@ -55,6 +55,14 @@ def test_chained_weighted_counts_equal_a_three_way_join(spark):
     assert got == {r["m"]: r["count"] for r in brute}
 
 
+def test_counts_per_key_are_never_broadcast_whole(spark):
+    left, right = (spark.range(100).select((F.col("id") % 9).alias("k"), F.col("id").alias(name)) for name in "ab")
+    counts = joined_row_counts([(left, []), (right, ["b"])], on=["k"])
+    assert counts.count() == 100
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_dedup_is_idempotent_and_ignores_copies(spark, odd):
     units = CrashTables(spark, odd).raw("units")
     once = dedup_rows(units)
