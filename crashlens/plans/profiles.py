@@ -51,8 +51,12 @@ def dedup_audit_report(tables: dict[str, DataFrame | tuple[DataFrame, DataFrame]
 
 
 def duplicate_rows_report(units: DataFrame) -> DataFrame:
-    """Each distinct raw row occurring more than once, with ``copies``, most repeated first."""
-    return duplicate_report(units, "copies").orderBy(F.desc("copies"))
+    """Each distinct raw row occurring more than once, with ``copies``, most repeated first.
+
+    Most of them occur twice. A digest orders rows with as many copies, so that
+    they are sorted by many tasks and not by one.
+    """
+    return duplicate_report(units, "copies").orderBy(F.desc("copies"), F.xxhash64(*units.columns))
 
 
 def grain_key_report(tables: dict[str, tuple[DataFrame, list[str]]],

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from builders import units
 from crashlens import jobs
 from crashlens.operators import (
     dedup_rows,
@@ -21,6 +22,7 @@ from crashlens.operators import (
 from crashlens.operators.components import connected_components, star_edges
 from crashlens.operators.dedup import split_repeated
 from crashlens.operators.sampling import sample_groups
+from crashlens.plans.profiles import duplicate_rows_report
 from crashlens.session import materialize, stored_result
 from crashlens.sources.catalog import CrashTables
 
@@ -63,6 +65,20 @@ def test_counts_per_key_are_never_broadcast_whole(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_repeated_rows_are_sorted_by_many_tasks(spark):
+    rows = units(spark, [{"CRASH_ID": k % 400, "UNIT_NBR": 1} for k in range(800)] + [{"CRASH_ID": 7, "UNIT_NBR": 1}])
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        found = duplicate_rows_report(rows).select("CRASH_ID", "copies", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert (found[0].CRASH_ID, found[0].copies) == (7, 3) and [r.copies for r in found[1:]] == [2] * 399
+    tasks = [r.task for r in found]
+    assert max(map(tasks.count, set(tasks))) < 200
+
+
 def test_dedup_is_idempotent_and_ignores_copies(spark, odd):
     units = CrashTables(spark, odd).raw("units")
     once = dedup_rows(units)
