@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import materialize
+
 BITS = 6
 SAMPLE_ROWS = 10_000
 ROWS_PER_FILE = 1_000_000
@@ -71,7 +73,8 @@ def files_per_filter(spark: SparkSession, folder: str, columns: Sequence[str]) -
     table = spark.read.parquet(folder).withColumn("_file", F.col("_metadata.file_path"))
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
     cells = table.select("_file", pairs.alias("cell")).groupBy("_file", "cell.column", "cell.value").agg(F.count(F.lit(1)).alias("rows"))
-    cells = cells.where("value IS NOT NULL")
+    # Stored, since the ranges below would otherwise be found by sorting all rows of the table.
+    cells = materialize(cells.where("value IS NOT NULL"), "values-by-file")
     spans = cells.groupBy("_file", "column").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     # Files begin before and end after a value of the same text, so running sums count those that enclose it.
     steps = (cells.groupBy("column", "value").agg(F.sum("rows").alias("rows")).select("column", "value", F.lit(1).alias("turn"), "rows", F.lit(0).alias("step"))

@@ -58,6 +58,13 @@ def test_one_value_everywhere_is_divided_among_files(spark, scratch):
     assert [(r.column, r.value, r["rows"], r.files_read) for r in only] == [("make", "SAME", 20_000, 8)]
 
 
+def test_ranges_of_files_are_found_without_sorting_the_table(spark, scratch):
+    folder = os.path.join(scratch, "layer")
+    layout.write_for_skipping(spark.range(100).select((F.col("id") % 3).cast("string").alias("make")), ["make"], folder, files=2)
+    plan = layout.files_per_filter(spark, folder, ["make"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan
+
+
 def test_an_empty_table_is_stored(spark, scratch):
     empty = spark.createDataFrame([], "id long, make string")
     assert layout.write_for_skipping(empty, ["make"], os.path.join(scratch, "layer")).count() == 0
